@@ -73,7 +73,7 @@ def test_size_boundary_classes(spark, tmp_path):
     def sized(total: int) -> bytes:
         head = b"date_time,trans_amount\n"
         row = b"2026-04-01 00:00:01,1.25\n"
-        n = (total - len(head)) // len(row)
+        n = (total - len(head)) // len(row) - 1
         data = head + row * n
         rest = total - len(data)
         if rest:
