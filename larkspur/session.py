@@ -31,6 +31,11 @@ def build_session(
         .config("spark.sql.parquet.datetimeRebaseModeInWrite", "CORRECTED")
         .config("spark.sql.parquet.datetimeRebaseModeInRead", "CORRECTED")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -42,18 +47,17 @@ def build_session(
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder where jobs write tables.
 
-    Jobs that write tables (result tables, load history, stream state) put them
-    under this folder.  It is read from the session and never invented here.
+    It is ``spark.checkpoint.dir`` when set (on a cluster, a folder every
+    executor can reach), else the context's checkpoint folder, else a
+    ``larkspur`` folder inside the session's warehouse directory.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/larkspur-work"
     return root.rstrip("/")
 
 
