@@ -93,6 +93,15 @@ def snapshot_pairs(df: DataFrame, snapshot: str) -> DataFrame:
     )
 
 
+def update_where(df: DataFrame, column: str, value: Column, predicate: Column) -> DataFrame:
+    """A new snapshot with ``column`` set to ``value`` on rows matching ``predicate``.
+
+    Parquet tables are immutable, so an update reads one snapshot and writes the
+    next; unmatched rows (and rows where the predicate is NULL) keep their value.
+    """
+    return df.withColumn(column, F.when(F.coalesce(predicate, F.lit(False)), value).otherwise(F.col(column)))
+
+
 def merge_changes(target: DataFrame, changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Apply a change set to ``target``: remove one copy per DELETE, add one per INSERT.
 

@@ -67,6 +67,23 @@ def close_rings(sequences: DataFrame) -> DataFrame:
     )
 
 
+def _coordinate_text(value: Column) -> Column:
+    """A coordinate as plain decimal text (no exponent, no trailing zeros)."""
+    text = value.cast(EXACT).cast("string")
+    return F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+
+
+def points_wkt(points: Column, kind: str = "LINESTRING") -> Column:
+    """WKT text of a point list: ``LINESTRING(lon lat, ...)`` or ``POLYGON((lon lat, ...))``."""
+    body = F.array_join(
+        F.transform(points, lambda p: F.concat(_coordinate_text(p["lon"]), F.lit(" "), _coordinate_text(p["lat"]))),
+        ", ",
+    )
+    if kind == "POLYGON":
+        return F.concat(F.lit("POLYGON(("), body, F.lit("))"))
+    return F.concat(F.lit(f"{kind}("), body, F.lit(")"))
+
+
 def ring_checks(points: DataFrame, name: str) -> DataFrame:
     """(name, part, n_points, is_closed, distinct_points, gap_free) from aggregates only.
 

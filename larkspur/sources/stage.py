@@ -85,3 +85,48 @@ def matching_path(pattern: str) -> Column:
 def file_name(path: Column) -> Column:
     """Last segment of a path."""
     return F.substring_index(path, "/", -1)
+
+
+def scan_stage(
+    spark: SparkSession,
+    root: str,
+    fmt: str,
+    options: dict[str, str] | None = None,
+    schema: str | None = None,
+    pattern: str | None = None,
+) -> DataFrame:
+    """All files under ``root`` read in ``fmt`` (csv, parquet, json, text) as one relation.
+
+    Adds ``file_path`` relative to ``root``.  With ``pattern``, only files whose
+    whole relative path matches the regular expression are read: the filter is
+    on the file metadata, so other files are never parsed.
+    """
+    reader = spark.read.format(fmt).option("recursiveFileLookup", "true").options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.load(root).withColumn("file_path", _relative_path(F.col("_metadata.file_path"), root))
+    return df.filter(matching_path(pattern)) if pattern is not None else df
+
+
+def read_positional_csv(spark: SparkSession, root: str, fields: int, options: dict[str, str] | None = None) -> DataFrame:
+    """CSV files as untyped fields c1..cN; a position past the end of a row is NULL."""
+    schema = ", ".join(f"c{i} string" for i in range(1, fields + 1))
+    return scan_stage(spark, root, "csv", {"mode": "PERMISSIVE", **(options or {})}, schema)
+
+
+def read_json_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One VARIANT ``doc`` per JSON document, or per element of a top-level array.
+
+    Each file is one document (``multiLine``); an outer array is split into its
+    elements with ``posexplode``, keeping ``file_path`` and ``element_index``.
+    """
+    raw = (
+        spark.read.option("multiLine", "true")
+        .option("singleVariantColumn", "doc")
+        .option("recursiveFileLookup", "true")
+        .json(root)
+        .withColumn("file_path", _relative_path(F.col("_metadata.file_path"), root))
+    )
+    elements = F.try_variant_get(F.col("doc"), "$", "array<variant>")
+    as_list = F.when(elements.isNotNull(), elements).otherwise(F.array(F.col("doc")))
+    return raw.select("file_path", F.posexplode(as_list).alias("element_index", "doc"))
