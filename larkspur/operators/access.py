@@ -45,5 +45,11 @@ def table_reads(access_log: DataFrame) -> DataFrame:
 
 
 def distinct_queries(query_log: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per query_id with ``columns``; re-delivered rows are exact copies."""
-    return query_log.select("query_id", *columns).dropDuplicates(["query_id"])
+    """One row per query_id with ``columns``; re-delivered rows are exact copies.
+
+    Because copies are identical, a plain ``distinct`` over the projected
+    columns removes them: it plans as a hash aggregate combined map-side,
+    where ``dropDuplicates`` on the key alone keeps text columns in an
+    aggregation buffer and falls back to sorting every partition.
+    """
+    return query_log.select("query_id", *columns).distinct()

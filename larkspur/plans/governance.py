@@ -283,3 +283,25 @@ def apply_tag_policies(
     return mask_by_policies(
         read_table(spark, root, "heroes"), roles or DEFAULT_ROLES, policies, tag_events, grants, key_columns=["hero_id"]
     )
+
+
+SECRET_READS_BY_ROLE_WEEKLY_SQL = "WITH " + _CURRENT_TAGS_CTE.format(where="") + f""",
+sec AS (SELECT DISTINCT object_id FROM cur WHERE domain = 'TABLE' AND tag_name = 'SECURITY_CLASS'
+        AND lower(trim(tag_value)) = '{SECRET_CLASS}'),
+e AS (SELECT query_id, unnest(base_objects_accessed) AS o FROM access_log),
+r AS (SELECT DISTINCT query_id FROM e WHERE o.objectId IN (SELECT object_id FROM sec)),
+q AS (SELECT DISTINCT query_id, role_name, start_time FROM query_log)
+SELECT CAST(date_trunc('week', q.start_time) AS DATE) AS week, q.role_name, COUNT(*) AS secret_queries
+FROM r JOIN q USING (query_id) GROUP BY 1, 2
+"""
+
+
+def secret_reads_by_role_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Per week (Monday) and role: distinct queries that read at least one top-secret table."""
+    secret = bounded_broadcast(secret_tables(read_table(spark, root, "tag_events")))
+    flat = flatten_accessed_objects(read_table(spark, root, "access_log"), keep=["query_id"])
+    readers = flat.join(secret, "object_id", "left_semi").select("query_id").distinct()
+    queries = distinct_queries(read_table(spark, root, "query_log"), ["role_name", "start_time"])
+    return readers.join(queries, "query_id").groupBy(
+        F.trunc(F.to_date("start_time"), "week").alias("week"), "role_name"
+    ).agg(F.count(F.lit(1)).alias("secret_queries"))

@@ -121,8 +121,12 @@ PAYMENTS_DEDUP_SQL = "SELECT DISTINCT * FROM payments"
 
 
 def payments_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """One row per payment id, written as a table and read back."""
-    return materialize(read_table(spark, root, TABLE).dropDuplicates(["id"]), "payments_dedup")
+    """One row per payment id, written as a table and read back.
+
+    Rows sharing an id are exact copies, so ``distinct`` removes them with a
+    map-side-combined hash aggregate (no sort of the table).
+    """
+    return materialize(read_table(spark, root, TABLE).distinct(), "payments_dedup")
 
 
 WEEKLY_TOTALS_BY_CARD_SQL = f"""
@@ -136,7 +140,7 @@ FROM p WHERE ts IS NOT NULL GROUP BY 1, 2
 
 def weekly_totals_by_card(spark: SparkSession, root: str) -> DataFrame:
     """Per week and normalised card: payments (one per id) and their total."""
-    once = read_table(spark, root, TABLE).dropDuplicates(["id"])
+    once = read_table(spark, root, TABLE).select("id", "payment_date", "card_type", "amount_spent").distinct()
     typed = typed_payments(once).filter(F.col("payment_ts").isNotNull())
     return typed.groupBy("week", normalised_card(F.col("card_type")).alias("card")).agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount_spent").alias("amount")

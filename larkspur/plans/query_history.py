@@ -113,8 +113,12 @@ QUERY_LOG_DEDUP_SQL = "SELECT DISTINCT * FROM query_log"
 
 
 def query_log_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """One row per query_id, written as a table and read back."""
-    once = read_table(spark, root, "query_log").dropDuplicates(["query_id"])
+    """One row per query_id, written as a table and read back.
+
+    Rows sharing a query_id are exact copies, so ``distinct`` removes them with a
+    map-side-combined hash aggregate.
+    """
+    once = read_table(spark, root, "query_log").distinct()
     return materialize(once, "query_log_dedup")
 
 
@@ -126,7 +130,7 @@ SELECT row_number() OVER (ORDER BY start_time, query_id) AS seq, query_id, start
 
 def query_log_global_ids(spark: SparkSession, root: str) -> DataFrame:
     """Gap-free ids 1..n over distinct queries by (start_time, query_id)."""
-    once = read_table(spark, root, "query_log").select("query_id", "start_time").dropDuplicates(["query_id"])
+    once = read_table(spark, root, "query_log").select("query_id", "start_time").distinct()
     numbered = global_row_number(once, [F.col("start_time"), F.col("query_id")], "seq", "query_log_global_ids")
     return numbered.select("seq", "query_id", "start_time")
 

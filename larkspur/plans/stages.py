@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.functions.dates import parse_iso_datetime
-from larkspur.functions.text import field, first_field, strip_carriage_return
+from larkspur.functions.text import field, field_count, first_field, strip_carriage_return
 from larkspur.operators.common import bounded_broadcast, write_table
 from larkspur.operators.loading import (
     IncrementalLoad,
+    parse_transactions,
     single_field_errors,
     single_field_rows,
     size_classes,
@@ -329,3 +330,30 @@ def quoted_csv_parse(spark: SparkSession, root: str) -> DataFrame:
         F.col("r.catch_phrase").alias("catch_phrase"),
         parse_iso_datetime(F.col("r.event_time")).alias("event_time"),
     )
+
+
+TXN_QUARANTINE_REASONS_SQL = _TXN_PARSED_SQL + """
+SELECT file_path,
+       CASE WHEN length(body) - length(replace(body, ',', '')) <> 1 THEN 'field_count'
+            WHEN date_time IS NULL THEN 'date_time' ELSE 'trans_amount' END AS reason,
+       COUNT(*) AS rejected_lines
+FROM p
+WHERE NOT (length(body) - length(replace(body, ',', '')) = 1 AND date_time IS NOT NULL AND trans_amount IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+
+def txn_quarantine_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Per transaction file, the data lines the load rejects, by first failing check.
+
+    Checks run in order: two fields, a parseable date_time, a decimal amount.
+    """
+    data = _txn_lines(spark, root).filter(F.col("line_no") > 1)
+    parsed = parse_transactions(data).filter(~F.col("ok"))
+    body = strip_carriage_return(F.col("line"))
+    reason = (
+        F.when(field_count(body) != 2, F.lit("field_count"))
+        .when(F.col("date_time").isNull(), F.lit("date_time"))
+        .otherwise(F.lit("trans_amount"))
+    )
+    return parsed.groupBy("file_path", reason.alias("reason")).agg(F.count(F.lit(1)).alias("rejected_lines"))

@@ -23,6 +23,7 @@ CASES = [
     (st.file_row_numbers, st.FILE_ROW_NUMBERS_SQL),
     (st.keyword_file_counts, st.KEYWORD_FILE_COUNTS_SQL),
     (st.quoted_csv_parse, st.QUOTED_CSV_PARSE_SQL),
+    (st.txn_quarantine_reasons, st.TXN_QUARANTINE_REASONS_SQL),
 ]
 
 
@@ -31,6 +32,11 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+    assert_same(job(spark, odd), odd, sql)
+
+
 def test_keyword_match_by_substring_join_equals_broadcast(spark, sf001):
     by_broadcast = st.keyword_file_counts(spark, sf001)
     by_grams = st.keyword_file_counts(spark, sf001, broadcast_limit=0)
