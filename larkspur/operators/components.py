@@ -5,7 +5,8 @@ Components in MapReduce and Beyond", SoCC 2014) turn every component into a
 star around its smallest node in O(log^2 n) rounds.  Each round is a couple
 of aggregations and joins on the edge list; the edge list is written after
 every round so lineage stays short and a lost executor only repeats one
-round.  Nodes are compared by their natural order (text order for names).
+round, and convergence (an unchanged edge set) is one aggregation per round.
+Nodes are compared by their natural order (text order for names).
 """
 
 from __future__ import annotations
@@ -42,7 +43,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Equal edge sets: in the union of two duplicate-free sets every edge occurs twice."""
+    counted = a.unionByName(b).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    return counted.filter(F.col("n") != 2).isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, job: str) -> DataFrame:
@@ -53,8 +56,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, job: str) -> DataFr
     """
     current = materialize(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct(), f"{job}-edges")
     for _ in range(MAX_ROUNDS):
-        after_large = materialize(_large_star(current), f"{job}-edges")
-        after_small = materialize(_small_star(after_large), f"{job}-edges")
+        after_small = materialize(_small_star(_large_star(current)), f"{job}-edges")
         if _same(after_small, current):
             break
         current = after_small

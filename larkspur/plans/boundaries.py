@@ -180,18 +180,20 @@ SELECT node AS constituency_name, component, COUNT(*) OVER (PARTITION BY compone
 """
 
 
-def region_and_seat_polygons(spark: SparkSession, root: str, run: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Valid region and seat polygons; written as tables under ``run`` when given."""
-    regions = _closed(spark, root, "region_points", REGION)
-    seats = _closed(spark, root, "seat_points", SEAT)
-    if run is not None:
-        regions = write_table(regions, f"{run}/region_polygons")
-        seats = write_table(seats, f"{run}/seat_polygons")
+def region_and_seat_polygons(spark: SparkSession, root: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """Valid region and seat polygons, written once as tables and read back.
+
+    Building rings aggregates every boundary point; writing the polygon tables
+    means the spatial join's branches (box cells, edges, containment tests)
+    scan the small polygon tables instead of repeating that aggregation.
+    """
+    run = new_run_dir(spark, job)
+    regions = write_table(_closed(spark, root, "region_points", REGION), f"{run}/region_polygons")
+    seats = write_table(_closed(spark, root, "seat_points", SEAT), f"{run}/seat_polygons")
     return as_polygons(regions, REGION), as_polygons(seats, SEAT)
 
 
-def _region_seat_pairs(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
-    regions, seats = region_and_seat_polygons(spark, root, run)
+def _region_seat_pairs(regions: DataFrame, seats: DataFrame) -> DataFrame:
     pairs = intersecting_polygons(regions, seats)
     return pairs.select(
         F.col("l_pid.name").alias(REGION), F.col("r_pid.name").alias(SEAT)
@@ -200,21 +202,20 @@ def _region_seat_pairs(spark: SparkSession, root: str, run: str | None = None) -
 
 def region_seat_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Every (region, constituency) whose polygons intersect, once."""
-    return _region_seat_pairs(spark, root)
+    return _region_seat_pairs(*region_and_seat_polygons(spark, root, "region_seat_pairs"))
 
 
 def region_seat_overlap_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per region, the distinct constituencies meeting it; polygon tables are written first."""
-    run = new_run_dir(spark, "region_seat_overlap_counts")
-    pairs = _region_seat_pairs(spark, root, run)
+    pairs = _region_seat_pairs(*region_and_seat_polygons(spark, root, "region_seat_overlap_counts"))
     return pairs.groupBy(REGION).agg(F.count_distinct(SEAT).alias("intersecting_constituencies"))
 
 
 def seat_region_assignment(spark: SparkSession, root: str) -> DataFrame:
     """For every constituency with a valid polygon, the regions it meets (sorted, possibly none)."""
-    _, seats = region_and_seat_polygons(spark, root)
+    regions, seats = region_and_seat_polygons(spark, root, "seat_region_assignment")
     names = seats.select(F.col("pid.name").alias(SEAT)).distinct()
-    pairs = _region_seat_pairs(spark, root)
+    pairs = _region_seat_pairs(regions, seats)
     joined = names.join(pairs, SEAT, "left")
     return joined.groupBy(SEAT).agg(
         F.count_distinct(REGION).cast("int").alias("region_count"),
@@ -224,7 +225,7 @@ def seat_region_assignment(spark: SparkSession, root: str) -> DataFrame:
 
 def seat_touch_components(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of constituencies joined by chains of intersecting constituencies."""
-    _, seats = region_and_seat_polygons(spark, root)
+    _, seats = region_and_seat_polygons(spark, root, "seat_touch_components")
     pairs = intersecting_polygons(seats, seats).select(
         F.col("l_pid.name").alias("src"), F.col("r_pid.name").alias("dst")
     ).filter(F.col("src") < F.col("dst")).distinct()
