@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 EXACT = "decimal(12,9)"
 # Grid cell sizes, in degrees, for polygon boxes, for edges and for ray-casting bands.
 POLYGON_CELL = 0.5
-EDGE_CELL = 0.05
-BAND = 0.05
+EDGE_CELL = 0.1
+BAND = 0.1
 
 
 # ---------------------------------------------------------------- rings and polygons
@@ -221,7 +221,10 @@ def intersecting_polygons(
             & (F.col("l_min_lat") <= F.col("r_max_lat")) & (F.col("r_min_lat") <= F.col("l_max_lat"))
             & (F.floor(llx / polygon_cell) == F.col("cx")) & (F.floor(lly / polygon_cell) == F.col("cy"))
         )
-        .select("l_pid", "r_pid", F.col("l_ring")[0].alias("l_v"), F.col("r_ring")[0].alias("r_v"))
+        .select(
+            "l_pid", "r_pid", F.col("l_ring")[0].alias("l_v"), F.col("r_ring")[0].alias("r_v"),
+            _box_within("l_", "r_").alias("l_in_r_box"), _box_within("r_", "l_").alias("r_in_l_box"),
+        )
     )
 
     # 2. boundary contact: edges sharing a cell, tested exactly, each edge pair in one cell only
@@ -249,13 +252,21 @@ def intersecting_polygons(
     )
 
     # 3. containment for candidates without contact: one vertex of each side inside the other
+    # (containment needs the inner box inside the outer box, so only those pairs are ray-tested)
     apart = candidates.join(touching, ["l_pid", "r_pid"], "left_anti")
-    inside_right = _vertex_inside(apart, "l_v", "r_pid", re, band)
-    inside_left = _vertex_inside(apart, "r_v", "l_pid", le, band)
+    inside_right = _vertex_inside(apart.filter("l_in_r_box"), "l_v", "r_pid", re, band)
+    inside_left = _vertex_inside(apart.filter("r_in_l_box"), "r_v", "l_pid", le, band)
     contained = inside_right.unionByName(inside_left)
     return touching.unionByName(contained).distinct()
 
 
+def _box_within(inner: str, outer: str) -> Column:
+    return (
+        (F.col(f"{outer}min_lon") <= F.col(f"{inner}min_lon")) & (F.col(f"{inner}max_lon") <= F.col(f"{outer}max_lon"))
+        & (F.col(f"{outer}min_lat") <= F.col(f"{inner}min_lat")) & (F.col(f"{inner}max_lat") <= F.col(f"{outer}max_lat"))
+    )
+
+
 def _vertex_inside(pairs: DataFrame, vertex: str, target: str, edges: DataFrame, band: float) -> DataFrame:
     """(l_pid, r_pid) of ``pairs`` whose ``vertex`` lies strictly inside polygon ``target``."""
     tests = pairs.select(
