@@ -7,8 +7,9 @@ reverted or no-op update yields nothing.  ``is_update`` marks changes of keys
 present in both snapshots (an update is a DELETE of the old row plus an
 INSERT of the new one).
 
-Every diff is one shuffle: rows of both sides are hash-partitioned on the key
-once, and the per-row count and the per-key window reuse that partitioning.
+Counts are taken per full row value, so rows spread over the cluster by value
+and combine map-side before any shuffle; per-key facts are separate small
+aggregates joined back.  No step gathers all rows of one key in one task.
 """
 
 from __future__ import annotations
@@ -24,21 +25,25 @@ DELETE = "DELETE"
 
 
 def _net_changes(both: DataFrame, group: list[str], key: str, columns: list[str]) -> DataFrame:
-    """``both`` holds ``group + columns`` and ``_d`` (-1 old side, +1 new side)."""
-    counted = both.repartition(*group, key).groupBy(*group, *columns).agg(
-        F.sum("_d").alias("_net"),
-        F.count_if(F.col("_d") < 0).alias("_in_old"),
-        F.count_if(F.col("_d") > 0).alias("_in_new"),
-    )
-    per_key = Window.partitionBy(*group, key)
-    flagged = counted.withColumn(
-        "is_update", (F.sum("_in_old").over(per_key) > 0) & (F.sum("_in_new").over(per_key) > 0)
+    """``both`` holds ``group + columns`` and ``_d`` (-1 old side, +1 new side).
+
+    The net count per row value is an aggregate over every column, so rows
+    spread over the cluster by their full value and combine map-side; a key
+    holding a huge share of the rows is not sent to one task.  Whether a key
+    is present on both sides is a second map-side-combined aggregate (one row
+    per key), joined back to the changed rows only; adaptive execution splits
+    a skewed join partition.
+    """
+    counted = both.groupBy(*group, *columns).agg(F.sum("_d").alias("_net"))
+    presence = both.groupBy(*group, key).agg(
+        (F.min("_d") < 0).alias("_in_old"), (F.max("_d") > 0).alias("_in_new")
     )
-    return flagged.filter(F.col("_net") != 0).select(
+    changed = counted.filter(F.col("_net") != 0).join(presence, [*group, key])
+    return changed.select(
         *group,
         *columns,
         F.when(F.col("_net") > 0, F.lit(INSERT)).otherwise(F.lit(DELETE)).alias("action"),
-        "is_update",
+        (F.col("_in_old") & F.col("_in_new")).alias("is_update"),
         F.explode(F.sequence(F.lit(1), F.abs(F.col("_net")).cast("int"))).alias("_copy"),
     ).drop("_copy")
 
@@ -105,12 +110,13 @@ def update_where(df: DataFrame, column: str, value: Column, predicate: Column) -
 def merge_changes(target: DataFrame, changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Apply a change set to ``target``: remove one copy per DELETE, add one per INSERT.
 
-    The merge is keyed by ``key`` (one shuffle).  A DELETE without a matching
+    Copies are counted per full row value (one map-side-combined shuffle), so
+    the merge also holds for keys with many rows.  A DELETE without a matching
     row fails the job instead of producing a wrong table.
     """
     base = target.select(*columns).withColumn("_d", F.lit(1))
     delta = changes.select(*columns, F.when(F.col("action") == INSERT, 1).otherwise(-1).alias("_d"))
-    counted = base.unionByName(delta).repartition(key).groupBy(*columns).agg(F.sum("_d").alias("_n"))
+    counted = base.unionByName(delta).groupBy(*columns).agg(F.sum("_d").alias("_n"))
     checked = counted.withColumn(
         "_n",
         F.when(F.col("_n") < 0, F.raise_error(F.lit("merge: DELETE without a matching row"))).otherwise(F.col("_n")),
@@ -125,24 +131,48 @@ def scd2_history(df: DataFrame, snapshot: str, key: str, columns: list[str]) ->
 
     A version is ``key`` plus one value of every other column.  Consecutive
     means adjacent in the ordered list of snapshots present in the table; a
-    value that comes back after a change starts a new run.
+    value that comes back after a change starts a new run.  Each version
+    collects the positions of the snapshots holding it -- at most the number of
+    snapshots, however many rows share the key -- and its runs are folded from
+    that sorted list inside the row.
     """
     snaps = df.select(snapshot).distinct()
     indexed = snaps.withColumn("_idx", F.row_number().over(Window.orderBy(snapshot)))
     last = snaps.agg(F.max(snapshot)).scalar()
-    versions = df.select(key, *columns, snapshot).repartition(key).dropDuplicates([key, *columns, snapshot])
-    versions = versions.join(bounded_broadcast(indexed), snapshot)
-    run = Window.partitionBy(key, *columns).orderBy("_idx")
-    runs = versions.withColumn("_grp", F.col("_idx") - F.row_number().over(run))
-    history = runs.groupBy(key, *columns, "_grp").agg(
-        F.min(snapshot).cast("int").alias("valid_from"), F.max(snapshot).cast("int").alias("valid_to")
+    versions = (
+        df.select(key, *columns, snapshot)
+        .join(bounded_broadcast(indexed), snapshot)
+        .groupBy(key, *columns)
+        .agg(F.array_sort(F.collect_set(F.struct("_idx", F.col(snapshot).alias("_snap")))).alias("_held"))
+    )
+
+    def fold(runs, item):
+        tail = F.element_at(runs, -1)
+        extends = (F.size(runs) > 0) & (tail["_to_idx"] == item["_idx"] - 1)
+        grown = F.struct(tail["_from"].alias("_from"), item["_snap"].alias("_to"), item["_idx"].alias("_to_idx"))
+        fresh = F.struct(item["_snap"].alias("_from"), item["_snap"].alias("_to"), item["_idx"].alias("_to_idx"))
+        return F.when(
+            extends, F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(grown))
+        ).otherwise(F.concat(runs, F.array(fresh)))
+
+    empty = F.array().cast(f"array<struct<_from:{_type_of(df, snapshot)},_to:{_type_of(df, snapshot)},_to_idx:int>>")
+    runs = versions.select(key, *columns, F.explode(F.aggregate("_held", empty, fold)).alias("_run"))
+    return runs.select(
+        key,
+        *columns,
+        F.col("_run._from").cast("int").alias("valid_from"),
+        F.col("_run._to").cast("int").alias("valid_to"),
+        (F.col("_run._to") == last).alias("is_current"),
     )
-    return history.select(key, *columns, "valid_from", "valid_to", (F.col("valid_to") == last).alias("is_current"))
+
+
+def _type_of(df: DataFrame, column: str) -> str:
+    return df.schema[column].dataType.simpleString()
 
 
 def duplicate_keys(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """Keys occurring in two or more rows, with the number of rows and of distinct rows."""
-    per_row = df.repartition(*keys).groupBy(*keys, *columns).agg(F.count(F.lit(1)).alias("_c"))
+    per_row = df.groupBy(*keys, *columns).agg(F.count(F.lit(1)).alias("_c"))
     return (
         per_row.groupBy(*keys)
         .agg(F.sum("_c").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -29,6 +29,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larkspur.operators.common import bounded_broadcast, global_row_number
+
 EXACT = "decimal(12,9)"
 # Grid cell sizes, in degrees, for polygon boxes, for edges and for ray-casting bands.
 POLYGON_CELL = 0.5
@@ -163,25 +165,60 @@ def _with_cells(df: DataFrame, min_x: str, min_y: str, max_x: str, max_y: str, s
     return df.select("*", cx, cys).select("*", F.explode("_cys").alias("cy")).drop("_cys")
 
 
-def polygon_edges(polygons: DataFrame) -> DataFrame:
-    """(pid, x1, y1, x2, y2 exact; the edge box in doubles) for every edge of every ring."""
-    n = F.size("ring")
-    edge = F.transform(
-        F.sequence(F.lit(0), n - 2),
-        lambda i: F.struct(F.col("ring")[i].alias("a"), F.col("ring")[i + 1].alias("b")),
+def polygons_from_points(points: DataFrame, name: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """(summaries, edges) of every valid ring, built without gathering any ring.
+
+    ``summaries``: pid = (name, part), the bounding box and the first vertex
+    ``v``, for rings with at least 3 distinct points; all map-side-combined
+    aggregates.  ``edges``: pid, exact ends (x1, y1, x2, y2) and the edge box.
+    Consecutive points are paired by numbering all points in (name, part,
+    sequence_num) order -- range partitioning splits even a huge ring across
+    tasks -- and joining each point to the one numbered after it; the closing
+    edge (last point back to the first) is added where a ring is open.
+    """
+    pid = F.struct(F.col(name).alias("name"), F.col("part").alias("part")).alias("pid")
+    pts = points.select(pid, "sequence_num", "longitude", "latitude")
+    vertex = F.struct(F.col("longitude").alias("lon"), F.col("latitude").alias("lat"))
+    summaries = (
+        pts.groupBy("pid")
+        .agg(
+            F.min_by(vertex, "sequence_num").alias("v"),
+            F.max_by(vertex, "sequence_num").alias("_last"),
+            F.count_distinct("longitude", "latitude").alias("_distinct"),
+            F.min("longitude").alias("min_lon"),
+            F.min("latitude").alias("min_lat"),
+            F.max("longitude").alias("max_lon"),
+            F.max("latitude").alias("max_lat"),
+        )
+        .filter(F.col("_distinct") >= 3)
+    )
+    numbered = global_row_number(
+        pts, [F.col("pid.name"), F.col("pid.part"), F.col("sequence_num")], "_g", f"{job}-points"
+    )
+    following = numbered.select(
+        (F.col("_g") - 1).alias("_g"), F.col("pid").alias("_next_pid"),
+        F.col("longitude").alias("_x2"), F.col("latitude").alias("_y2"),
     )
-    e = polygons.select("pid", F.explode(edge).alias("e"))
-    return e.select(
+    inner = numbered.join(following, "_g").filter(F.col("pid") == F.col("_next_pid")).select(
+        "pid", F.col("longitude").alias("_x1"), F.col("latitude").alias("_y1"), "_x2", "_y2"
+    )
+    closing = summaries.filter(F.col("v") != F.col("_last")).select(
+        "pid", F.col("_last.lon").alias("_x1"), F.col("_last.lat").alias("_y1"),
+        F.col("v.lon").alias("_x2"), F.col("v.lat").alias("_y2"),
+    )
+    valid = bounded_broadcast(summaries.select("pid"))
+    edges = inner.unionByName(closing).join(valid, "pid", "left_semi").select(
         "pid",
-        F.col("e.a.lon").cast(EXACT).alias("x1"),
-        F.col("e.a.lat").cast(EXACT).alias("y1"),
-        F.col("e.b.lon").cast(EXACT).alias("x2"),
-        F.col("e.b.lat").cast(EXACT).alias("y2"),
-        F.least("e.a.lon", "e.b.lon").alias("ex0"),
-        F.least("e.a.lat", "e.b.lat").alias("ey0"),
-        F.greatest("e.a.lon", "e.b.lon").alias("ex1"),
-        F.greatest("e.a.lat", "e.b.lat").alias("ey1"),
+        F.col("_x1").cast(EXACT).alias("x1"),
+        F.col("_y1").cast(EXACT).alias("y1"),
+        F.col("_x2").cast(EXACT).alias("x2"),
+        F.col("_y2").cast(EXACT).alias("y2"),
+        F.least("_x1", "_x2").alias("ex0"),
+        F.least("_y1", "_y2").alias("ey0"),
+        F.greatest("_x1", "_x2").alias("ex1"),
+        F.greatest("_y1", "_y2").alias("ey1"),
     )
+    return summaries.drop("_last", "_distinct"), edges
 
 
 def _prefixed(df: DataFrame, prefix: str, keep: list[str]) -> DataFrame:
@@ -190,25 +227,19 @@ def _prefixed(df: DataFrame, prefix: str, keep: list[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- the join
 
-def as_polygons(closed: DataFrame, name: str) -> DataFrame:
-    """Valid rings keyed by pid = (name, part), with ring and box."""
-    return closed.filter("valid").select(
-        F.struct(F.col(name).alias("name"), F.col("part")).alias("pid"),
-        "ring", "min_lon", "min_lat", "max_lon", "max_lat",
-    )
-
-
 def intersecting_polygons(
-    left: DataFrame,
-    right: DataFrame,
+    left: tuple[DataFrame, DataFrame],
+    right: tuple[DataFrame, DataFrame],
     polygon_cell: float = POLYGON_CELL,
     edge_cell: float = EDGE_CELL,
     band: float = BAND,
 ) -> DataFrame:
     """Distinct (l_pid, r_pid) of polygons sharing at least one point.
 
-    ``left`` and ``right`` come from :func:`as_polygons`.
+    ``left`` and ``right`` are (summaries, edges) from :func:`polygons_from_points`.
     """
+    left, le = left
+    right, re = right
     # 1. candidate pairs: boxes overlap, kept once in the cell of the overlap's lower-left corner
     lc = _prefixed(_with_cells(left, "min_lon", "min_lat", "max_lon", "max_lat", polygon_cell), "l_", ["cx", "cy"])
     rc = _prefixed(_with_cells(right, "min_lon", "min_lat", "max_lon", "max_lat", polygon_cell), "r_", ["cx", "cy"])
@@ -222,14 +253,12 @@ def intersecting_polygons(
             & (F.floor(llx / polygon_cell) == F.col("cx")) & (F.floor(lly / polygon_cell) == F.col("cy"))
         )
         .select(
-            "l_pid", "r_pid", F.col("l_ring")[0].alias("l_v"), F.col("r_ring")[0].alias("r_v"),
+            "l_pid", "r_pid", "l_v", "r_v",
             _box_within("l_", "r_").alias("l_in_r_box"), _box_within("r_", "l_").alias("r_in_l_box"),
         )
     )
 
     # 2. boundary contact: edges sharing a cell, tested exactly, each edge pair in one cell only
-    le = polygon_edges(left)
-    re = polygon_edges(right)
     lec = _prefixed(_with_cells(le, "ex0", "ey0", "ex1", "ey1", edge_cell), "l_", ["cx", "cy"])
     rec = _prefixed(_with_cells(re, "ex0", "ey0", "ex1", "ey1", edge_cell), "r_", ["cx", "cy"])
     ex = F.greatest("l_ex0", "r_ex0")

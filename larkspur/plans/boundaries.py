@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from larkspur.operators.components import connected_components
 from larkspur.operators.common import write_table
 from larkspur.operators.geometry import (
-    as_polygons,
     close_rings,
     intersecting_polygons,
     point_sequences,
+    polygons_from_points,
     ring_checks,
 )
 from larkspur.session import new_run_dir
@@ -180,20 +180,26 @@ SELECT node AS constituency_name, component, COUNT(*) OVER (PARTITION BY compone
 """
 
 
-def region_and_seat_polygons(spark: SparkSession, root: str, job: str) -> tuple[DataFrame, DataFrame]:
-    """Valid region and seat polygons, written once as tables and read back.
+def _polygon_tables(spark: SparkSession, root: str, table: str, name: str, run: str) -> tuple[DataFrame, DataFrame]:
+    """Polygon summaries and edges of one point table, written under ``run`` and read back."""
+    summaries, edges = polygons_from_points(read_table(spark, root, table), name, f"{run}-{table}")
+    return write_table(summaries, f"{run}/{table}_polygons"), write_table(edges, f"{run}/{table}_edges")
 
-    Building rings aggregates every boundary point; writing the polygon tables
-    means the spatial join's branches (box cells, edges, containment tests)
-    scan the small polygon tables instead of repeating that aggregation.
+
+def region_and_seat_polygons(spark: SparkSession, root: str, job: str):
+    """Region and constituency polygons (summaries, closed-ring edges), written as tables.
+
+    Written once, so every branch of the spatial join scans the small polygon
+    tables instead of repeating the work over all boundary points.
     """
     run = new_run_dir(spark, job)
-    regions = write_table(_closed(spark, root, "region_points", REGION), f"{run}/region_polygons")
-    seats = write_table(_closed(spark, root, "seat_points", SEAT), f"{run}/seat_polygons")
-    return as_polygons(regions, REGION), as_polygons(seats, SEAT)
+    return (
+        _polygon_tables(spark, root, "region_points", REGION, run),
+        _polygon_tables(spark, root, "seat_points", SEAT, run),
+    )
 
 
-def _region_seat_pairs(regions: DataFrame, seats: DataFrame) -> DataFrame:
+def _region_seat_pairs(regions, seats) -> DataFrame:
     pairs = intersecting_polygons(regions, seats)
     return pairs.select(
         F.col("l_pid.name").alias(REGION), F.col("r_pid.name").alias(SEAT)
@@ -214,7 +220,7 @@ def region_seat_overlap_counts(spark: SparkSession, root: str) -> DataFrame:
 def seat_region_assignment(spark: SparkSession, root: str) -> DataFrame:
     """For every constituency with a valid polygon, the regions it meets (sorted, possibly none)."""
     regions, seats = region_and_seat_polygons(spark, root, "seat_region_assignment")
-    names = seats.select(F.col("pid.name").alias(SEAT)).distinct()
+    names = seats[0].select(F.col("pid.name").alias(SEAT)).distinct()
     pairs = _region_seat_pairs(regions, seats)
     joined = names.join(pairs, SEAT, "left")
     return joined.groupBy(SEAT).agg(
@@ -229,7 +235,7 @@ def seat_touch_components(spark: SparkSession, root: str) -> DataFrame:
     pairs = intersecting_polygons(seats, seats).select(
         F.col("l_pid.name").alias("src"), F.col("r_pid.name").alias("dst")
     ).filter(F.col("src") < F.col("dst")).distinct()
-    nodes = seats.select(F.col("pid.name").alias("node")).distinct()
+    nodes = seats[0].select(F.col("pid.name").alias("node")).distinct()
     labels = connected_components(nodes, pairs, "seat_touch_components")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select(F.col("node").alias(SEAT), "component", "component_size")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from larkspur.operators.components import connected_components
-from larkspur.operators.geometry import as_polygons, close_rings, intersecting_polygons, point_sequences
+from larkspur.operators.geometry import intersecting_polygons, polygons_from_points
 from larkspur.plans import boundaries as bd
 from tests.oracle import assert_same
 
@@ -33,7 +33,7 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
 def _polys(spark, rings: dict[str, list[tuple[float, float]]]):
     rows = [(name, 1, i + 1, x, y) for name, pts in rings.items() for i, (x, y) in enumerate(pts)]
     pts = spark.createDataFrame(rows, "name string, part bigint, sequence_num bigint, longitude double, latitude double")
-    return as_polygons(close_rings(point_sequences(pts, "name")), "name")
+    return polygons_from_points(pts, "name", "test")
 
 
 SQUARE = [(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0)]

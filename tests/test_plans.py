@@ -40,9 +40,9 @@ def test_audit_window_reaches_the_query_log_scan(spark, sf0001):
     assert "GreaterThan(start_time" in text and "LessThanOrEqual(start_time" in text
 
 
-def test_change_capture_shuffles_once(spark, sf0001):
-    plan = hr.employee_table_changes(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
-    assert plan.count("Exchange") <= 1
+def test_change_capture_never_windows_over_a_key(spark, sf0001):
+    plan = _plan(hr.employee_table_changes(spark, sf0001))
+    assert "Window" not in plan and "SortAggregate" not in plan
 
 
 def test_copies_are_removed_without_sorting(spark, sf0001):
