@@ -1,4 +1,4 @@
-"""The worked cases the jobs were designed from, on small tables built here.
+"""End-to-end cases with known answers, on small tables built here.
 
 All rows below are made up for the tests (names, ids, tags and log entries).
 """
