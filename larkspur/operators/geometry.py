@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.operators.common import bounded_broadcast, global_row_number
+from larkspur.operators.common import global_row_number
 
 EXACT = "decimal(12,9)"
 # Grid cell sizes, in degrees, for polygon boxes, for edges and for ray-casting bands.
@@ -165,33 +165,40 @@ def _with_cells(df: DataFrame, min_x: str, min_y: str, max_x: str, max_y: str, s
     return df.select("*", cx, cys).select("*", F.explode("_cys").alias("cy")).drop("_cys")
 
 
-def polygons_from_points(points: DataFrame, name: str, job: str) -> tuple[DataFrame, DataFrame]:
-    """(summaries, edges) of every valid ring, built without gathering any ring.
+def polygon_summaries(points: DataFrame, name: str) -> DataFrame:
+    """Per ring: pid = (name, part), bounding box, first vertex ``v``, last vertex and validity.
 
-    ``summaries``: pid = (name, part), the bounding box and the first vertex
-    ``v``, for rings with at least 3 distinct points; all map-side-combined
-    aggregates.  ``edges``: pid, exact ends (x1, y1, x2, y2) and the edge box.
-    Consecutive points are paired by numbering all points in (name, part,
-    sequence_num) order -- range partitioning splits even a huge ring across
-    tasks -- and joining each point to the one numbered after it; the closing
-    edge (last point back to the first) is added where a ring is open.
+    All map-side-combined aggregates over the points; no ring is gathered.  A
+    ring is valid with at least 3 distinct points.
     """
     pid = F.struct(F.col(name).alias("name"), F.col("part").alias("part")).alias("pid")
-    pts = points.select(pid, "sequence_num", "longitude", "latitude")
     vertex = F.struct(F.col("longitude").alias("lon"), F.col("latitude").alias("lat"))
-    summaries = (
-        pts.groupBy("pid")
+    return (
+        points.select(pid, "sequence_num", "longitude", "latitude")
+        .groupBy("pid")
         .agg(
             F.min_by(vertex, "sequence_num").alias("v"),
-            F.max_by(vertex, "sequence_num").alias("_last"),
-            F.count_distinct("longitude", "latitude").alias("_distinct"),
+            F.max_by(vertex, "sequence_num").alias("last_v"),
+            (F.count_distinct("longitude", "latitude") >= 3).alias("valid"),
             F.min("longitude").alias("min_lon"),
             F.min("latitude").alias("min_lat"),
             F.max("longitude").alias("max_lon"),
             F.max("latitude").alias("max_lat"),
         )
-        .filter(F.col("_distinct") >= 3)
     )
+
+
+def polygon_edges(points: DataFrame, name: str, summaries: DataFrame, job: str) -> DataFrame:
+    """Every edge of every closed ring: pid, exact ends (x1, y1, x2, y2) and the edge box.
+
+    Consecutive points are paired by numbering all points in (name, part,
+    sequence_num) order -- range partitioning splits even a huge ring across
+    tasks -- and joining each point to the one numbered after it.  The closing
+    edge (last point back to the first) comes from ``summaries`` where a ring
+    is open.
+    """
+    pid = F.struct(F.col(name).alias("name"), F.col("part").alias("part")).alias("pid")
+    pts = points.select(pid, "sequence_num", "longitude", "latitude")
     numbered = global_row_number(
         pts, [F.col("pid.name"), F.col("pid.part"), F.col("sequence_num")], "_g", f"{job}-points"
     )
@@ -202,12 +209,11 @@ def polygons_from_points(points: DataFrame, name: str, job: str) -> tuple[DataFr
     inner = numbered.join(following, "_g").filter(F.col("pid") == F.col("_next_pid")).select(
         "pid", F.col("longitude").alias("_x1"), F.col("latitude").alias("_y1"), "_x2", "_y2"
     )
-    closing = summaries.filter(F.col("v") != F.col("_last")).select(
-        "pid", F.col("_last.lon").alias("_x1"), F.col("_last.lat").alias("_y1"),
+    closing = summaries.filter(F.col("v") != F.col("last_v")).select(
+        "pid", F.col("last_v.lon").alias("_x1"), F.col("last_v.lat").alias("_y1"),
         F.col("v.lon").alias("_x2"), F.col("v.lat").alias("_y2"),
     )
-    valid = bounded_broadcast(summaries.select("pid"))
-    edges = inner.unionByName(closing).join(valid, "pid", "left_semi").select(
+    return inner.unionByName(closing).select(
         "pid",
         F.col("_x1").cast(EXACT).alias("x1"),
         F.col("_y1").cast(EXACT).alias("y1"),
@@ -218,7 +224,12 @@ def polygons_from_points(points: DataFrame, name: str, job: str) -> tuple[DataFr
         F.greatest("_x1", "_x2").alias("ex1"),
         F.greatest("_y1", "_y2").alias("ey1"),
     )
-    return summaries.drop("_last", "_distinct"), edges
+
+
+def polygons_from_points(points: DataFrame, name: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """(summaries, edges) of every ring of a point table, without gathering any ring."""
+    summaries = polygon_summaries(points, name)
+    return summaries, polygon_edges(points, name, summaries, job)
 
 
 def _prefixed(df: DataFrame, prefix: str, keep: list[str]) -> DataFrame:
@@ -236,10 +247,13 @@ def intersecting_polygons(
 ) -> DataFrame:
     """Distinct (l_pid, r_pid) of polygons sharing at least one point.
 
-    ``left`` and ``right`` are (summaries, edges) from :func:`polygons_from_points`.
+    ``left`` and ``right`` are (summaries, edges) from :func:`polygons_from_points`;
+    rings that are not valid are ignored.
     """
     left, le = left
     right, re = right
+    left = left.filter("valid")
+    right = right.filter("valid")
     # 1. candidate pairs: boxes overlap, kept once in the cell of the overlap's lower-left corner
     lc = _prefixed(_with_cells(left, "min_lon", "min_lat", "max_lon", "max_lat", polygon_cell), "l_", ["cx", "cy"])
     rc = _prefixed(_with_cells(right, "min_lon", "min_lat", "max_lon", "max_lat", polygon_cell), "r_", ["cx", "cy"])
@@ -278,6 +292,7 @@ def intersecting_polygons(
         )
         .select("l_pid", "r_pid")
         .distinct()
+        .join(candidates.select("l_pid", "r_pid"), ["l_pid", "r_pid"], "left_semi")
     )
 
     # 3. containment for candidates without contact: one vertex of each side inside the other

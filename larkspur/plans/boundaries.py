@@ -15,7 +15,8 @@ from larkspur.operators.geometry import (
     close_rings,
     intersecting_polygons,
     point_sequences,
-    polygons_from_points,
+    polygon_edges,
+    polygon_summaries,
     ring_checks,
 )
 from larkspur.session import new_run_dir
@@ -182,8 +183,10 @@ SELECT node AS constituency_name, component, COUNT(*) OVER (PARTITION BY compone
 
 def _polygon_tables(spark: SparkSession, root: str, table: str, name: str, run: str) -> tuple[DataFrame, DataFrame]:
     """Polygon summaries and edges of one point table, written under ``run`` and read back."""
-    summaries, edges = polygons_from_points(read_table(spark, root, table), name, f"{run}-{table}")
-    return write_table(summaries, f"{run}/{table}_polygons"), write_table(edges, f"{run}/{table}_edges")
+    points = read_table(spark, root, table)
+    summaries = write_table(polygon_summaries(points, name), f"{run}/{table}_polygons")
+    edges = write_table(polygon_edges(points, name, summaries, f"{run}-{table}"), f"{run}/{table}_edges")
+    return summaries, edges
 
 
 def region_and_seat_polygons(spark: SparkSession, root: str, job: str):
@@ -220,7 +223,7 @@ def region_seat_overlap_counts(spark: SparkSession, root: str) -> DataFrame:
 def seat_region_assignment(spark: SparkSession, root: str) -> DataFrame:
     """For every constituency with a valid polygon, the regions it meets (sorted, possibly none)."""
     regions, seats = region_and_seat_polygons(spark, root, "seat_region_assignment")
-    names = seats[0].select(F.col("pid.name").alias(SEAT)).distinct()
+    names = seats[0].filter("valid").select(F.col("pid.name").alias(SEAT)).distinct()
     pairs = _region_seat_pairs(regions, seats)
     joined = names.join(pairs, SEAT, "left")
     return joined.groupBy(SEAT).agg(
@@ -235,7 +238,7 @@ def seat_touch_components(spark: SparkSession, root: str) -> DataFrame:
     pairs = intersecting_polygons(seats, seats).select(
         F.col("l_pid.name").alias("src"), F.col("r_pid.name").alias("dst")
     ).filter(F.col("src") < F.col("dst")).distinct()
-    nodes = seats[0].select(F.col("pid.name").alias("node")).distinct()
+    nodes = seats[0].filter("valid").select(F.col("pid.name").alias("node")).distinct()
     labels = connected_components(nodes, pairs, "seat_touch_components")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select(F.col("node").alias(SEAT), "component", "component_size")
