@@ -81,15 +81,15 @@ def global_row_number(df: DataFrame, order: list[Column], name: str, job: str, p
     single task.  Here the rows are range-partitioned on the order (a hot value
     of the leading column is split across partitions by the later columns) and
     sorted inside each partition; each row keeps its partition index and
-    position from ``monotonically_increasing_id``.  The ranged rows are written
-    once, so ids are stable, and only the per-partition counts -- one row per
-    partition -- pass through a single-partition window to become offsets.
+    position from ``monotonically_increasing_id``.  Adaptive execution may merge
+    small range partitions, but only adjacent ones, so the order holds.  The
+    ranged rows are written once, so ids are stable, and only the per-partition
+    counts -- one row per partition -- pass through a single-partition window to
+    become offsets.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(*order) if partitions is None else df.repartitionByRange(partitions, *order)
     ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*order)
         .withColumn("_rid", F.monotonically_increasing_id())
     )
     ranged = materialize(ranged, f"{job}-ranged")
@@ -104,7 +104,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str, job: str, p
             F.lit(0),
         ).alias("_off"),
     )
-    # One offset row per range partition: the broadcast side is bounded by ``n``.
+    # One offset row per range partition: the broadcast side is bounded by the partition count.
     numbered = ranged.join(F.broadcast(offsets), "_part").withColumn(
         name, (F.col("_off") + F.col("_pos") + F.lit(1)).cast("bigint")
     )
