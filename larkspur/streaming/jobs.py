@@ -70,15 +70,32 @@ class CommittedTable:
         return spark.read.parquet(f"{self.path}/versions/batch_{last:012d}")
 
 
-def _start(result: DataFrame, sink: CommittedTable, state_dir: str, name: str) -> StreamingQuery:
-    return (
-        result.writeStream.outputMode("complete")
-        .foreachBatch(sink.write_batch)
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .queryName(name)
-        .trigger(availableNow=True)
-        .start()
-    )
+def _start(
+    result: DataFrame, sink: CommittedTable, state_dir: str, name: str, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a complete-mode stream with its state split into ``state_partitions``.
+
+    The state partition count is fixed when a checkpoint is created and every
+    micro-batch runs one task per partition, so it follows the cluster's
+    parallelism by default rather than the batch shuffle setting.  The session
+    setting is changed only while the stream starts (the stream keeps its own
+    copy) and is restored afterwards.
+    """
+    spark = result.sparkSession
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return (
+            result.writeStream.outputMode("complete")
+            .foreachBatch(sink.write_batch)
+            .option("checkpointLocation", f"{state_dir}/checkpoint")
+            .queryName(name)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 # ---------------------------------------------------------------- weekly payment totals
