@@ -62,6 +62,17 @@ def parse_payment_timestamp(text: Column) -> Column:
     )
 
 
+def hour_start(value: Column) -> Column:
+    """A wall-clock timestamp truncated to its hour, built from its own fields.
+
+    Truncating through ``date_trunc`` would pass the value through the session
+    time zone, which moves wall times that fall in a daylight-saving gap.
+    """
+    return F.make_timestamp_ntz(
+        F.year(value), F.month(value), F.dayofmonth(value), F.hour(value), F.lit(0), F.lit(0)
+    )
+
+
 def week_start(value: Column) -> Column:
     """The Monday on or before a date or timestamp, as a ``date``."""
     return F.trunc(F.to_date(value), "week")

@@ -27,16 +27,24 @@ def register_sql_triple(spark: SparkSession) -> str:
     return SQL_FUNCTION_NAME
 
 
-def _triple_row(x):
-    return None if x is None else x * 3
+def _python_triple():
+    # Built inside a function so the body ships to Python workers by value:
+    # workers need not be able to import this package.
+    def triple_row(x):
+        return None if x is None else x * 3
 
+    return F.udf(triple_row, LongType(), useArrow=True)
 
-def _triple_batch(values: pa.Array) -> pa.Array:
-    return pc.multiply_checked(values, pa.scalar(3, type=pa.int64()))
 
+def _vectorized_triple():
+    def triple_batch(values: pa.Array) -> pa.Array:
+        return pc.multiply_checked(values, pa.scalar(3, type=pa.int64()))
 
-python_triple = F.udf(_triple_row, LongType(), useArrow=True)
-vectorized_triple = F.arrow_udf(_triple_batch, LongType())
+    return F.arrow_udf(triple_batch, LongType())
+
+
+python_triple = _python_triple()
+vectorized_triple = _vectorized_triple()
 
 
 def sql_triple(value: Column) -> Column:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from larkspur.functions.dates import hour_start
 from larkspur.operators.changes import multiset_changes
 from larkspur.plans.payments import typed_payments
 
@@ -123,7 +124,7 @@ def hourly_query_counts_stream(
     logs = arriving_files(spark, source, schema).filter(F.col("warehouse_name").isNotNull())
     once = _drop_redelivered(logs, "query_id", "start_time", max_delay)
     counts = once.groupBy(
-        "warehouse_name", F.date_trunc("hour", F.col("start_time")).cast("timestamp_ntz").alias("hour_start")
+        "warehouse_name", hour_start(F.col("start_time")).alias("hour_start")
     ).agg(
         F.count(F.lit(1)).alias("queries"),
         F.count_if(F.col("execution_status").isin("FAIL", "INCIDENT")).alias("failed"),
