@@ -17,7 +17,7 @@ By default its state keeps every key seen (kept in the RocksDB state store,
 on disk), which is exact however late a row arrives.  When a source
 guarantees how late a first delivery can be, ``max_delay`` bounds the state
 with a watermark on event time (watermarks need zoned timestamps, so the
-wall-clock event time is cast for the watermark only); rows later than the
+wall-clock event time is read as UTC for the watermark only); rows later than the
 watermark would then be dropped, so the bound must really hold.
 """
 
@@ -34,12 +34,18 @@ from larkspur.operators.changes import multiset_changes
 from larkspur.plans.payments import typed_payments
 
 
+def _wall_clock_instant(value: F.Column) -> F.Column:
+    """A zoned timestamp with the same order as a wall-clock one (read as UTC)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, value))
+
+
 def _drop_redelivered(rows: DataFrame, key: str, event_time: str, max_delay: str | None) -> DataFrame:
     """Drop rows whose ``key`` was seen before, in this batch or an earlier one."""
     if max_delay is None:
         return rows.dropDuplicates([key])
     return (
-        rows.withColumn("_event", F.col(event_time).cast("timestamp"))
+        rows.withColumn("_event", _wall_clock_instant(F.col(event_time)))
         .withWatermark("_event", max_delay)
         .dropDuplicates([key, "_event"])
     )
