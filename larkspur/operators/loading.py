@@ -181,3 +181,57 @@ class IncrementalLoad:
         return rows.join(bounded_broadcast(committed), "run_id", "left_semi").select(
             "file_path", "line_no", "date_time", "trans_amount"
         )
+
+
+# ---------------------------------------------------------------- CSV files in a folder
+
+def load_csv_positional(
+    spark: SparkSession,
+    root: str,
+    target_schema: str,
+    target: str,
+    header: bool = False,
+    pattern: str | None = None,
+) -> None:
+    """Append the CSV files under ``root`` to ``target``, field i to column i.
+
+    The header (when present) is skipped, not matched.  A row that does not fit
+    the schema fails the whole load (``FAILFAST``); the append is one job, so a
+    failed load commits nothing.  Every column stays in the plan, because CSV
+    column pruning would skip the very fields that fail to parse.
+    """
+    from larkspur.sources.stage import scan_stage
+
+    options = {"mode": "FAILFAST", "header": str(header).lower(), "enforceSchema": "true"}
+    rows = scan_stage(spark, root, "csv", options, target_schema, pattern)
+    columns = [c for c in rows.columns if c != "file_path"]
+    rows.select(*columns).write.mode("append").parquet(target)
+
+
+def validate_csv(spark: SparkSession, root: str, target_schema: str, header: bool = False) -> DataFrame:
+    """Dry run of :func:`load_csv_positional`: one row per line that would fail, nothing written.
+
+    Lines are read with their file and 1-based line number and parsed with
+    ``from_csv`` against the target columns as text.  The parser's corrupt-record
+    column flags lines with too few or too many fields ('column_count'); a field
+    that does not convert to its column type is a 'conversion' error.  Returns
+    (file_path, line_no, error, line).
+    """
+    from pyspark.sql.types import StructType
+
+    from larkspur.sources.stage import read_stage_folder
+
+    schema = StructType.fromDDL(target_schema)
+    lines = read_stage_folder(spark, root, "validate")
+    if header:
+        lines = lines.filter(F.col("line_no") > 1)
+    as_text = ", ".join(f"`{f.name}` string" for f in schema.fields) + ", `_corrupt` string"
+    parsed = lines.withColumn(
+        "_f", F.from_csv(F.col("line"), as_text, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    )
+    converts = F.lit(True)
+    for f in schema.fields:
+        value = F.col(f"_f.{f.name}")
+        converts = converts & (value.isNull() | value.try_cast(f.dataType).isNotNull())
+    error = F.when(F.col("_f._corrupt").isNotNull(), F.lit("column_count")).when(~converts, F.lit("conversion"))
+    return parsed.select("file_path", "line_no", error.alias("error"), "line").filter(F.col("error").isNotNull())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from larkspur.operators.changes import update_where
@@ -59,3 +60,22 @@ def test_points_wkt_prints_plain_decimals(spark):
     poly = df.select(points_wkt(F.col("p"), "POLYGON").alias("w")).first().w
     assert line == "LINESTRING(10 10, 20.5 0.0001, 15 -20)"
     assert poly == "POLYGON((10 10, 20.5 0.0001, 15 -20))"
+
+
+def test_positional_load_and_its_dry_run(spark, tmp_path):
+    from larkspur.operators.loading import load_csv_positional, validate_csv
+
+    good = _write(tmp_path / "good", {"1.csv": "a,1\nb,2\n", "2.csv": "c,3\n"})
+    target = str(tmp_path / "target")
+    assert validate_csv(spark, good, "name string, n bigint").count() == 0
+    load_csv_positional(spark, good, "name string, n bigint", target)
+    load_csv_positional(spark, good, "name string, n bigint", target)  # loading again appends again
+    assert spark.read.parquet(target).count() == 6
+
+    bad = _write(tmp_path / "bad", {"1.csv": "a,1\nb,x\nc,3,extra\nd\n"})
+    errors = sorted((r.line_no, r.error) for r in validate_csv(spark, bad, "name string, n bigint").collect())
+    assert errors == [(2, "conversion"), (3, "column_count"), (4, "column_count")]
+    failed_target = str(tmp_path / "failed")
+    with pytest.raises(Exception):
+        load_csv_positional(spark, bad, "name string, n bigint", failed_target)
+    assert not (tmp_path / "failed").exists() or not any((tmp_path / "failed").glob("*.parquet"))
