@@ -74,14 +74,14 @@ def size_routed_load(
     target: str,
     quarantine: str,
     threshold: int = SIZE_THRESHOLD_BYTES,
-) -> dict[str, int]:
+) -> DataFrame:
     """Load every file of ``lines`` (header on line 1) into ``target``, one job per size class.
 
     Files are listed with their byte sizes and classed; each class is then
     parsed and appended by its own job (named in the job description).  Lines
     that do not parse are appended to ``quarantine``.  Returns the load
-    summary: files_processed, files_via_xsmall, files_via_small, rows_in_table
-    (the whole target after the load).
+    summary as a one-row DataFrame: files_processed, files_via_xsmall,
+    files_via_small and rows_in_table (the whole target after the load).
     """
     listing = size_classes(file_listing(lines), threshold).select("file_path", "size_class")
     for size_class in (XSMALL, SMALL):
@@ -98,13 +98,12 @@ def size_routed_load(
         )
         parsed.unpersist()
     spark.sparkContext.setJobDescription(None)
-    summary = listing.agg(
+    rows_in_table = spark.read.parquet(target).agg(F.count(F.lit(1))).scalar()
+    return listing.agg(
         F.count(F.lit(1)).alias("files_processed"),
         F.count_if(F.col("size_class") == XSMALL).alias("files_via_xsmall"),
         F.count_if(F.col("size_class") == SMALL).alias("files_via_small"),
-    ).first()
-    rows = spark.read.parquet(target).count()
-    return {**summary.asDict(), "rows_in_table": rows}
+    ).withColumn("rows_in_table", rows_in_table)
 
 
 # ---------------------------------------------------------------- incremental loads

@@ -162,10 +162,10 @@ def _txn_lines(spark: SparkSession, root: str) -> DataFrame:
     return stage_files(_lines(spark, root), TXN, ".csv")
 
 
-def _txn_load(spark: SparkSession, root: str) -> tuple[str, dict[str, int]]:
+def _txn_load(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
     run = new_run_dir(spark, "txn_size_routed_load")
     summary = size_routed_load(spark, _txn_lines(spark, root), f"{run}/target", f"{run}/quarantine")
-    return run, summary
+    return run, write_table(summary, f"{run}/summary")
 
 
 def txn_size_routed_load(spark: SparkSession, root: str) -> DataFrame:
@@ -177,10 +177,7 @@ def txn_size_routed_load(spark: SparkSession, root: str) -> DataFrame:
 def txn_load_summary(spark: SparkSession, root: str) -> DataFrame:
     """The summary of a size-routed load into an empty target, as one row."""
     _, summary = _txn_load(spark, root)
-    return spark.createDataFrame(
-        [(summary["files_processed"], summary["files_via_xsmall"], summary["files_via_small"], summary["rows_in_table"])],
-        "files_processed bigint, files_via_xsmall bigint, files_via_small bigint, rows_in_table bigint",
-    )
+    return summary
 
 
 def txn_daily_amounts(spark: SparkSession, root: str) -> DataFrame:

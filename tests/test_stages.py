@@ -90,7 +90,7 @@ def test_size_boundary_classes(spark, tmp_path):
     root = _write_files(tmp_path / "stage", {"a.csv": sized(10_239), "b.csv": sized(10_240), "c.csv": sized(10_241)})
     lines = read_stage_folder(spark, root, "txn")
     out = str(tmp_path / "out")
-    summary = size_routed_load(spark, lines, f"{out}/target", f"{out}/quarantine")
+    summary = size_routed_load(spark, lines, f"{out}/target", f"{out}/quarantine").first()
     assert summary["files_via_small"] == 1 and summary["files_via_xsmall"] == 2
     classes = {r.file_path: r.size_class for r in spark.read.parquet(f"{out}/target").select("file_path", "size_class").distinct().collect()}
     assert classes == {"a.csv": "xsmall", "b.csv": "xsmall", "c.csv": "small"}
