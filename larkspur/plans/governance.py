@@ -305,3 +305,25 @@ def secret_reads_by_role_weekly(spark: SparkSession, root: str) -> DataFrame:
     return readers.join(queries, "query_id").groupBy(
         F.trunc(F.to_date("start_time"), "week").alias("week"), "role_name"
     ).agg(F.count(F.lit(1)).alias("secret_queries"))
+
+
+FIRST_SECRET_READS_SQL = "WITH " + _CURRENT_TAGS_CTE.format(where="") + f""",
+sec AS (SELECT DISTINCT object_id FROM cur WHERE domain = 'TABLE' AND tag_name = 'SECURITY_CLASS'
+        AND lower(trim(tag_value)) = '{SECRET_CLASS}'),
+e AS (SELECT query_id, unnest(base_objects_accessed) AS o FROM access_log),
+r AS (SELECT DISTINCT query_id, o.objectId AS object_id FROM e WHERE o.objectId IN (SELECT object_id FROM sec)),
+q AS (SELECT DISTINCT query_id, role_name, start_time FROM query_log)
+SELECT q.role_name, r.object_id, MIN(q.start_time) AS first_read, COUNT(DISTINCT r.query_id) AS queries
+FROM r JOIN q USING (query_id) GROUP BY 1, 2
+"""
+
+
+def first_secret_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Per role and top-secret table: when the role first read it, and in how many queries."""
+    secret = bounded_broadcast(secret_tables(read_table(spark, root, "tag_events")))
+    flat = flatten_accessed_objects(read_table(spark, root, "access_log"), keep=["query_id"])
+    reads = flat.join(secret, "object_id", "left_semi").select("query_id", "object_id").distinct()
+    queries = distinct_queries(read_table(spark, root, "query_log"), ["role_name", "start_time"])
+    return reads.join(queries, "query_id").groupBy("role_name", "object_id").agg(
+        F.min("start_time").alias("first_read"), F.count(F.lit(1)).alias("queries")
+    )

@@ -31,6 +31,7 @@ CASES = [
     (gov.mask_heroes_by_parsed_level, gov.MASK_HEROES_BY_PARSED_LEVEL_SQL),
     (gov.apply_tag_policies, gov.APPLY_TAG_POLICIES_SQL),
     (gov.secret_reads_by_role_weekly, gov.SECRET_READS_BY_ROLE_WEEKLY_SQL),
+    (gov.first_secret_reads, gov.FIRST_SECRET_READS_SQL),
 ]
 
 
