@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larkspur.functions.dates import parse_iso_datetime
 from larkspur.functions.text import field_count, strip_carriage_return
 from larkspur.operators.common import bounded_broadcast
-from larkspur.sources.stage import file_listing
+from larkspur.sources.stage import file_listing, read_stage_folder, scan_stage
 
 # A file larger than this many bytes is loaded by the "small" job, others by "xsmall".
 SIZE_THRESHOLD_BYTES = 10_240
@@ -199,8 +200,6 @@ def load_csv_positional(
     failed load commits nothing.  Every column stays in the plan, because CSV
     column pruning would skip the very fields that fail to parse.
     """
-    from larkspur.sources.stage import scan_stage
-
     options = {"mode": "FAILFAST", "header": str(header).lower(), "enforceSchema": "true"}
     rows = scan_stage(spark, root, "csv", options, target_schema, pattern)
     columns = [c for c in rows.columns if c != "file_path"]
@@ -216,10 +215,6 @@ def validate_csv(spark: SparkSession, root: str, target_schema: str, header: boo
     that does not convert to its column type is a 'conversion' error.  Returns
     (file_path, line_no, error, line).
     """
-    from pyspark.sql.types import StructType
-
-    from larkspur.sources.stage import read_stage_folder
-
     schema = StructType.fromDDL(target_schema)
     lines = read_stage_folder(spark, root, "validate")
     if header:
