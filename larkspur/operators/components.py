@@ -5,7 +5,7 @@ Components in MapReduce and Beyond", SoCC 2014) turn every component into a
 star around its smallest node in O(log^2 n) rounds.  Each round is a couple
 of aggregations and joins on the edge list; the edge list is written after
 every round so lineage stays short and a lost executor only repeats one
-round, and convergence (an unchanged edge set) is one aggregation per round.
+round, and convergence (a star forest) is one aggregation per round.
 Nodes are compared by their natural order (text order for names).
 """
 
@@ -42,10 +42,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return leaves.unionByName(centres).filter(F.col("src") != F.col("dst")).distinct()
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    """Equal edge sets: in the union of two duplicate-free sets every edge occurs twice."""
-    counted = a.unionByName(b).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    return counted.filter(F.col("n") != 2).isEmpty()
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node has at most one outgoing edge and no target has one.
+
+    Edges point from a larger node to a smaller one, so such a graph is a set
+    of stars, each centred on the smallest node of its component: the
+    converged state.  One aggregation over the edge list decides it.
+    """
+    ends = edges.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("inn")).unionByName(
+        edges.select(F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("inn"))
+    )
+    per_node = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("inn").alias("inn"))
+    return per_node.filter((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inn") > 0))).isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, job: str) -> DataFrame:
@@ -54,12 +62,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, job: str) -> DataFr
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``.  Isolated
     nodes are their own component.
     """
-    current = materialize(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct(), f"{job}-edges")
+    oriented = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    current = materialize(oriented.filter(F.col("src") != F.col("dst")).distinct(), f"{job}-edges")
     for _ in range(MAX_ROUNDS):
-        after_small = materialize(_small_star(_large_star(current)), f"{job}-edges")
-        if _same(after_small, current):
+        if _is_star_forest(current):
             break
-        current = after_small
+        current = materialize(_small_star(_large_star(current)), f"{job}-edges")
     else:
         raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     both = current.select(F.col("src").alias("node"), F.col("dst").alias("other")).unionByName(

@@ -63,3 +63,35 @@ def test_components_of_a_chain_and_isolated_nodes(spark):
     edges = spark.createDataFrame([("a", "c"), ("c", "e"), ("e", "b"), ("d", "f")], "src string, dst string")
     got = {r.node: r.component for r in connected_components(nodes, edges, "test").collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "e": "a", "d": "d", "f": "d", "g": "g"}
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_components_match_union_find(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    nodes = [f"n{i:03d}" for i in range(120)]
+    edges = {tuple(rng.sample(nodes, 2)) for _ in range(90)}
+    edges |= {(nodes[i], nodes[i + 1]) for i in range(40, 70)}  # a long chain
+    edges |= {(nodes[100], nodes[j]) for j in range(101, 110)}  # a hub
+    parent = {n: n for n in nodes}
+
+    def find(n):
+        while parent[n] != n:
+            parent[n] = parent[parent[n]]
+            n = parent[n]
+        return n
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    members: dict[str, list[str]] = {}
+    for n in nodes:
+        members.setdefault(find(n), []).append(n)
+    expected = {n: min(group) for group in members.values() for n in group}
+    got = connected_components(
+        spark.createDataFrame([(n,) for n in nodes], "node string"),
+        spark.createDataFrame(sorted(edges), "src string, dst string"),
+        f"test-{seed}",
+    )
+    assert {r.node: r.component for r in got.collect()} == expected
