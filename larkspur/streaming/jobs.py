@@ -13,12 +13,13 @@ micro-batch at most, in arrival order), keeps its state in a checkpoint under
   table partition named for the snapshot, then records the offset.
 
 Re-delivered rows are dropped with streaming de-duplication on the row key.
-By default its state keeps every key seen (kept in the RocksDB state store,
-on disk), which is exact however late a row arrives.  When a source
-guarantees how late a first delivery can be, ``max_delay`` bounds the state
-with a watermark on event time (watermarks need zoned timestamps, so the
-wall-clock event time is read as UTC for the watermark only); rows later than the
-watermark would then be dropped, so the bound must really hold.
+By default its state keeps every key seen (on disk with the RocksDB state
+store that ``build_session`` configures), which is exact however late a row
+arrives.  When a source guarantees how late a first delivery can be,
+``max_delay`` bounds the state with a watermark on event time (watermarks need
+zoned timestamps, so the wall-clock event time is read as UTC for the
+watermark only); rows later than the watermark are then dropped, so the bound
+must really hold.
 """
 
 from __future__ import annotations
