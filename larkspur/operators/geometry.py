@@ -244,16 +244,21 @@ def intersecting_polygons(
     polygon_cell: float = POLYGON_CELL,
     edge_cell: float = EDGE_CELL,
     band: float = BAND,
+    ordered_names: bool = False,
 ) -> DataFrame:
     """Distinct (l_pid, r_pid) of polygons sharing at least one point.
 
     ``left`` and ``right`` are (summaries, edges) from :func:`polygons_from_points`;
-    rings that are not valid are ignored.
+    rings that are not valid are ignored.  For a join of a table with itself,
+    ``ordered_names`` keeps only pairs whose left name sorts before the right
+    one, before any exact test: no polygon is tested against itself and each
+    unordered pair of names once.
     """
     left, le = left
     right, re = right
     left = left.filter("valid")
     right = right.filter("valid")
+    name_order = (F.col("l_pid.name") < F.col("r_pid.name")) if ordered_names else F.lit(True)
     # 1. candidate pairs: boxes overlap, kept once in the cell of the overlap's lower-left corner
     lc = _prefixed(_with_cells(left, "min_lon", "min_lat", "max_lon", "max_lat", polygon_cell), "l_", ["cx", "cy"])
     rc = _prefixed(_with_cells(right, "min_lon", "min_lat", "max_lon", "max_lat", polygon_cell), "r_", ["cx", "cy"])
@@ -265,6 +270,7 @@ def intersecting_polygons(
             (F.col("l_min_lon") <= F.col("r_max_lon")) & (F.col("r_min_lon") <= F.col("l_max_lon"))
             & (F.col("l_min_lat") <= F.col("r_max_lat")) & (F.col("r_min_lat") <= F.col("l_max_lat"))
             & (F.floor(llx / polygon_cell) == F.col("cx")) & (F.floor(lly / polygon_cell) == F.col("cy"))
+            & name_order
         )
         .select(
             "l_pid", "r_pid", "l_v", "r_v",
@@ -283,6 +289,7 @@ def intersecting_polygons(
             (F.col("l_ex0") <= F.col("r_ex1")) & (F.col("r_ex0") <= F.col("l_ex1"))
             & (F.col("l_ey0") <= F.col("r_ey1")) & (F.col("r_ey0") <= F.col("l_ey1"))
             & (F.floor(ex / edge_cell) == F.col("cx")) & (F.floor(ey / edge_cell) == F.col("cy"))
+            & name_order
         )
         .filter(
             segments_intersect(
