@@ -108,22 +108,27 @@ def update_where(df: DataFrame, column: str, value: Column, predicate: Column) -
 
 
 def merge_changes(target: DataFrame, changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Apply a change set to ``target``: remove one copy per DELETE, add one per INSERT.
+    """Merge a change set into ``target`` by ``key``: one copy out per DELETE, one in per INSERT.
 
-    Copies are counted per full row value (one map-side-combined shuffle), so
-    the merge also holds for keys with many rows.  A DELETE without a matching
-    row fails the job instead of producing a wrong table.
+    Rows whose key the change set does not touch pass straight through; with
+    the (size-checked) touched keys broadcast, they are never shuffled.  Only
+    rows of touched keys are counted per full row value together with the
+    changes.  A DELETE without a matching row fails the job instead of
+    producing a wrong table.
     """
-    base = target.select(*columns).withColumn("_d", F.lit(1))
+    touched = bounded_broadcast(changes.select(key).distinct())
+    untouched = target.join(touched, key, "left_anti").select(*columns)
+    affected = target.join(touched, key, "left_semi").select(*columns).withColumn("_d", F.lit(1))
     delta = changes.select(*columns, F.when(F.col("action") == INSERT, 1).otherwise(-1).alias("_d"))
-    counted = base.unionByName(delta).groupBy(*columns).agg(F.sum("_d").alias("_n"))
+    counted = affected.unionByName(delta).groupBy(*columns).agg(F.sum("_d").alias("_n"))
     checked = counted.withColumn(
         "_n",
         F.when(F.col("_n") < 0, F.raise_error(F.lit("merge: DELETE without a matching row"))).otherwise(F.col("_n")),
     )
-    return checked.filter(F.col("_n") > 0).select(
+    rebuilt = checked.filter(F.col("_n") > 0).select(
         *columns, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy")
     ).drop("_copy")
+    return untouched.unionByName(rebuilt)
 
 
 def scd2_history(df: DataFrame, snapshot: str, key: str, columns: list[str]) -> DataFrame:
