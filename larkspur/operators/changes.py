@@ -14,6 +14,7 @@ aggregates joined back.  No step gathers all rows of one key in one task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
@@ -224,3 +225,49 @@ def load_by_name(source: DataFrame, target: StructType) -> DataFrame:
         value = source[matches[0]] if matches else F.lit(None)
         out.append(value.cast(field.dataType).alias(field.name))
     return source.select(*out)
+
+
+class SnapshotChangeStream:
+    """An offset into a sequence of table snapshots, read like a change stream.
+
+    ``read`` returns the changes from the snapshot at the saved offset to a
+    newer one and leaves the offset alone; ``consume`` appends those changes to
+    a delta table and only then saves the new offset, so after it the next read
+    is empty.  The offset is a one-row table under ``state_dir``; a consume
+    retried after a failure rewrites the same delta folder (named for its
+    snapshot range), so it never duplicates changes.
+    """
+
+    def __init__(self, spark, state_dir: str, key: str, columns: list[str], start: int):
+        self.spark = spark
+        self.state_dir = state_dir
+        self.key = key
+        self.columns = columns
+        self.start = start
+
+    def offset(self) -> int:
+        try:
+            last = self.spark.read.parquet(f"{self.state_dir}/offsets").agg(F.max("offset")).first()[0]
+        except AnalysisException as err:
+            if (err.getCondition() or "") != "PATH_NOT_FOUND" and "does not exist" not in str(err):
+                raise
+            return self.start
+        return self.start if last is None else int(last)
+
+    def read(self, snapshot_at, to: int) -> DataFrame:
+        """Changes from the snapshot at the offset to snapshot ``to``.
+
+        ``snapshot_at(n)`` returns the rows of snapshot ``n``.
+        """
+        return multiset_changes(snapshot_at(self.offset()), snapshot_at(to), self.key, self.columns)
+
+    def has_changes(self, snapshot_at, to: int) -> bool:
+        return not self.read(snapshot_at, to).isEmpty()
+
+    def consume(self, snapshot_at, to: int) -> DataFrame:
+        """Append the pending changes to the delta table, then advance the offset to ``to``."""
+        start = self.offset()
+        changes = self.read(snapshot_at, to)
+        changes.write.mode("overwrite").parquet(f"{self.state_dir}/delta/range={start}-{to}")
+        self.spark.createDataFrame([(to,)], "offset int").write.mode("append").parquet(f"{self.state_dir}/offsets")
+        return self.spark.read.parquet(f"{self.state_dir}/delta/range={start}-{to}")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larkspur.operators.changes import (
+    SnapshotChangeStream,
     consecutive_snapshot_changes,
     describe_schema,
     duplicate_keys,
@@ -108,8 +109,9 @@ def employee_change_capture(spark: SparkSession, root: str, a: int = 0, b: int =
 
     Steps: infer the schema of the staged files, create the target table from
     it, load snapshot ``a`` into it by column name (case-insensitive), diff
-    the watched columns against snapshot ``b``, append the changes to a delta
-    table and move the saved offset to ``b`` so the next read is empty.
+    the watched columns against snapshot ``b`` through a change stream, which
+    appends the changes to a delta table and then moves its saved offset to
+    ``b`` so the next read is empty.
     """
     run = new_run_dir(spark, "employee_change_capture")
     description = employee_schema_inference(spark, root).collect()
@@ -118,11 +120,12 @@ def employee_change_capture(spark: SparkSession, root: str, a: int = 0, b: int =
     staged = read_table(spark, root, TABLE)
     load_by_name(staged.filter(F.col(SNAPSHOT) == a), target_schema).write.mode("append").parquet(f"{run}/target")
     table = spark.read.parquet(f"{run}/target")
-    updated = load_by_name(staged.filter(F.col(SNAPSHOT) == b), target_schema)
-    changes = multiset_changes(table, updated, KEY, WATCHED)
-    delta = write_table(changes, f"{run}/delta", mode="append")
-    spark.createDataFrame([(a, b)], "offset_from int, offset_to int").write.mode("append").parquet(f"{run}/offsets")
-    return delta
+
+    def snapshot_at(n: int) -> DataFrame:
+        return table if n == a else load_by_name(staged.filter(F.col(SNAPSHOT) == n), target_schema)
+
+    stream = SnapshotChangeStream(spark, f"{run}/stream", KEY, WATCHED, start=a)
+    return stream.consume(snapshot_at, b)
 
 
 def employee_table_changes(spark: SparkSession, root: str, a: int = 2, b: int = 3) -> DataFrame:

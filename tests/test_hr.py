@@ -87,3 +87,17 @@ def test_load_by_name_rejects_ambiguous_columns(spark):
     src = spark.createDataFrame([(1, 2)], "id bigint, ID bigint")
     with pytest.raises(ValueError):
         load_by_name(src, StructType.fromDDL("id bigint"))
+
+
+def test_change_stream_read_consume_and_empty_after(spark, tmp_path):
+    from larkspur.operators.changes import SnapshotChangeStream
+
+    snaps = {
+        0: spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], SCHEMA),
+        1: spark.createDataFrame([(1, "a", "X"), (2, "b", "y")], SCHEMA),
+    }
+    stream = SnapshotChangeStream(spark, str(tmp_path / "s"), "id", ["id", "dept", "title"], start=0)
+    assert stream.has_changes(snaps.get, 1) and stream.offset() == 0  # reading leaves the offset
+    delta = stream.consume(snaps.get, 1)
+    assert sorted((r.id, r.title, r.action) for r in delta.collect()) == [(1, "X", "INSERT"), (1, "x", "DELETE")]
+    assert stream.offset() == 1 and not stream.has_changes(snaps.get, 1)  # the next read is empty
