@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from larkspur.llm.linking import Pairs, compare_in_cells, root_edges, roots
 from larkspur.llm.shipping import ship_package
-from larkspur.llm.wordhash import hash_words, shingles, sign_fingerprints, slices
+from larkspur.llm.wordhash import damp_repeats, hash_words, shingles, sign_fingerprints, slices
 from larkspur.operators.common import materialize
 from larkspur.operators.components import connected_components
 
@@ -23,15 +23,15 @@ _BLOCK_ROWS = 4000
 def fingerprint(text: Column, words: int = 5) -> Column:
     """SimHash of a text column: 256 bits as an array of four longs.
 
-    The terms are runs of ``words`` neighbouring words, weighted by how often
-    they occur; a text of fewer words has one term.  Equal texts have equal
+    The terms are runs of ``words`` neighbouring words; one that occurs n times
+    has 1 + log2(n) votes.  A text of fewer words has one term.  Equal texts have equal
     fingerprints, and texts without words, also null ones, have zeros.
     """
     ship_package()
 
     @F.arrow_udf("array<long>")
     def sign(texts: pa.Array) -> pa.Array:
-        signs = [sign_fingerprints(*shingles(*hash_words(part)[:2], words), BITS) for part in slices(texts)]
+        signs = [sign_fingerprints(*damp_repeats(*shingles(*hash_words(part)[:2], words)), BITS) for part in slices(texts)]
         rows = np.concatenate(signs).view(np.int64) if signs else np.zeros((0, BITS // 64), dtype=np.int64)
         return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * (BITS // 64), pa.int32()), pa.array(rows.ravel()))
 

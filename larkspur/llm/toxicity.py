@@ -71,7 +71,8 @@ def count_beginnings(labelled: DataFrame) -> DataFrame:
                 held[toxic].update({word[:n] for word in words for n in range(_SHORTEST, min(len(word), _LONGEST) + 1)})
                 if len(held[0]) + len(held[1]) > _HELD_ENTRIES:
                     yield flush()
-        yield flush()
+        if held[0] or held[1]:
+            yield flush()
 
     counted = labelled.filter("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
     return (

@@ -114,6 +114,21 @@ def shingles(hashes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndar
     return mix64(out), made
 
 
+def damp_repeats(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of each text, one that occurs n times kept 1 + log2(n) times, rounded down.
+
+    Only the 1st, 2nd, 4th, 8th, ... occurrence stays, so one passage that
+    repeats does not outweigh the rest of its text.  Terms are hashed anew.
+    """
+    texts = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
+    keys = np.sort((texts << np.uint64(44)) | (hashes >> np.uint64(20)))
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, dtype=np.int64)
+    uses = np.diff(np.append(starts, len(keys)))
+    place = np.arange(len(keys)) - np.repeat(starts, uses) + 1
+    keys = keys[place & (place - 1) == 0]
+    return mix64(keys & np.uint64((1 << 44) - 1)), np.bincount((keys >> np.uint64(44)).astype(np.int64), minlength=len(counts))
+
+
 def sign_fingerprints(hashes: np.ndarray, counts: np.ndarray, bits: int = 64) -> np.ndarray:
     """SimHash of each text: (texts, bits / 64) unsigned integers.
 

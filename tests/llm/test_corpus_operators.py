@@ -145,13 +145,15 @@ def test_mix_meets_targets(spark):
     assert all(copies[r.doc_id] * r.size == r.taken for r in taken)
     counts = [r["count"] for r in mixed.groupBy("shard").count().collect()]
     assert len(counts) == 8 and max(counts) < 1.5 * min(counts)
-    assert sorted(mixed.collect()) == sorted(mixed.collect()) if None not in source.values() else True
+    assert copies == Counter(r.doc_id for r in mix_sources(docs, levels=3).collect())
     assert taken_words(docs.limit(0)).count() == mix_sources(docs.limit(0)).count() == 0
 
 
 def test_rules_equal_trying_each(spark):
-    rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("example.com", "/en/deep/", "allow"),
-             ("net", "/es/", "block"), ("net", "/es/", "allow"), ("net", "/es/a/b", "allow")]
+    rules = [
+        ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("example.com", "/en/deep/", "allow"),
+        ("net", "/es/", "block"), ("net", "/es/", "allow"), ("net", "/es/a/b", "allow"),
+    ]
     rng = random.Random(10)
     hosts = ["example.com", "WWW.Example.com", "a.example.com", "badexample.com", "x.net", "net", "org", ""]
     urls = [f"http://{rng.choice(hosts)}{rng.choice(['', '/', '/en/', '/en', '/en/deep/1', '/es/', '/es/a/bc', '/es/a'])}{rng.choice(['', '?q=/en/', '#x'])}" for _ in range(300)]

@@ -60,7 +60,13 @@ def test_best_fit_fills_rows():
     rows = best_fit(lengths, 64)
     assert sorted(k for row in rows for k in row) == list(range(500))
     assert all(sum(lengths[k] for k in row) <= 64 for row in rows)
-    assert len(rows) <= 1.03 * sum(lengths) / 64 + 1
+    room: list[int] = []
+    for size in sorted(lengths, reverse=True):
+        fits = [k for k, free in enumerate(room) if free >= size]
+        best = min(fits, key=room.__getitem__, default=len(room))
+        room[best:] = [*(room[best:] or [64])]
+        room[best] -= size
+    assert sorted(64 - sum(lengths[k] for k in row) for row in rows) == sorted(room)
 
 
 def test_packing_loses_no_token(spark, ranks, reference):
