@@ -104,12 +104,16 @@ def line_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         hashes, counts, _ = hash_words(pa.array(rows["text"]))
         ends = np.cumsum(counts)
         words = [hashes[high - count : high].tolist() for high, count in zip(ends.tolist(), counts.tolist())]
+        known = [frozenset(line) for line in words]
         fingerprint, union = rows["fingerprint"].to_numpy(), Union(len(rows))
         for i, j in pairs:
             near = differ_little(fingerprint, i, j)
             for a, b in zip(i[near].tolist(), j[near].tolist()):
-                longest = max(len(words[a]), len(words[b]))
-                if union.find(a) != union.find(b) and edit_distance(words[a], words[b]) <= (1 - similarity) * longest:
+                most = (1 - similarity) * max(len(words[a]), len(words[b]))
+                # Each word that only one line has takes an edit, which rules out most pairs at once.
+                if union.find(a) == union.find(b) or max(len(known[a] - known[b]), len(known[b] - known[a])) > most:
+                    continue
+                if edit_distance(words[a], words[b]) <= most:
                     union.unite(a, b)
         return root_edges(rows["line"].to_numpy(), union.roots())
 
