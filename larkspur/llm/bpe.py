@@ -20,6 +20,8 @@ function, so executors need no copy of the file.
 from __future__ import annotations
 
 import base64
+import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -36,10 +38,17 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
+# The same matches in texts of the first 256 characters (Latin-1), for a regular expression engine
+# three times as fast that does not know Unicode classes.
+_LATIN_LETTERS, _LATIN_NUMBERS, _LATIN_SPACE = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", r"0-9\xb2\xb3\xb9\xbc-\xbe", r"\t-\r \x85\xa0"
+_LATIN_PATTERN = (
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LATIN_LETTERS}]+| ?[{_LATIN_NUMBERS}]+"
+    rf"| ?[^{_LATIN_SPACE}{_LATIN_LETTERS}{_LATIN_NUMBERS}]+|[{_LATIN_SPACE}]+(?![^{_LATIN_SPACE}])|[{_LATIN_SPACE}]+"
+)
 _LOOKAHEAD = 2  # characters after a piece that can change it
 _LEAF_CHARS = 1 << 16
 _LEAF_BYTES = 24
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 600_000
 _NO_RANK = 1 << 40
 
 
@@ -58,7 +67,8 @@ class PairEncoder(dict):
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
-        self.find_pieces = regex.compile(SPLIT_PATTERN).findall
+        self.find_any = regex.compile(SPLIT_PATTERN).findall
+        self.find_latin = re.compile(_LATIN_PATTERN).findall
         self.pairs: dict[tuple[int, int], bool] = {}
 
     def __missing__(self, piece: str) -> bytes:
@@ -66,7 +76,7 @@ class PairEncoder(dict):
             self.clear()
         data = piece.encode("utf-8")
         ids = [self.ranks[data]] if data in self.ranks else self.encode_bytes(data)
-        packed = np.array(ids, dtype="<i4").tobytes()
+        packed = struct.pack(f"<{len(ids)}i", *ids)
         if len(data) <= 64:
             self[piece] = packed
         return packed
@@ -116,6 +126,14 @@ class PairEncoder(dict):
                 return left[:before] + window + right[after:]
             window = self.merge(b"".join(self.tokens[i] for i in left[before:] + right[:after]))
 
+    def find_pieces(self, text: str) -> list[str]:
+        """Matches of the split pattern in a text, from its start."""
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return self.find_any(text)
+        return self.find_latin(text)
+
     def pieces(self, text: str) -> list[str]:
         """Matches of the split pattern in a text: short ones directly, longer ones by joining halves."""
         if len(text) <= _LEAF_CHARS:
@@ -173,7 +191,8 @@ def token_ids(text: Column, vocabulary: bytes) -> Column:
         np.cumsum([len(value) // 4 for value in packed], out=offsets[1:])
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), dtype="<i4")))
 
-    return encode(text)
+    # Not repeatable in the eyes of the optimizer, so ids that are used twice are computed once.
+    return encode.asNondeterministic()(text)
 
 
 def decoded_bytes(ids: Column, vocabulary: bytes) -> Column:

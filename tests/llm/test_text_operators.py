@@ -40,6 +40,7 @@ def test_encoding_equals_tiktoken(ranks, reference, monkeypatch, leaf):
     texts = [t for t in ODD_TEXTS if t]
     for letters in ("ab", "abc xyz'slt", "a b\n\t '　é", "the ing tion", "0123 ", "  '"):
         texts += ["".join(rng.choices(letters, k=n)) for n in (3, 17, 90, 700) for _ in range(15)]
+    texts += ["".join(map(chr, rng.choices(range(256), k=40))) for _ in range(200)]
     for text in texts:
         ids = np.frombuffer(encoder.encode(text), "<i4").tolist()
         assert ids == reference.encode_ordinary(text)
