@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted layouts of a payment date (whole text, no trimming):
+# Accepted layouts of a payment date (whole text, no trimming; unlike $, \z does not pass a final line break):
 #   yyyy-MM-dd HH:mm:ss, yyyy-MM-dd, M/d/yyyy (month and day of one or two digits)
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+ISO_DATETIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+US_DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def _assemble(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:

@@ -18,7 +18,7 @@ def query_fingerprint(text: Column) -> Column:
 
 def strip_carriage_return(line: Column) -> Column:
     """Drop one trailing ``\\r`` left by CRLF line endings."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def field_count(line: Column) -> Column:

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from larkspur.operators.common import bounded_broadcast
 
 INSERT = "INSERT"
 DELETE = "DELETE"
@@ -79,7 +78,7 @@ def consecutive_snapshot_changes(df: DataFrame, snapshot: str, key: str, columns
         ).alias("_side"),
     ).select(*columns, F.col("_side._to").alias("snapshot_to"), F.col("_side._d").alias("_d"))
     pairs = snapshot_pairs(df, snapshot)
-    tagged = tagged.join(bounded_broadcast(pairs.select("snapshot_to")), "snapshot_to", "left_semi")
+    tagged = tagged.join(pairs.select("snapshot_to"), "snapshot_to", "left_semi")
     changes = _net_changes(tagged, ["snapshot_to"], key, columns)
     return changes.select(
         (F.col("snapshot_to") - 1).cast("int").alias("snapshot_from"),
@@ -117,7 +116,7 @@ def merge_changes(target: DataFrame, changes: DataFrame, key: str, columns: list
     changes.  A DELETE without a matching row fails the job instead of
     producing a wrong table.
     """
-    touched = bounded_broadcast(changes.select(key).distinct())
+    touched = changes.select(key).distinct()
     untouched = target.join(touched, key, "left_anti").select(*columns)
     affected = target.join(touched, key, "left_semi").select(*columns).withColumn("_d", F.lit(1))
     delta = changes.select(*columns, F.when(F.col("action") == INSERT, 1).otherwise(-1).alias("_d"))
@@ -147,7 +146,7 @@ def scd2_history(df: DataFrame, snapshot: str, key: str, columns: list[str]) ->
     last = snaps.agg(F.max(snapshot)).scalar()
     versions = (
         df.select(key, *columns, snapshot)
-        .join(bounded_broadcast(indexed), snapshot)
+        .join(indexed, snapshot)
         .groupBy(key, *columns)
         .agg(F.array_sort(F.collect_set(F.struct("_idx", F.col(snapshot).alias("_snap")))).alias("_held"))
     )

@@ -1,4 +1,4 @@
-"""General operators shared by the jobs: written tables, size-checked broadcast,
+"""General operators shared by the jobs: written tables,
 exact top-k over re-delivered rows and gap-free global numbering."""
 
 from __future__ import annotations
@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 
 from larkspur.session import new_run_dir
 
-# Lookup sides with at most this many rows are broadcast; larger ones are left to
-# a shuffle join (and to adaptive execution, which re-checks sizes at run time).
-BROADCAST_ROW_LIMIT = 2_000_000
-
 # monotonically_increasing_id() keeps the partition index in the upper 31 bits
 # and the row position inside the partition in the lower 33 bits.
 _POSITION_BITS = 33
@@ -36,16 +32,6 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return write_table(df, new_run_dir(df.sparkSession, job))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows of the (small) side.  Above the
-    bound the side is returned unchanged and Spark plans a shuffle join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def literal_table(spark: SparkSession, column: str, values: list[str]) -> DataFrame:
     """A one-column table of parameter values (for example, a list of roles)."""
     return spark.createDataFrame([(v,) for v in values], f"{column} string")

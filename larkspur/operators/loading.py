@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from larkspur.functions.dates import parse_iso_datetime
 from larkspur.functions.text import field_count, strip_carriage_return
-from larkspur.operators.common import bounded_broadcast
 from larkspur.sources.stage import file_listing, read_stage_folder, scan_stage
 
 # A file larger than this many bytes is loaded by the "small" job, others by "xsmall".
@@ -23,7 +22,7 @@ SIZE_THRESHOLD_BYTES = 10_240
 SMALL = "small"
 XSMALL = "xsmall"
 
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 # ---------------------------------------------------------------- one-field files
@@ -87,7 +86,7 @@ def size_routed_load(
     listing = size_classes(file_listing(lines), threshold).select("file_path", "size_class")
     for size_class in (XSMALL, SMALL):
         spark.sparkContext.setJobDescription(f"size-routed load: {size_class} files")
-        files = bounded_broadcast(listing.filter(F.col("size_class") == size_class).select("file_path"))
+        files = listing.filter(F.col("size_class") == size_class).select("file_path")
         data = lines.filter(F.col("line_no") > 1).join(files, "file_path", "left_semi")
         parsed = parse_transactions(data).withColumn("size_class", F.lit(size_class))
         parsed = parsed.persist()
@@ -144,10 +143,15 @@ class IncrementalLoad:
         return files.join(self.history().select("file_path"), "file_path", "left_anti")
 
     def write_run(self, lines: DataFrame, run_id: str) -> DataFrame:
-        """Parse and write the pending files' rows under this run; returns the file list."""
+        """Parse and write the pending files' rows under this run; returns the file list.
+
+        A committed run keeps its rows: its id cannot be used again.
+        """
+        if not self.history().filter(F.col("run_id") == run_id).isEmpty():
+            raise ValueError(f"run {run_id} is already committed")
         pending = self.pending_files(lines)
         pending = pending.persist()
-        data = lines.filter(F.col("line_no") > 1).join(bounded_broadcast(pending), "file_path", "left_semi")
+        data = lines.filter(F.col("line_no") > 1).join(pending, "file_path", "left_semi")
         parsed = parse_transactions(data).persist()
         parsed.filter("ok").select("file_path", "line_no", "date_time", "trans_amount").write.mode(
             "overwrite"
@@ -178,7 +182,7 @@ class IncrementalLoad:
                 [], "file_path string, line_no bigint, date_time timestamp_ntz, trans_amount double"
             )
         rows = rows.withColumn("run_id", F.col("run_id").cast("string"))
-        return rows.join(bounded_broadcast(committed), "run_id", "left_semi").select(
+        return rows.join(committed, "run_id", "left_semi").select(
             "file_path", "line_no", "date_time", "trans_amount"
         )
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.operators.access import distinct_queries, flatten_accessed_objects, table_reads
-from larkspur.operators.common import bounded_broadcast, literal_table
+from larkspur.operators.common import literal_table
 from larkspur.operators.masking import (
     GRANT_MATRIX,
     LEVEL_LADDER,
@@ -114,7 +114,7 @@ def secret_tables(tag_events: DataFrame) -> DataFrame:
 
 def secret_table_readers(spark: SparkSession, root: str) -> DataFrame:
     """Per user and role: queries that read a top-secret table, and how many such tables."""
-    secret = bounded_broadcast(secret_tables(read_table(spark, root, "tag_events")))
+    secret = secret_tables(read_table(spark, root, "tag_events"))
     flat = flatten_accessed_objects(read_table(spark, root, "access_log"), keep=["query_id"])
     reads = flat.join(secret, "object_id", "left_semi").select("query_id", "object_id").distinct()
     queries = distinct_queries(read_table(spark, root, "query_log"), ["user_name", "role_name"])
@@ -124,7 +124,7 @@ def secret_table_readers(spark: SparkSession, root: str) -> DataFrame:
 
 
 ROLE_CLASS_ACCESS_MATRIX_SQL = "WITH " + _CURRENT_TAGS_CTE.format(where="") + """,
-cls AS (SELECT object_id, lower(trim(tag_value)) AS class FROM cur
+cls AS (SELECT DISTINCT object_id, lower(trim(tag_value)) AS class FROM cur
         WHERE domain = 'TABLE' AND tag_name = 'SECURITY_CLASS'),
 e AS (SELECT query_id, unnest(base_objects_accessed) AS o FROM access_log),
 t AS (SELECT DISTINCT query_id, o.objectId AS oid FROM e WHERE o.objectDomain = 'Table' AND o.objectId IS NOT NULL),
@@ -139,12 +139,12 @@ def role_class_access_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Reads per (role, security class): distinct (query_id, table) pairs."""
     classes = table_tag_values(current_tags(read_table(spark, root, "tag_events")), "SECURITY_CLASS").select(
         "object_id", normalised_class(F.col("tag_value")).alias("class")
-    )
+    ).distinct()  # a renamed table has one row for each name
     reads = table_reads(read_table(spark, root, "access_log"))
     queries = distinct_queries(read_table(spark, root, "query_log"), ["role_name"])
     return (
         reads.join(queries, "query_id")
-        .join(bounded_broadcast(classes), "object_id", "left")
+        .join(classes, "object_id", "left")
         .groupBy("role_name", "class")
         .agg(F.count(F.lit(1)).alias("reads"))
     )
@@ -187,7 +187,7 @@ def tagged_access_audit(
     tagged = tags.filter((F.col("domain") == "TABLE") & (F.col("tag_value") == value))
     if tag_name is not None:
         tagged = tagged.filter(F.col("tag_name") == tag_name)
-    tagged = bounded_broadcast(tagged.select("object_id", "tag_name", "tag_value"))
+    tagged = tagged.select("object_id", "tag_name", "tag_value")
     flat = flatten_accessed_objects(read_table(spark, root, "access_log"), keep=["query_id"])
     recent = read_table(spark, root, "query_log").filter(
         (F.col("start_time") > F.timestamp_add("HOUR", F.lit(-lookback_hours), as_of_ts))
@@ -298,7 +298,7 @@ FROM r JOIN q USING (query_id) GROUP BY 1, 2
 
 def secret_reads_by_role_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Per week (Monday) and role: distinct queries that read at least one top-secret table."""
-    secret = bounded_broadcast(secret_tables(read_table(spark, root, "tag_events")))
+    secret = secret_tables(read_table(spark, root, "tag_events"))
     flat = flatten_accessed_objects(read_table(spark, root, "access_log"), keep=["query_id"])
     readers = flat.join(secret, "object_id", "left_semi").select("query_id").distinct()
     queries = distinct_queries(read_table(spark, root, "query_log"), ["role_name", "start_time"])
@@ -320,7 +320,7 @@ FROM r JOIN q USING (query_id) GROUP BY 1, 2
 
 def first_secret_reads(spark: SparkSession, root: str) -> DataFrame:
     """Per role and top-secret table: when the role first read it, and in how many queries."""
-    secret = bounded_broadcast(secret_tables(read_table(spark, root, "tag_events")))
+    secret = secret_tables(read_table(spark, root, "tag_events"))
     flat = flatten_accessed_objects(read_table(spark, root, "access_log"), keep=["query_id"])
     reads = flat.join(secret, "object_id", "left_semi").select("query_id", "object_id").distinct()
     queries = distinct_queries(read_table(spark, root, "query_log"), ["role_name", "start_time"])

@@ -107,16 +107,23 @@ def weekly_payment_totals(
     after the upper bound is rejected.  The bounds filter the aggregated weeks,
     so it touches one row per week.
     """
-    if min_date is not None and max_date is not None and str(min_date) > str(max_date):
-        raise ValueError(f"min_date {min_date} is after max_date {max_date}")
+    low, high = _as_date(min_date), _as_date(max_date)
     weeks = weekly_totals(read_table(spark, root, TABLE))
-    if min_date is not None:
-        weeks = weeks.filter(F.col("payment_date") >= F.lit(str(min_date)).cast("date"))
-    if max_date is not None:
-        weeks = weeks.filter(F.col("payment_date") <= F.lit(str(max_date)).cast("date"))
+    if (low is None) != (high is None):
+        first, last = weeks.agg(F.min("payment_date"), F.max("payment_date")).first()
+        low, high = low or first, high or last
+    if low is not None and high is not None:
+        if low > high:
+            raise ValueError(f"min_date {low} is after max_date {high}")
+        weeks = weeks.filter(F.col("payment_date").between(F.lit(low), F.lit(high)))
     return weeks.orderBy("payment_date")
 
 
+def _as_date(value: dt.date | str | None) -> dt.date | None:
+    """A bound as a date; texts are year-month-day, with or without leading zeros."""
+    return dt.date(*map(int, value.split("-"))) if isinstance(value, str) else value
+
+
 PAYMENTS_DEDUP_SQL = "SELECT DISTINCT * FROM payments"
 
 

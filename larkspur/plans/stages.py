@@ -7,6 +7,8 @@ Three stages appear: ``results_stage`` (headerless one-field CSV files),
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,15 +192,16 @@ def txn_daily_amounts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def incremental_txn_load(spark: SparkSession, root: str, state_dir: str | None = None, run_id: str = "run-1") -> DataFrame:
+def incremental_txn_load(spark: SparkSession, root: str, state_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Load transaction files not loaded by an earlier run into the target; return all loaded rows.
 
     ``state_dir`` holds the load history and the target; a new one is used
     when not given.  Running again with the same ``state_dir`` loads only
-    files that appeared since.
+    files that appeared since.  Each run has an id of its own, a new one by
+    default; the id of a committed run is refused.
     """
     loader = IncrementalLoad(spark, state_dir or new_run_dir(spark, "incremental_txn_load"))
-    loader.run(_txn_lines(spark, root), run_id)
+    loader.run(_txn_lines(spark, root), run_id or uuid.uuid4().hex)
     return loader.loaded()
 
 
@@ -232,10 +235,6 @@ SELECT file_path AS filename, n AS number_of_rows FROM f
 WHERE EXISTS (SELECT 1 FROM k WHERE contains(f.file_path, k.keyword))
 """
 
-# Keyword lists up to this size are matched by a broadcast nested-loop semi join;
-# longer lists by an equi-join on the substrings of each path.
-KEYWORD_BROADCAST_LIMIT = 10_000
-
 
 def keyword_list(lines: DataFrame) -> DataFrame:
     """Distinct non-empty keywords: first field of data lines of every keywords.csv."""
@@ -245,17 +244,13 @@ def keyword_list(lines: DataFrame) -> DataFrame:
     return kw.filter(F.col("keyword") != "").distinct()
 
 
-def files_containing_keywords(files: DataFrame, keywords: DataFrame, limit: int = KEYWORD_BROADCAST_LIMIT) -> DataFrame:
+def files_containing_keywords(files: DataFrame, keywords: DataFrame) -> DataFrame:
     """Rows of ``files`` whose ``file_path`` contains any keyword (case-sensitive).
 
-    Each file appears once however many keywords it contains.  A short list is
-    broadcast and tested with ``contains``; a long one is joined on equality
-    with every substring of the path of a keyword's length, which turns the
-    theta join into an equi-join that scales with both sides.
+    Each file appears once however many keywords it contains.  Keywords are
+    joined on equality with every substring of the path of a keyword's length,
+    so no path is compared with every keyword.
     """
-    n = keywords.limit(limit + 1).count()
-    if n <= limit:
-        return files.join(F.broadcast(keywords), F.col("file_path").contains(F.col("keyword")), "left_semi")
     lengths = [r[0] for r in keywords.select(F.length("keyword")).distinct().collect()]
     spans = files.select(
         "file_path", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_len")
@@ -267,7 +262,7 @@ def files_containing_keywords(files: DataFrame, keywords: DataFrame, limit: int
     return files.join(hits, "file_path", "left_semi")
 
 
-def keyword_file_counts(spark: SparkSession, root: str, broadcast_limit: int = KEYWORD_BROADCAST_LIMIT) -> DataFrame:
+def keyword_file_counts(spark: SparkSession, root: str) -> DataFrame:
     """Data-row counts of the keyword-stage data files whose path contains a keyword.
 
     The keyword list is materialised once; data rows are counted per file
@@ -280,7 +275,7 @@ def keyword_file_counts(spark: SparkSession, root: str, broadcast_limit: int = K
         .groupBy("file_path")
         .agg(F.count(F.lit(1)).alias("number_of_rows"))
     )
-    matched = files_containing_keywords(counts, keywords, broadcast_limit)
+    matched = files_containing_keywords(counts, keywords)
     return matched.select(F.col("file_path").alias("filename"), "number_of_rows")
 
 
@@ -292,18 +287,20 @@ f AS (SELECT file_path, line_no,
       FROM l),
 u AS (SELECT file_path, line_no,
              CASE WHEN s.a LIKE '"%"' AND length(s.a) >= 2 THEN replace(s.a[2:-2], '""', '"') ELSE s.a END AS a,
-             CASE WHEN s.b LIKE '"%"' AND length(s.b) >= 2 THEN replace(s.b[2:-2], '""', '"') ELSE s.b END AS b,
-             CASE WHEN s.c LIKE '"%"' AND length(s.c) >= 2 THEN replace(s.c[2:-2], '""', '"') ELSE s.c END AS c,
-             CASE WHEN s.d LIKE '"%"' AND length(s.d) >= 2 THEN replace(s.d[2:-2], '""', '"') ELSE s.d END AS d,
+             CASE WHEN s.b LIKE '"%"' AND length(s.b) >= 2 THEN replace(s.b[2:-2], '""', '"') ELSE NULLIF(s.b, '') END AS b,
+             CASE WHEN s.c LIKE '"%"' AND length(s.c) >= 2 THEN replace(s.c[2:-2], '""', '"') ELSE NULLIF(s.c, '') END AS c,
+             CASE WHEN s.d LIKE '"%"' AND length(s.d) >= 2 THEN replace(s.d[2:-2], '""', '"') ELSE NULLIF(s.d, '') END AS d,
              CASE WHEN s.e LIKE '"%"' AND length(s.e) >= 2 THEN replace(s.e[2:-2], '""', '"') ELSE s.e END AS e
       FROM f)
-SELECT file_path, line_no, TRY_CAST(a AS BIGINT) AS id, NULLIF(b, '') AS first_name, NULLIF(c, '') AS last_name,
-       NULLIF(d, '') AS catch_phrase,
+SELECT file_path, line_no, TRY_CAST(a AS BIGINT) AS id, b AS first_name, c AS last_name,
+       d AS catch_phrase,
        CASE WHEN regexp_full_match(e, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
             THEN TRY_STRPTIME(e, '%Y-%m-%d %H:%M:%S') END AS event_time
 FROM u
 """
 
+# Stands for an unquoted empty field; a quoted one is an empty text.  No line can hold it.
+NO_VALUE = "\n"
 QUOTED_FIELDS = "id string, first_name string, last_name string, catch_phrase string, event_time string"
 
 
@@ -315,7 +312,7 @@ def quoted_csv_parse(spark: SparkSession, root: str) -> DataFrame:
     parsed = lines.select(
         "file_path",
         "line_no",
-        F.from_csv(F.col("line"), QUOTED_FIELDS, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}).alias("r"),
+        F.from_csv(F.col("line"), QUOTED_FIELDS, {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "nullValue": NO_VALUE}).alias("r"),
     )
     return parsed.select(
         "file_path",

@@ -50,13 +50,17 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder where jobs write tables.
 
     It is ``spark.checkpoint.dir`` when set (on a cluster, a folder every
-    executor can reach), else the context's checkpoint folder, else a
-    ``larkspur`` folder inside the session's warehouse directory.
+    executor can reach), else the context's checkpoint folder.  In local mode a
+    folder inside the session's warehouse directory does as well; on a cluster
+    that may be a folder of each machine's own, so it is refused.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/larkspur-work"
     return root.rstrip("/")
 

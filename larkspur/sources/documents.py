@@ -14,14 +14,30 @@ from pyspark.sql import functions as F
 def parse_documents(docs: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:
     """Valid documents with their parsed value in column ``doc``."""
     keep = keep if keep is not None else [c for c in docs.columns if c != body]
-    parsed = docs.select(*keep, F.try_parse_json(F.col(body)).alias("doc"))
-    return parsed.filter(F.col("doc").isNotNull())
+    checked = docs.select(*keep, _sealed(docs, body).alias("_sealed"), F.sha2(body, 256).alias("_seal"))
+    return checked.filter(_holds_one_value("_seal")).select(*keep, F.try_variant_get("_sealed", "$[0]", "variant").alias("doc"))
 
 
 def invalid_documents(docs: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:
     """Rows whose ``body`` is not valid JSON (the quarantine)."""
     keep = keep if keep is not None else [c for c in docs.columns if c != body]
-    return docs.filter(F.try_parse_json(F.col(body)).isNull()).select(*keep)
+    checked = docs.select(*keep, _sealed(docs, body).alias("_sealed"), F.sha2(body, 256).alias("_seal"))
+    return checked.filter(~_holds_one_value("_seal")).select(*keep)
+
+
+def _sealed(docs: DataFrame, body: str) -> Column:
+    """The text parsed as the first item of an array whose last item is the text's digest.
+
+    The parser alone accepts anything after a value.  Inside an array, what
+    follows the value has to be the digest, or the text was not one value.
+    Repeated keys are valid JSON; the last one counts.
+    """
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(',"'), F.sha2(body, 256), F.lit('"]')))
+
+
+def _holds_one_value(seal: str) -> Column:
+    return F.coalesce(F.try_variant_get("_sealed", "$[1]", "string") == F.col(seal), F.lit(False))
 
 
 def key_path(key: str, *rest: str) -> str:

@@ -79,7 +79,7 @@ def stage_files(lines: DataFrame, stage: str, suffix: str | None = None) -> Data
 
 def matching_path(pattern: str) -> Column:
     """True when the regular expression matches the whole file path (case-sensitive)."""
-    return F.col("file_path").rlike(f"^(?:{pattern})$")
+    return F.col("file_path").rlike(rf"\A(?:{pattern})\z")
 
 
 def file_name(path: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from larkspur.operators.common import bounded_broadcast, global_row_number, top_k_distinct
+from larkspur.operators.common import global_row_number, top_k_distinct
 from larkspur.operators.masking import GRANT_MATRIX, LEVEL_LADDER, PolicyConflict
 from larkspur.plans import governance as gov
 
@@ -39,13 +39,6 @@ def test_top_k_distinct_with_fewer_rows_than_k(spark):
     assert top_k_distinct(df, "query_id", [F.col("t").desc()], 5).count() == 1
 
 
-def test_bounded_broadcast_only_below_the_bound(spark):
-    small = spark.range(5)
-    plan_small = spark.range(100).join(bounded_broadcast(small, 10), "id")._jdf.queryExecution().logical().toString()
-    plan_big = spark.range(100).join(bounded_broadcast(small, 3), "id")._jdf.queryExecution().logical().toString()
-    assert "broadcast" in plan_small.lower() and "broadcast" not in plan_big.lower()
-
-
 def test_two_policies_on_one_column_are_refused(spark, sf001):
     # EMAIL carries both SECURITY_LEVEL and PII_CLASS tags
     with pytest.raises(PolicyConflict):

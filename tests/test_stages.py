@@ -37,12 +37,6 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
 
 
-def test_keyword_match_by_substring_join_equals_broadcast(spark, sf001):
-    by_broadcast = st.keyword_file_counts(spark, sf001)
-    by_grams = st.keyword_file_counts(spark, sf001, broadcast_limit=0)
-    assert sorted(by_broadcast.collect()) == sorted(by_grams.collect())
-
-
 def _write_files(tmp_path, files: dict[str, bytes]) -> str:
     for rel, data in files.items():
         p = tmp_path / rel

@@ -27,90 +27,77 @@ TAG_SCHEMA = (
 
 def test_triple_values(spark, tmp_path):
     root = str(tmp_path)
-    values = [10, 20, 33, 100, -5, None]
+    values = [7, 0, 41, None, -12, 2**40]
     _table(spark, root, "query_log", [(f"q{i}", v) for i, v in enumerate(values)], "query_id string, rows_produced bigint")
     for job in (udfs.triple_sql_udf, udfs.triple_python_udf, udfs.triple_vectorized_udf):
         got = [r.tripled for r in job(spark, root).orderBy("query_id").collect()]
-        assert got == [30, 60, 99, 300, -15, None]
+        assert got == [21, 0, 123, None, -36, 3 * 2**40]
 
 
 def test_three_role_masking_matrix(spark, tmp_path):
     root = str(tmp_path)
     _table(spark, root, "heroes", [(1, "Ava", "Stone", "Nimbus", None, None), (2, None, "Vale", "Quartz", None, None)],
            "hero_id bigint, first_name string, last_name string, hero_name string, email string, home_city string")
-    _table(spark, root, "tag_grants", [("FOO1", "LEVEL_1"), ("FOO2", "LEVEL_1"), ("FOO2", "LEVEL_2")],
+    _table(spark, root, "tag_grants", [("CLERK", "LEVEL_1"), ("AUDITOR", "LEVEL_1"), ("AUDITOR", "LEVEL_2")],
            "role_name string, allowed_tag_value string")
     _table(spark, root, "tag_events", [
         (1, TS, "COLUMN", 42, "MART.PUBLIC.HEROES", "FIRST_NAME", "SECURITY_LEVEL", "LEVEL_1", "SET"),
         (2, TS, "COLUMN", 42, "MART.PUBLIC.HEROES", "LAST_NAME", "SECURITY_LEVEL", "LEVEL_2", "SET"),
-        (3, TS, "ROLE", None, "foo1", None, "SECURITY_LEVEL", "LEVEL_1", "SET"),
-        (4, TS, "ROLE", None, "foo2", None, "SECURITY_LEVEL", "LEVEL_2", "SET"),
+        (3, TS, "ROLE", None, "clerk", None, "SECURITY_LEVEL", "LEVEL_1", "SET"),
+        (4, TS, "ROLE", None, "auditor", None, "SECURITY_LEVEL", "LEVEL_2", "SET"),
     ], TAG_SCHEMA)
     mask = "*********"
-    roles = ["PUBLIC", "FOO1", "FOO2"]
+    roles = ["GUEST", "CLERK", "AUDITOR"]
     matrix = {(r.role_name, r.hero_id): (r.first_name, r.last_name, r.hero_name)
               for r in gov.mask_heroes_by_matrix(spark, root, roles).collect()}
-    assert matrix[("PUBLIC", 1)] == (mask, mask, "Nimbus")
-    assert matrix[("FOO1", 1)] == ("Ava", mask, "Nimbus")
-    assert matrix[("FOO2", 1)] == ("Ava", "Stone", "Nimbus")
-    assert matrix[("PUBLIC", 2)][0] == mask  # NULL is masked under the grant matrix
+    assert matrix[("GUEST", 1)] == (mask, mask, "Nimbus")
+    assert matrix[("CLERK", 1)] == ("Ava", mask, "Nimbus")
+    assert matrix[("AUDITOR", 1)] == ("Ava", "Stone", "Nimbus")
+    assert matrix[("GUEST", 2)][0] == mask  # NULL is masked under the grant matrix
     level = {(r.role_name, r.hero_id): (r.first_name, r.last_name)
              for r in gov.mask_heroes_by_level(spark, root, roles).collect()}
-    assert level[("PUBLIC", 1)] == (mask, mask) and level[("FOO1", 1)] == ("Ava", mask)
-    assert level[("FOO2", 1)] == ("Ava", "Stone") and level[("PUBLIC", 2)][0] is None  # NULL stays NULL
+    assert level[("GUEST", 1)] == (mask, mask) and level[("CLERK", 1)] == ("Ava", mask)
+    assert level[("AUDITOR", 1)] == ("Ava", "Stone") and level[("GUEST", 2)][0] is None  # NULL stays NULL
 
 
 def test_audit_reports_the_roles_that_read_secret_tables(spark, tmp_path):
     root = str(tmp_path)
     as_of = dt.datetime(2026, 6, 29)
     _table(spark, root, "tag_events", [
-        (1, TS, "TABLE", 101, "DB.S.VILLAINS", None, "SECURITY_CLASS", "Top Secret Tier A+++", "SET"),
-        (2, TS, "TABLE", 102, "DB.S.MONSTERS", None, "SECURITY_CLASS", "Tier B", "SET"),
-        (3, TS, "TABLE", 103, "DB.S.WEAPONS", None, "SECURITY_CLASS", "Top Secret Tier A+++", "SET"),
+        (1, TS, "TABLE", 101, "PLANT.CORE.FORMULAS", None, "SECURITY_CLASS", "Top Secret Tier A+++", "SET"),
+        (2, TS, "TABLE", 102, "PLANT.CORE.VISITORS", None, "SECURITY_CLASS", "Tier B", "SET"),
+        (3, TS, "TABLE", 103, "PLANT.CORE.PATENTS", None, "SECURITY_CLASS", "Top Secret Tier A+++", "SET"),
     ], TAG_SCHEMA)
     obj = "array<struct<objectId:bigint,objectName:string,objectDomain:string>>"
     _table(spark, root, "access_log", [
-        ("a", as_of, "U1", [(101, "DB.S.VILLAINS", "Table")]),
-        ("b", as_of, "U2", [(102, "DB.S.MONSTERS", "Table")]),
-        ("c", as_of, "U3", [(103, "DB.S.WEAPONS", "Table"), (None, "@STAGE", "Stage")]),
-        ("d", as_of, "U3", [(101, "DB.S.VILLAINS", "Table")]),
+        ("a", as_of, "MIRA", [(101, "PLANT.CORE.FORMULAS", "Table")]),
+        ("b", as_of, "U2", [(102, "PLANT.CORE.VISITORS", "Table")]),
+        ("c", as_of, "U3", [(103, "PLANT.CORE.PATENTS", "Table"), (None, "@STAGE", "Stage")]),
+        ("d", as_of, "U3", [(101, "PLANT.CORE.FORMULAS", "Table")]),
     ], f"query_id string, query_start_time timestamp_ntz, user_name string, base_objects_accessed {obj}")
     _table(spark, root, "query_log", [
-        ("a", "ROLE1", as_of - dt.timedelta(hours=1)),
-        ("b", "ROLE2", as_of - dt.timedelta(hours=1)),
-        ("c", "ROLE3", as_of - dt.timedelta(minutes=1)),
-        ("d", "ROLE3", as_of - dt.timedelta(hours=4)),  # exactly on the bound: excluded
+        ("a", "CHEMIST", as_of - dt.timedelta(hours=1)),
+        ("b", "PORTER", as_of - dt.timedelta(hours=1)),
+        ("c", "LAWYER", as_of - dt.timedelta(minutes=1)),
+        ("d", "LAWYER", as_of - dt.timedelta(hours=4)),  # exactly on the bound: excluded
     ], "query_id string, role_name string, start_time timestamp_ntz")
     rows = gov.tagged_access_audit(spark, root).collect()
-    assert [(r.role_name, r.table_name) for r in rows] == [("ROLE3", "DB.S.WEAPONS"), ("ROLE1", "DB.S.VILLAINS")]
+    assert [(r.role_name, r.table_name) for r in rows] == [("LAWYER", "PLANT.CORE.PATENTS"), ("CHEMIST", "PLANT.CORE.FORMULAS")]
 
 
 COLS = "employee_id bigint, snapshot_no int, first_name string, last_name string, email string, city string, " \
        "country string, title string, dept string, job_title string, education string"
 
 
-def test_five_updates_give_four_change_rows(spark, tmp_path):
+def test_only_watched_columns_make_changes(spark, tmp_path):
     root = str(tmp_path)
-    base = [(i, 0, f"f{i}", f"l{i}", f"e{i}", "c", "UK", "Mr", "Ops", "Analyst", "BA") for i in range(1, 101)]
-    updated = []
-    for row in base:
-        r = list(row)
-        r[1] = 1
-        if r[0] == 8:
-            r[6] = "Japan"
-        if r[0] == 22:
-            r[3] = "Changed"
-        if r[0] == 25:
-            r[8] = "Marketing"
-        if r[0] == 32:
-            r[7] = "Ms"
-        if r[0] == 68:
-            r[9] = "Director"
-        updated.append(tuple(r))
-    _table(spark, root, "employee_snapshots", base + updated, COLS)
-    rows = hr.employee_change_capture(spark, root).collect()
-    got = sorted((r.employee_id, r.action, r.is_update) for r in rows)
-    assert got == [(25, "DELETE", True), (25, "INSERT", True), (68, "DELETE", True), (68, "INSERT", True)]
+    base = [(i, 0, f"f{i}", f"l{i}", f"e{i}", "Bergen", "NO", "Dr", "Lab", "Chemist", "MSc") for i in range(1, 41)]
+    moved = {3: {"city": "Oslo"}, 11: {"dept": "Archive"}, 12: {"dept": "Lab"}, 19: {"job_title": None}, 33: {"education": "PhD", "title": "Prof"}}
+    names = [field.split()[0] for field in COLS.split(", ")]
+    later = [tuple((dict(zip(names, row)) | {"snapshot_no": 1} | moved.get(row[0], {})).values()) for row in base if row[0] != 40]
+    _table(spark, root, "employee_snapshots", base + later, COLS)
+    got = sorted((r.employee_id, r.action, r.is_update) for r in hr.employee_change_capture(spark, root).collect())
+    assert got == [(11, "DELETE", True), (11, "INSERT", True), (19, "DELETE", True), (19, "INSERT", True), (40, "DELETE", False)]
     assert [tuple(r) for r in hr.employee_has_changes(spark, root).collect()] == [(0, 1, True)]
 
 
