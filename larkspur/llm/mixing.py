@@ -74,11 +74,10 @@ def _draw_blocks(blocks: DataFrame) -> DataFrame:
             F.named_struct(F.lit("room"), state["room"] - b["size"], F.lit("taken"), F.concat(state["taken"], F.array(b["block"]))),
         ).otherwise(state),
     )
-    return (
-        listed.select("source", "source_size", "target", rounds.alias("_rounds"), drawn["taken"].alias("_taken"), F.explode("permuted.block").alias("block"))
-        .withColumn("copies", F.col("_rounds") + F.when((F.col("source_size") > 0) & F.array_contains("_taken", F.col("block")), 1).otherwise(0))
-        .withColumn("copies", F.least("copies", F.lit(MOST_REPEATS)))
-        .drop("_rounds", "_taken")
+    extra = listed.select("source", F.explode(drawn["taken"]).alias("block"), F.lit(1).alias("_extra"))
+    once_more = F.when(F.col("source_size") > 0, F.coalesce("_extra", F.lit(0))).otherwise(0)
+    return _same_source(blocks, extra, "block", how="left").select(
+        "source", "source_size", "target", "block", F.least(rounds + once_more, F.lit(MOST_REPEATS)).alias("copies")
     )
 
 
@@ -121,13 +120,13 @@ def planned_mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     return sized, materialize(_draw_blocks(_same_source(blocks, targets)), "mix-blocks")
 
 
-def _same_source(left: DataFrame, right: DataFrame, *also: str) -> DataFrame:
+def _same_source(left: DataFrame, right: DataFrame, *also: str, how: str = "inner") -> DataFrame:
     """Join on ``source``, null included, and further columns."""
     right = right.withColumnsRenamed({name: f"_r_{name}" for name in ("source", *also)})
     same = left["source"].eqNullSafe(right["_r_source"])
     for name in also:
         same = same & (left[name] == right[f"_r_{name}"])
-    return left.join(right, same).drop(*(f"_r_{name}" for name in ("source", *also)))
+    return left.join(right, same, how).drop(*(f"_r_{name}" for name in ("source", *also)))
 
 
 def taken_words(docs: DataFrame, **columns: str) -> DataFrame:
