@@ -18,7 +18,7 @@ from larkspur.llm.lines import drop_repeated_lines
 from larkspur.llm.minhash import near_duplicate_documents
 from larkspur.llm.mixing import taken_words
 from larkspur.llm.packing import pack_documents
-from larkspur.llm.toxicity import ToxicityGrammar
+from larkspur.llm.toxicity import ToxicityGrammar, labelled_texts
 from larkspur.llm.url_rules import judge_urls
 from larkspur.sources.tables import read_table
 
@@ -59,8 +59,8 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_grammar(spark: SparkSession, folder: str) -> ToxicityGrammar:
     """The grammar learned from the labelled documents outside fold 0 of 5."""
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").filter(fold("doc_id", 5) != 0)
-    return ToxicityGrammar(read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    labels = read_table(spark, folder, "labels").filter(fold("doc_id", 5) != 0)
+    return ToxicityGrammar(labelled_texts(read_table(spark, folder, "documents"), labels))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

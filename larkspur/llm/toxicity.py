@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.llm.shipping import ship_package
+from larkspur.operators.common import materialize
 
 # Word classes of the grammar in English, German, French and Spanish.
 THREATS = "kill hurt destroy punish töten umbringen vernichten tuer détruire frapper matar destruir golpear".split()
@@ -51,6 +52,22 @@ def _logit(share: float) -> float:
     return log(share / (1 - share))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = 100_000) -> DataFrame:
+    """(text, toxic) of about ``most`` labelled documents, or of all if there are fewer.
+
+    ``docs`` has doc_id and text, ``labels`` doc_id and toxic.  Ids are chosen
+    by their hash, so reruns agree.  The chosen labels are few enough to go to
+    every task, which spares a shuffle of the texts, and the result is a
+    written table.  A label that occurs twice counts once; null ids and labels
+    other than 0 and 1 are left out.
+    """
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("doc_id is not null and toxic in (0, 1)").distinct()
+    steps = 1 << 40
+    share = min(steps, steps * most // max(labels.count(), 1))
+    chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < share)
+    return materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled-texts")
+
+
 def count_beginnings(labelled: DataFrame) -> DataFrame:
     """(beginning, toxic, clean): in how many documents of ``labelled`` (text, toxic) some word starts so."""
     ship_package()

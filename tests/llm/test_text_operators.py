@@ -17,7 +17,7 @@ from larkspur.llm import bpe, queries
 from larkspur.llm.fingerprints import as_hex, fingerprint, likeness
 from larkspur.llm.language import LanguageModel, count_contexts
 from larkspur.llm.packing import best_fit, pack_documents
-from larkspur.llm.toxicity import ToxicityGrammar
+from larkspur.llm.toxicity import ToxicityGrammar, labelled_texts
 from larkspur.llm.wordhash import hash_words, mix64, shingles, sign_fingerprints
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "'ll 'LL don't", "naïve café — 漢字かな", "x" * 5000, "ab " * 3000, "  two  spaces \t\n end ", "\x00\x1c\x85"]
@@ -152,3 +152,13 @@ def test_held_out_accuracy(spark, sf001):
     scored = queries.toxic_documents(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     rates = {r.toxic: r.share for r in scored.groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()}
     assert rates[0] < 0.05 and rates[1] > 0.6
+
+
+def test_labelled_texts_are_bounded(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "'text ' || id as text").union(spark.sql("select null, 'no id'"))
+    labels = spark.range(3000).selectExpr("id as doc_id", "int(id % 2) as toxic")
+    odd = spark.createDataFrame([(None, 1), (5, None), (6, 7), (8, 0)], "doc_id long, toxic int")
+    assert labelled_texts(docs, labels.union(odd)).count() == 3000
+    sample = labelled_texts(docs, labels.union(odd), most=600)
+    assert 450 < sample.count() < 750
+    assert sorted(sample.collect()) == sorted(labelled_texts(docs, labels, most=600).collect())
