@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.llm.fingerprints import differ_little, link_near_fingerprints
@@ -65,10 +65,10 @@ def _nodes(links: DataFrame) -> DataFrame:
     return links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
 
 
-def line_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """One row for each line of ``docs`` (id, text): id, digest of the text, line_no from 0, keep.
+def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """One row for each line of ``docs`` (id, text) that occurred before: id, digest of the text, line_no from 0.
 
-    See ``drop_repeated_lines`` for what is kept.
+    See ``drop_repeated_lines`` for what counts as an occurrence.
     """
     ship_package()
     job = "line-duplicates"
@@ -128,9 +128,7 @@ def line_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         .join(fuzzy, "class", "left")
         .select("line", F.coalesce("kept", "first").alias("kept"))
     )
-    return places.join(repeated, "line", "left").select(
-        "id", "digest", "line_no", (F.col("kept").isNull() | (F.col("kept") == F.struct("id", "digest", "line_no"))).alias("keep")
-    )
+    return places.join(repeated, "line").filter(F.col("kept") != F.struct("id", "digest", "line_no")).select("id", "digest", "line_no")
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -149,23 +147,26 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     columns named ``lines`` or ``dropped_lines`` are replaced.
     """
     slim = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    flags = (
-        line_classes(slim, similarity)
-        .groupBy("id", "digest")
-        .agg(F.sort_array(F.collect_set(F.struct("line_no", "keep"))).alias("_flags"))
-        .withColumn("_keeps", F.col("_flags.keep"))
-        .select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), "_keeps")
+    dropped = (
+        repeated_lines(slim, similarity)
+        .groupBy(F.col("id").alias("_id"), F.col("digest").alias("_digest"))
+        .agg(F.collect_set("line_no").alias("_dropped"))
     )
     text = F.col(text_column)
     joined = docs.drop("lines", "dropped_lines").join(
-        flags, (F.col(id_column).cast("long") == F.col("_id")) & (F.xxhash64(text) == F.col("_digest")), "left"
+        dropped, (F.col(id_column).cast("long") == F.col("_id")) & (F.xxhash64(text) == F.col("_digest")), "left"
     )
-    kept = F.array_join(F.zip_with(F.split(text, "\n"), "_keeps", lambda line, keep: F.when(keep, line)), "\n")
-    dropped = F.size(F.filter("_keeps", lambda keep: ~keep))
+    lines = F.split(text, "\n")
+
+    def without_dropped(parts: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("_dropped"))
+        return F.array_join(F.transform(kept, lambda at: parts[at]), "\n")
+
+    # The text is split once, as the only item of an array, and not again for each line.
     return joined.withColumns(
         {
-            text_column: F.when(F.exists("_keeps", lambda keep: ~keep), kept).otherwise(text),
-            "lines": F.coalesce(F.size("_keeps"), F.lit(0)),
-            "dropped_lines": F.when(F.col("_keeps").isNull(), F.lit(0)).otherwise(dropped),
+            text_column: F.when(F.col("_dropped").isNull(), text).otherwise(F.transform(F.array(lines), without_dropped)[0]),
+            "lines": F.when(text.isNull(), 0).otherwise(F.size(lines)),
+            "dropped_lines": F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped")),
         }
-    ).drop("_id", "_digest", "_keeps")
+    ).drop("_id", "_digest", "_dropped")
