@@ -268,5 +268,10 @@ class SnapshotChangeStream:
         start = self.offset()
         changes = self.read(snapshot_at, to)
         changes.write.mode("overwrite").parquet(f"{self.state_dir}/delta/range={start}-{to}")
-        self.spark.createDataFrame([(to,)], "offset int").write.mode("append").parquet(f"{self.state_dir}/offsets")
+        self.spark.createDataFrame([(start, to)], "start int, offset int").write.mode("append").parquet(f"{self.state_dir}/offsets")
         return self.spark.read.parquet(f"{self.state_dir}/delta/range={start}-{to}")
+
+    def delta(self) -> DataFrame:
+        """All changes consumed so far; those of a run that stopped before it saved its offset are left out."""
+        saved = self.spark.read.parquet(f"{self.state_dir}/offsets").select(F.concat_ws("-", "start", "offset").alias("range"))
+        return self.spark.read.parquet(f"{self.state_dir}/delta").join(saved.distinct(), "range", "left_semi")

@@ -24,11 +24,10 @@ must really hold.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from larkspur.functions.dates import hour_start
 from larkspur.operators.changes import multiset_changes
@@ -52,12 +51,11 @@ def _drop_redelivered(rows: DataFrame, key: str, event_time: str, max_delay: str
     )
 
 
-def _missing(err: AnalysisException) -> bool:
-    return (err.getCondition() or "") == "PATH_NOT_FOUND" or "does not exist" in str(err)
+def arriving_files(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
+    """A stream of the Parquet files landing under ``source`` (a path or glob).
 
-
-def arriving_files(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files landing under ``source`` (a path or glob)."""
+    ``files_per_batch`` bounds the work of one micro-batch; the other files go into the next ones.
+    """
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
@@ -169,43 +167,53 @@ def secret_reads_stream(
 # ---------------------------------------------------------------- snapshot change consumer
 
 class SnapshotChangeConsumer:
-    """Consume arriving table snapshots one by one into a delta table of changes.
+    """Consume arriving table snapshots into a delta table of changes.
+
+    Snapshot ``k`` is the folder ``<source>/data/<snapshot>=k``, of any number
+    of files.  Once it is complete, a marker row with its number lands in
+    ``<source>/complete``, and only markers are streamed.  For each marker the
+    changes from snapshot ``k - 1`` are written to ``delta/snapshot_to=k``
+    (overwrite, so a replayed batch is harmless) and then ``k`` is appended to
+    ``offsets``; readers see only what ``offsets`` names.
 
-    For each snapshot ``k`` in a batch (in order), the changes from the stored
-    snapshot ``k - 1`` are written to ``delta/snapshot_to=k`` (overwrite, so a
-    replayed batch is harmless), snapshot ``k`` is stored for the next diff,
-    and the offset ``k`` is appended to ``offsets`` after the writes.
+    Snapshot ``first`` has no changes.  Any other one whose predecessor is not
+    complete is an error; after that has landed, the stream can start again.
     """
 
-    def __init__(self, state_dir: str, snapshot: str, key: str, columns: list[str]):
+    def __init__(self, source: str, state_dir: str, snapshot: str, key: str, columns: list[str], first: int = 0):
+        self.source = source
         self.state_dir = state_dir
         self.snapshot = snapshot
         self.key = key
         self.columns = columns
-
-    def _stored(self, spark: SparkSession, k: int) -> DataFrame | None:
-        try:
-            return spark.read.parquet(f"{self.state_dir}/snapshots/{self.snapshot}={k}")
-        except AnalysisException as err:
-            if not _missing(err):
-                raise
-            return None
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        arrived = sorted(r[0] for r in batch.select(self.snapshot).distinct().collect())
-        for k in arrived:
-            current = batch.filter(F.col(self.snapshot) == k).select(*self.columns)
-            previous = self._stored(spark, k - 1)
-            if previous is not None:
-                changes = multiset_changes(previous, current, self.key, self.columns)
-                changes.write.mode("overwrite").parquet(f"{self.state_dir}/delta/snapshot_to={k}")
-            current.write.mode("overwrite").parquet(f"{self.state_dir}/snapshots/{self.snapshot}={k}")
+        self.first = first
+
+    def land(self, rows: DataFrame, k: int) -> None:
+        """Write ``rows`` as snapshot ``k``, then its marker."""
+        rows.write.mode("overwrite").parquet(f"{self.source}/data/{self.snapshot}={k}")
+        marker = rows.sparkSession.createDataFrame([(k,)], f"{self.snapshot} int")
+        marker.coalesce(1).write.mode("append").parquet(f"{self.source}/complete")
+
+    def _read(self, spark: SparkSession, k: int) -> DataFrame:
+        return spark.read.parquet(f"{self.source}/data/{self.snapshot}={k}").select(*self.columns)
+
+    def process(self, markers: DataFrame, batch_id: int) -> None:
+        """Write the changes of every snapshot that ``markers`` names."""
+        spark = markers.sparkSession
+        complete = {r[0] for r in spark.read.parquet(f"{self.source}/complete").distinct().collect()}
+        for k in sorted(r[0] for r in markers.select(self.snapshot).distinct().collect()):
+            if k != self.first and k - 1 not in complete:
+                raise ValueError(f"snapshot {k} is complete, but snapshot {k - 1} before it is missing")
+            current = self._read(spark, k)
+            if k == self.first:
+                current = previous = current.limit(0)
+            else:
+                previous = self._read(spark, k - 1)
+            changes = multiset_changes(previous, current, self.key, self.columns)
+            changes.write.mode("overwrite").parquet(f"{self.state_dir}/delta/snapshot_to={k}")
             spark.createDataFrame([(k, batch_id)], "snapshot_to int, batch_id bigint").write.mode("append").parquet(
                 f"{self.state_dir}/offsets"
             )
-        batch.unpersist()
 
     def changes(self, spark: SparkSession) -> DataFrame:
         """The delta table: committed changes tagged with snapshot_from and snapshot_to."""
@@ -220,12 +228,11 @@ class SnapshotChangeConsumer:
         )
 
 
-def snapshot_changes_stream(
-    spark: SparkSession, source: str, schema: StructType, consumer: SnapshotChangeConsumer
-) -> StreamingQuery:
-    """Run the consumer over snapshot files as they land (one file per batch)."""
+def snapshot_changes_stream(spark: SparkSession, consumer: SnapshotChangeConsumer) -> StreamingQuery:
+    """Run the consumer over the markers of all snapshots that have become complete."""
+    markers = StructType().add(consumer.snapshot, IntegerType())
     return (
-        arriving_files(spark, source, schema)
+        arriving_files(spark, f"{consumer.source}/complete", markers)
         .writeStream.foreachBatch(consumer.process)
         .option("checkpointLocation", f"{consumer.state_dir}/checkpoint")
         .queryName("snapshot_changes")

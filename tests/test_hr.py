@@ -101,3 +101,6 @@ def test_change_stream_read_consume_and_empty_after(spark, tmp_path):
     delta = stream.consume(snaps.get, 1)
     assert sorted((r.id, r.title, r.action) for r in delta.collect()) == [(1, "X", "INSERT"), (1, "x", "DELETE")]
     assert stream.offset() == 1 and not stream.has_changes(snaps.get, 1)  # the next read is empty
+    # a run that stops before it saves its offset leaves changes that nobody reads
+    delta.write.parquet(str(tmp_path / "s" / "delta" / "range=1-2"))
+    assert stream.delta().count() == 2

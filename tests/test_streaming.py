@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from larkspur.streaming.jobs import (
     CommittedTable,
@@ -57,22 +58,43 @@ def test_weekly_totals_update_old_weeks_when_rows_arrive_late(spark, tmp_path):
     assert got == [(dt.date(2025, 1, 6), Decimal("12.50")), (dt.date(2025, 3, 3), Decimal("5.00"))]
 
 
-SNAP_SCHEMA = "employee_id bigint, snapshot_no int, dept string, job_title string"
+SNAP_SCHEMA = "employee_id bigint, dept string, job_title string"
+
+
+def _consumer(tmp_path):
+    columns = ["employee_id", "dept", "job_title"]
+    return SnapshotChangeConsumer(str(tmp_path / "landing"), str(tmp_path / "state"), "snapshot_no", "employee_id", columns)
+
+
+def _snapshot(spark, *rows):
+    """Made-up employees, written as one file each."""
+    return spark.createDataFrame(rows, SNAP_SCHEMA).repartition(len(rows), "employee_id")
 
 
 def test_snapshot_consumer_delivers_each_change_once(spark, tmp_path):
-    src, state = str(tmp_path / "landing"), str(tmp_path / "state")
-    schema = spark.createDataFrame([], SNAP_SCHEMA).schema
-    consumer = SnapshotChangeConsumer(state, "snapshot_no", "employee_id", ["employee_id", "dept", "job_title"])
-    _land(spark, src, "s0", [(1, 0, "Ops", "A"), (2, 0, "Ops", "B")], SNAP_SCHEMA)
-    _land(spark, src, "s1", [(1, 1, "Sales", "A"), (2, 1, "Ops", "B")], SNAP_SCHEMA)
-    snapshot_changes_stream(spark, f"{src}/*", schema, consumer).awaitTermination()
-    _land(spark, src, "s2", [(1, 2, "Sales", "A"), (3, 2, "Ops", "C")], SNAP_SCHEMA)
-    snapshot_changes_stream(spark, f"{src}/*", schema, consumer).awaitTermination()
+    consumer = _consumer(tmp_path)
+    consumer.land(_snapshot(spark, (1, "Ops", "A"), (2, "Ops", "B")), 0)
+    consumer.land(_snapshot(spark, (1, "Sales", "A"), (2, "Ops", "B")), 1)
+    snapshot_changes_stream(spark, consumer).awaitTermination()
+    consumer.land(_snapshot(spark, (1, "Sales", "A"), (3, "Ops", "C")), 2)
+    consumer.land(_snapshot(spark, (1, "Sales", "A"), (3, "Ops", "C")), 3)
+    snapshot_changes_stream(spark, consumer).awaitTermination()
     # a replayed batch (as after a failure before the checkpoint commit) changes nothing
-    consumer.process(spark.read.parquet(f"{src}/s2"), 99)
+    consumer.process(spark.createDataFrame([(2,)], "snapshot_no int"), 99)
     got = sorted(tuple(r) for r in consumer.changes(spark).collect())
     assert got == [
         (0, 1, 1, "Ops", "A", "DELETE", True), (0, 1, 1, "Sales", "A", "INSERT", True),
         (1, 2, 2, "Ops", "B", "DELETE", False), (1, 2, 3, "Ops", "C", "INSERT", False),
     ]
+
+
+def test_snapshot_consumer_refuses_a_gap_and_recovers(spark, tmp_path):
+    consumer = _consumer(tmp_path)
+    consumer.land(_snapshot(spark, (1, "Ops", "A")), 0)
+    consumer.land(_snapshot(spark, (1, "Ops", "C")), 2)
+    with pytest.raises(StreamingQueryException, match="snapshot 1 before it is missing"):
+        snapshot_changes_stream(spark, consumer).awaitTermination()
+    consumer.land(_snapshot(spark, (1, "Ops", "B")), 1)
+    snapshot_changes_stream(spark, consumer).awaitTermination()
+    got = sorted((r.snapshot_to, r.job_title, r.action) for r in consumer.changes(spark).collect())
+    assert got == [(1, "A", "DELETE"), (1, "B", "INSERT"), (2, "B", "DELETE"), (2, "C", "INSERT")]
