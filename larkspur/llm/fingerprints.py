@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import acos, pi, sqrt
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -49,28 +51,34 @@ def likeness(left: Column, right: Column) -> Column:
     return 1 - differing / BITS
 
 
-def differ_little(fingerprints: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Whether 64-bit fingerprints at the indices i and j lie within the radius."""
-    return np.bitwise_count((fingerprints[i] ^ fingerprints[j]).view(np.uint64)) <= RADIUS
+def differing_bits(fingerprints: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """In how many bits the fingerprints at the indices i and j differ; a fingerprint is a row of longs."""
+    return np.bitwise_count((fingerprints[i] ^ fingerprints[j]).view(np.uint64)).sum(axis=1, dtype=np.int64)
 
 
-def link_near_fingerprints(rows: DataFrame) -> DataFrame:
-    """Links (src, dst) that connect all ids whose 64-bit fingerprints differ in three bits or fewer.
+def expected_radius(cosine: float, bits: int, deviations: float) -> int:
+    """How many bits differ at most for texts whose terms have this cosine, up to so many standard deviations.
 
-    ``rows`` is a written table of (id, fingerprint), both long, one row for
-    each id.  Each row stands in four tables, each ordered by another block of
-    16 bits; two fingerprints within the radius agree in one block at least.
-    Ids that are connected over such steps are linked, not every pair.
+    Each bit differs with the probability of the angle over pi.
     """
-    mask = (1 << _BLOCK_BITS) - 1
-    keys = F.array(*[F.shiftrightunsigned("fingerprint", _BLOCK_BITS * k).bitwiseAND(F.lit(mask)) + k * (mask + 1) for k in range(RADIUS + 1)])
-    tables = rows.select("id", "fingerprint", F.explode(keys).alias("key"), F.lit(1).alias("one"))
+    share = acos(cosine) / pi
+    return int(bits * share + deviations * sqrt(bits * share * (1 - share)))
+
+
+def link_near_fingerprints(rows: DataFrame, parts: list[str], radius: int) -> DataFrame:
+    """Links (src, dst) that connect all ids that share a key and whose fingerprints differ in ``radius`` bits or fewer.
+
+    ``rows`` is a written table with one row for each ``id``, a long; ``keys``
+    is an array of longs, and the columns ``parts``, also longs, make up the
+    fingerprint.  Ids that are connected over such steps are linked, not every pair.
+    """
+    tables = rows.select("id", *parts, F.explode("keys").alias("key"), F.lit(1).alias("one"))
 
     def compare(cell: pd.DataFrame, pairs: Pairs) -> pd.DataFrame:
-        value = cell["fingerprint"].to_numpy()
+        value = np.ascontiguousarray(cell[parts].to_numpy())
         found = [(np.zeros(0, dtype=np.int64),) * 2]
         for i, j in pairs:
-            near = differ_little(value, i, j)
+            near = differing_bits(value, i, j) <= radius
             found.append((i[near], j[near]))
         i, j = (np.concatenate(side) for side in zip(*found))
         return root_edges(cell["id"].to_numpy(), roots(len(cell), i, j))
@@ -89,7 +97,9 @@ def near_classes(documents: DataFrame) -> DataFrame:
     values = materialize(
         documents.groupBy(F.col("fingerprint")[0].alias("value")).agg(F.min("id").alias("first")).select(F.col("value").alias("id"), "first"), job
     )
-    links = materialize(link_near_fingerprints(values.select("id", F.col("id").alias("fingerprint"))), f"{job}-links")
+    mask = (1 << _BLOCK_BITS) - 1
+    keys = F.array(*[F.shiftrightunsigned("id", _BLOCK_BITS * k).bitwiseAND(F.lit(mask)) + k * (mask + 1) for k in range(RADIUS + 1)])
+    links = materialize(link_near_fingerprints(values.select("id", F.col("id").alias("value"), keys.alias("keys")), ["value"], RADIUS), f"{job}-links")
     linked = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
     components = connected_components(linked, links, job)
     classed = values.join(components, values["id"] == components["node"], "left").select("id", "first", F.coalesce("component", "id").alias("class"))

@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
+from math import ceil, log
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.llm.fingerprints import differ_little, link_near_fingerprints
+from larkspur.llm.fingerprints import differing_bits, expected_radius, link_near_fingerprints
 from larkspur.llm.linking import Pairs, Union, compare_in_cells, root_edges
 from larkspur.llm.shipping import ship_package
-from larkspur.llm.wordhash import hash_words, mix64, sign_fingerprints, slices
+from larkspur.llm.wordhash import hash_words, least_term_keys, mix64, number_repeats, sign_fingerprints, slices
 from larkspur.operators.common import materialize
 from larkspur.operators.components import connected_components
 
 _BLOCK_BYTES = 4_000_000
+_WORDS_PER_KEY = 4
+_MISSED = 0.01
+
+
+def _keys_needed(similarity: float) -> int:
+    """With how many keys two lines of this edit similarity share none in one of a hundred cases at most.
+
+    If a share s of the words of the longer line stays, the lines have at
+    least s / (2 - s) of all their words in common.
+    """
+    agree = (similarity / (2 - similarity)) ** _WORDS_PER_KEY
+    return ceil(log(_MISSED) / log(1 - min(agree, 1 - _MISSED)))
 
 
-def _hash_lines(texts: pa.Array) -> pa.Array:
-    """For each text, its lines' identity (a hash of their words in order; null without words) and SimHash."""
-    lines, fingerprints, lengths = [], [], []
+def _hash_lines(texts: pa.Array, keys: int) -> pa.Array:
+    """For each text, its lines' identity (a hash of their words in order; null without words), SimHash and minhash keys."""
+    lines, fingerprints, lengths, shared = [], [], [], [np.zeros((0, keys), dtype=np.uint32)]
     for part in slices(texts):
         hashes, counts, per_text = hash_words(part, newline_breaks=True)
         place = np.arange(len(hashes), dtype=np.uint64) - np.repeat(np.cumsum(counts) - counts, counts).astype(np.uint64)
@@ -29,11 +43,17 @@ def _hash_lines(texts: pa.Array) -> pa.Array:
         identity = mix64(sums[ends] - sums[ends - counts] + counts.astype(np.uint64))
         lines.append(pa.array(identity.view(np.int64), mask=counts == 0))
         fingerprints.append(sign_fingerprints(hashes, counts)[:, 0].view(np.int64))
+        shared.append(least_term_keys(number_repeats(hashes, counts), counts, keys, _WORDS_PER_KEY))
         lengths.append(per_text)
     offsets = np.append(0, np.cumsum(np.concatenate(lengths))).astype(np.int32) if lengths else np.zeros(1, dtype=np.int32)
+    flat = np.concatenate(shared).view(np.int32)
     values = pa.StructArray.from_arrays(
-        [pa.concat_arrays(lines) if lines else pa.array([], pa.int64()), pa.array(np.concatenate(fingerprints) if lines else [], pa.int64())],
-        ["line", "fingerprint"],
+        [
+            pa.concat_arrays(lines) if lines else pa.array([], pa.int64()),
+            pa.array(np.concatenate(fingerprints) if lines else [], pa.int64()),
+            pa.ListArray.from_arrays(pa.array(np.arange(len(flat) + 1) * keys, pa.int32()), pa.array(flat.ravel())),
+        ],
+        ["line", "fingerprint", "keys"],
     )
     return pa.ListArray.from_arrays(pa.array(offsets), values)
 
@@ -72,7 +92,13 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     ship_package()
     job = "line-duplicates"
-    hashed = F.arrow_udf(_hash_lines, "array<struct<line: long, fingerprint: long>>")
+    needed = _keys_needed(similarity)
+    radius = expected_radius(similarity, 64, deviations=3)
+
+    @F.arrow_udf("array<struct<line: long, fingerprint: long, keys: array<int>>>")
+    def hashed(texts: pa.Array) -> pa.Array:
+        return _hash_lines(texts, needed)
+
     places = materialize(
         docs.filter("text is not null").select("id", F.xxhash64("text").alias("digest"), F.posexplode(hashed("text")).alias("line_no", "l")).select(
             "id", "digest", "line_no", "l.*"
@@ -81,11 +107,14 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     )
     distinct = materialize(
         places.filter("line is not null").groupBy("line").agg(
-            F.min(F.struct("id", "digest", "line_no")).alias("first"), F.min("fingerprint").alias("fingerprint"), F.count(F.lit(1)).alias("uses")
+            F.min(F.struct("id", "digest", "line_no")).alias("first"), F.min("fingerprint").alias("fingerprint"),
+            F.any_value("keys").alias("keys"), F.count(F.lit(1)).alias("uses"),
         ),
         f"{job}-distinct",
     )
-    near = materialize(link_near_fingerprints(distinct.select(F.col("line").alias("id"), "fingerprint")), f"{job}-near")
+    keys = F.transform("keys", lambda key, at: F.shiftleft(at.cast("long"), 32) + key)
+    near = link_near_fingerprints(distinct.select(F.col("line").alias("id"), "fingerprint", keys.alias("keys")), ["fingerprint"], radius)
+    near = materialize(near, f"{job}-near")
     groups = connected_components(_nodes(near), near, f"{job}-groups")
     wanted = distinct.join(groups, distinct["line"] == groups["node"]).select("line", "fingerprint", "component", "first.*")
     per_text = wanted.groupBy("id", "digest").agg(F.collect_list(F.struct("line_no", "line", "fingerprint", "component")).alias("wanted"))
@@ -105,11 +134,12 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         ends = np.cumsum(counts)
         words = [hashes[high - count : high].tolist() for high, count in zip(ends.tolist(), counts.tolist())]
         known = [frozenset(line) for line in words]
-        fingerprint, union = rows["fingerprint"].to_numpy(), Union(len(rows))
+        fingerprint, union = rows[["fingerprint"]].to_numpy(), Union(len(rows))
         for i, j in pairs:
-            near = differ_little(fingerprint, i, j)
+            parent = np.array(union.low)
+            near = (parent[i] != parent[j]) & (differing_bits(fingerprint, i, j) <= radius)
             for a, b in zip(i[near].tolist(), j[near].tolist()):
-                most = (1 - similarity) * max(len(words[a]), len(words[b]))
+                most = (1 - similarity) * max(len(words[a]), len(words[b])) + 1e-9
                 # Each word that only one line has takes an edit, which rules out most pairs at once.
                 if union.find(a) == union.find(b) or max(len(known[a] - known[b]), len(known[b] - known[a])) > most:
                     continue
@@ -135,12 +165,15 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     """``docs`` with one occurrence of every line, and the columns ``lines`` and ``dropped_lines``.
 
     Lines are compared by their words, lower-cased and without punctuation.
-    Two lines are linked when these are equal, or when their SimHash
-    fingerprints differ in three of 64 bits or fewer and their edit similarity
+    Two lines are linked when these are equal, or when their edit similarity
     (one less the share of words to insert, delete or replace) reaches
     ``similarity``.  Of all lines that links connect, the first by id and
     position stays; the others are removed from their texts.
 
+    Only lines that share a minhash key of their words and have SimHash
+    fingerprints as near as the similarity lets expect are compared.  That
+    misses about one in a hundred pairs right at ``similarity``, and fewer above.
+
     Lines without words stay, and so do documents that lose all their lines:
     their text is then empty.  Null texts stay null, with no lines.  Rows that
     repeat an id and text count as one document and stay alike.  Existing

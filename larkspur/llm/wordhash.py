@@ -129,6 +129,38 @@ def damp_repeats(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np
     return mix64(keys & np.uint64((1 << 44) - 1)), np.bincount((keys >> np.uint64(44)).astype(np.int64), minlength=len(counts))
 
 
+def number_repeats(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The terms of each text in another order, hashed anew so that repeats of a term differ.
+
+    Two texts share the n-th occurrence of a term if it occurs n times in both.
+    """
+    texts = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
+    keys = np.sort((texts << np.uint64(44)) | (hashes >> np.uint64(20)))
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, dtype=np.int64)
+    place = np.arange(len(keys)) - np.repeat(starts, np.diff(np.append(starts, len(keys))))
+    return mix64((keys & np.uint64((1 << 44) - 1)) + (place.astype(np.uint64) << np.uint64(44)))
+
+
+def least_term_keys(terms: np.ndarray, counts: np.ndarray, keys: int, terms_per_key: int) -> np.ndarray:
+    """(texts, keys) 32-bit minhash keys, each made of the least terms in ``terms_per_key`` random orders.
+
+    Two texts agree in a key with the probability J ** terms_per_key, where J
+    is the share of their terms that both have.  Texts without terms get zeros.
+    """
+    out = np.zeros((len(counts), keys), dtype=np.uint32)
+    filled = np.flatnonzero(counts)
+    if not len(filled):
+        return out
+    starts = (np.cumsum(counts) - counts)[filled]
+    orders = mix64(np.arange(1, keys * terms_per_key + 1, dtype=np.uint64)) | np.uint64(1)
+    for at in range(keys):
+        key = np.zeros(len(filled), dtype=np.uint64)
+        for order in orders[at * terms_per_key : (at + 1) * terms_per_key]:
+            key = mix64(key * np.uint64(3) + np.minimum.reduceat(terms * order, starts))
+        out[filled, at] = key >> np.uint64(32)
+    return out
+
+
 def sign_fingerprints(hashes: np.ndarray, counts: np.ndarray, bits: int = 64) -> np.ndarray:
     """SimHash of each text: (texts, bits / 64) unsigned integers.
 

@@ -104,11 +104,28 @@ def test_repeated_lines_go(spark):
     found = sorted((r.doc_id, r.text, r.dropped_lines) for r in drop_repeated_lines(frame).collect() if r.doc_id != 4)
     assert found[0][1] == rows[0][1]
     assert found[1:3] == [(2, "new one", 1)] * 2
-    assert found[3] in [(3, "last", 1), (3, rows[3][1], 0)]  # near only if the fingerprints differ in three bits at most
+    assert found[3] == (3, "last", 1)
     assert found[4:] == [(5, "", 0), (6, "", 1), (7, "same\n--\n--", 1)]
     assert drop_repeated_lines(frame.limit(0)).count() == 0
 
 
+def test_near_lines_are_found(spark):
+    """The second line of each pair is the first with up to a fifth of its words replaced or removed."""
+    rng = random.Random(11)
+    rows, edits = [], {}
+    for k in range(2000):
+        line = [f"w{rng.randrange(10**6)}" if rng.random() < 0.6 else rng.choice(WORDS[:20]) for _ in range(rng.choice([5, 10, 20, 40, 100]))]
+        edited, edits[2 * k + 1] = line[:], rng.choice([0.05, 0.1, 0.15, 0.2])
+        for at in rng.sample(range(len(line)), int(edits[2 * k + 1] * len(line) + 1e-9)):
+            edited[at] = rng.choice(["", f"new{rng.randrange(10**6)}", f"new{rng.randrange(10**6)}"])
+        rows += [(2 * k, " ".join(line)), (2 * k + 1, " ".join(edited))]
+    dropped = {r.doc_id for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).filter("dropped_lines > 0").collect()}
+    assert dropped <= set(edits)
+    for share in (0.05, 0.1, 0.15, 0.2):
+        planted = {k for k, edited in edits.items() if edited == share}
+        assert len(planted & dropped) >= 0.97 * len(planted), share
+
+
 def test_targets_equal_repeated_sharing(spark):
     rng = random.Random(8)
     for _ in range(4):
