@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from math import acos, pi, sqrt
+from math import acos, ceil, log, log2, pi, sqrt
 
 import numpy as np
 import pandas as pd
@@ -17,9 +17,9 @@ from larkspur.operators.common import materialize
 from larkspur.operators.components import connected_components
 
 BITS = 256
-RADIUS = 3
-_BLOCK_BITS = 64 // (RADIUS + 1)
 _BLOCK_ROWS = 4000
+_ROWS_PER_KEY = 1000
+_MISSED = 0.01
 
 
 def fingerprint(text: Column, words: int = 5) -> Column:
@@ -51,9 +51,9 @@ def likeness(left: Column, right: Column) -> Column:
     return 1 - differing / BITS
 
 
-def differing_bits(fingerprints: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """In how many bits the fingerprints at the indices i and j differ; a fingerprint is a row of longs."""
-    return np.bitwise_count((fingerprints[i] ^ fingerprints[j]).view(np.uint64)).sum(axis=1, dtype=np.int64)
+def differing_bits(parts: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """In how many bits the fingerprints at the indices i and j differ; ``parts`` has an array of longs for each 64 bits."""
+    return sum(np.bitwise_count((part[i] ^ part[j]).view(np.uint64)).astype(np.int16) for part in parts)
 
 
 def expected_radius(cosine: float, bits: int, deviations: float) -> int:
@@ -65,6 +65,10 @@ def expected_radius(cosine: float, bits: int, deviations: float) -> int:
     return int(bits * share + deviations * sqrt(bits * share * (1 - share)))
 
 
+# Two texts that share 0.8 of all their terms have a cosine of 2 * 0.8 / (1 + 0.8).
+RADIUS = expected_radius(1.6 / 1.8, BITS, deviations=2)
+
+
 def link_near_fingerprints(rows: DataFrame, parts: list[str], radius: int) -> DataFrame:
     """Links (src, dst) that connect all ids that share a key and whose fingerprints differ in ``radius`` bits or fewer.
 
@@ -75,7 +79,7 @@ def link_near_fingerprints(rows: DataFrame, parts: list[str], radius: int) -> Da
     tables = rows.select("id", *parts, F.explode("keys").alias("key"), F.lit(1).alias("one"))
 
     def compare(cell: pd.DataFrame, pairs: Pairs) -> pd.DataFrame:
-        value = np.ascontiguousarray(cell[parts].to_numpy())
+        value = [cell[part].to_numpy() for part in parts]
         found = [(np.zeros(0, dtype=np.int64),) * 2]
         for i, j in pairs:
             near = differing_bits(value, i, j) <= radius
@@ -86,22 +90,52 @@ def link_near_fingerprints(rows: DataFrame, parts: list[str], radius: int) -> Da
     return compare_in_cells(tables, "key", "id", "one", _BLOCK_ROWS, compare).distinct()
 
 
+def _sampled_bits(count: int) -> list[np.ndarray]:
+    """The bits that make up the key of each search table over ``count`` fingerprints.
+
+    A key has as many bits as leave about ``_ROWS_PER_KEY`` unrelated rows
+    alike, and there are so many tables that two fingerprints at the radius
+    agree in none of them in one of a hundred cases.
+    """
+    width = min(32, ceil(log2(max(1, count / _ROWS_PER_KEY))))
+    agree = (1 - RADIUS / BITS) ** width
+    rng = np.random.default_rng(0)
+    return [rng.permutation(BITS)[:width] for _ in range(ceil(log(_MISSED) / log(1 - min(agree, 1 - _MISSED))))]
+
+
 def near_classes(documents: DataFrame) -> DataFrame:
-    """(value, near_class) for each distinct first long of the fingerprints of ``documents`` (id, fingerprint).
+    """(fingerprint, near_class) for each distinct fingerprint of ``documents`` (id, fingerprint).
 
-    The first 64 bits of a fingerprint are a SimHash of their own.  Documents
-    whose differ in three bits or fewer are linked; ``near_class`` is the
-    smallest id that links reach.  ``documents`` is a written table.
+    Documents whose fingerprints differ in ``RADIUS`` of all bits or fewer are
+    linked; ``near_class`` is the smallest id that links reach.  Each
+    fingerprint stands in several tables, each ordered by other bits, and is
+    compared with those that agree in them.  ``documents`` is a written table.
     """
+    ship_package()
     job = "near-fingerprints"
     values = materialize(
-        documents.groupBy(F.col("fingerprint")[0].alias("value")).agg(F.min("id").alias("first")).select(F.col("value").alias("id"), "first"), job
+        documents.groupBy("fingerprint").agg(F.min("id").alias("first")).withColumn("id", F.xxhash64("fingerprint")), job
     )
-    mask = (1 << _BLOCK_BITS) - 1
-    keys = F.array(*[F.shiftrightunsigned("id", _BLOCK_BITS * k).bitwiseAND(F.lit(mask)) + k * (mask + 1) for k in range(RADIUS + 1)])
-    links = materialize(link_near_fingerprints(values.select("id", F.col("id").alias("value"), keys.alias("keys")), ["value"], RADIUS), f"{job}-links")
+    tables = _sampled_bits(values.count())
+
+    @F.arrow_udf("array<long>")
+    def keys(fingerprints: pa.Array) -> pa.Array:
+        rows = fingerprints.flatten().to_numpy(zero_copy_only=False).view(np.uint8).reshape(-1, BITS // 8)
+        bits = np.unpackbits(rows, axis=1, bitorder="little")
+        made = np.zeros((len(rows), len(tables)), dtype=np.int64)
+        for table, chosen in enumerate(tables):
+            made[:, table] = table << 32
+            for place, bit in enumerate(chosen):
+                made[:, table] |= bits[:, bit].astype(np.int64) << place
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * len(tables), pa.int32()), pa.array(made.ravel()))
+
+    parts = [f"part{k}" for k in range(BITS // 64)]
+    split = [F.col("fingerprint")[k].alias(part) for k, part in enumerate(parts)]
+    links = materialize(link_near_fingerprints(values.select("id", *split, keys("fingerprint").alias("keys")), parts, RADIUS), f"{job}-links")
     linked = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
     components = connected_components(linked, links, job)
-    classed = values.join(components, values["id"] == components["node"], "left").select("id", "first", F.coalesce("component", "id").alias("class"))
+    classed = values.join(components, values["id"] == components["node"], "left").select(
+        "fingerprint", "first", F.coalesce("component", "id").alias("class")
+    )
     firsts = classed.groupBy("class").agg(F.min("first").alias("near_class"))
-    return classed.join(firsts, "class").select(F.col("id").alias("value"), "near_class")
+    return classed.join(firsts, "class").select("fingerprint", "near_class")

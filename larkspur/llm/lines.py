@@ -134,7 +134,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         ends = np.cumsum(counts)
         words = [hashes[high - count : high].tolist() for high, count in zip(ends.tolist(), counts.tolist())]
         known = [frozenset(line) for line in words]
-        fingerprint, union = rows[["fingerprint"]].to_numpy(), Union(len(rows))
+        fingerprint, union = [rows["fingerprint"].to_numpy()], Union(len(rows))
         for i, j in pairs:
             parent = np.array(union.low)
             near = (parent[i] != parent[j]) & (differing_bits(fingerprint, i, j) <= radius)

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larkspur.llm.embeddings import near_duplicate_vectors
+from larkspur.llm.fingerprints import fingerprint, near_classes
 from larkspur.llm.lines import drop_repeated_lines, edit_distance
 from larkspur.llm.linking import roots
 from larkspur.llm.minhash import bag_signatures, near_duplicate_documents
@@ -81,6 +82,25 @@ def test_near_documents_equal_all_pairs(spark):
     assert near_duplicate_documents(frame.limit(0)).count() == 0
 
 
+def test_near_fingerprints_are_found(spark):
+    """The second text of each pair shares 0.8 or more of its runs of five words with the first."""
+    rng = random.Random(12)
+    texts, near = [], 0
+    while near < 2000:
+        words = [f"w{rng.randrange(10**6)}" for _ in range(rng.choice([60, 150, 300]))]
+        cut = rng.randrange(1, len(words) // 9)
+        edited = words[:-cut] + [f"new{k}" for k in range(cut)]
+        left, right = bag(" ".join(words)), bag(" ".join(edited))
+        if sum((left & right).values()) >= 0.8 * sum((left | right).values()):
+            texts += [(2 * near, " ".join(words)), (2 * near + 1, " ".join(edited))]
+            near += 1
+    rows = spark.createDataFrame(texts, "id long, text string").select("id", fingerprint(F.col("text")).alias("fingerprint"))
+    signed = corpus_pipeline.materialize(rows, "test-fingerprints")
+    classes = {r.id: r.near_class for r in signed.join(near_classes(signed), "fingerprint").collect()}
+    assert all(classes[k] in (k, k - k % 2) for k in classes)
+    assert sum(classes[2 * k + 1] == 2 * k for k in range(near)) >= 0.98 * near
+
+
 def test_edit_distance_equals_the_table():
     rng = random.Random(7)
     for _ in range(500):
