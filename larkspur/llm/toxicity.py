@@ -2,10 +2,11 @@
 
 Small word classes -- insults and threats, the people they aim at, negations
 and reports of what others said -- are composed into one machine that reads a
-clause word by word.  A clause counts only if an insult or a threat occurs in
-it; what the machine has read by its end (its pattern) sets how much.  Both
-the insults, as weighted beginnings of words, and the weights of the patterns
-are learned from labelled documents.
+clause word by word.  A clause counts only if an insult occurs in it, or
+a threat together with someone it aims at; what the machine has read by its end
+(its pattern) sets how much.  The insults, as weighted beginnings of words,
+the weights of the patterns, and how toxic each threat is in each pattern are
+learned from labelled documents.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ REPORTS = "said says called calls wrote quoted sagte nannte schrieb dit appelé
 _CLASSES = (TARGETS, NEGATIONS, REPORTS)
 _BIT = {word: 1 << k for k, words in enumerate(_CLASSES) for word in words}
 PATTERNS = 1 << len(_CLASSES)
+_AIMED = 1 << _CLASSES.index(TARGETS)
+_THREAT_RANKS = tuple((word, float(k + 1)) for k, word in enumerate(THREATS))
 
 _WORDS = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _CLAUSE_END = re.compile(r"[.!?;\n]")
@@ -46,6 +49,9 @@ _LEAST_EVIDENCE = 6.0
 _LEAST_EXPLAINED = 2
 _LEAST_ODDS = 20
 _PRIOR_USES = 20
+# A threat that no labelled document has is no reason to call a text toxic.
+_THREAT_PRIOR = 0.3
+_THREAT_PRIOR_USES = 4
 
 
 def _logit(share: float) -> float:
@@ -99,7 +105,7 @@ def count_beginnings(labelled: DataFrame) -> DataFrame:
     )
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=3)
 def _machine(insults: tuple[tuple[str, float], ...]) -> ahocorasick.Automaton:
     machine = ahocorasick.Automaton()
     for beginning, weight in insults:
@@ -110,7 +116,7 @@ def _machine(insults: tuple[tuple[str, float], ...]) -> ahocorasick.Automaton:
 
 
 def matched_clauses(text: str, insults: tuple[tuple[str, float], ...]) -> list[tuple[int, float]]:
-    """(pattern, weight of the strongest insult or threat) of every clause of a text that has one."""
+    """(pattern, weight of the strongest insult) of every clause of a text that has one."""
     text = text.lower()
     found: dict[int, tuple[int, float]] = {}
     end = -1
@@ -131,6 +137,11 @@ def matched_clauses(text: str, insults: tuple[tuple[str, float], ...]) -> list[t
     return list(found.values())
 
 
+def aimed_threats(text: str) -> set[int]:
+    """A code for each threat and pattern that occur in a clause of a text together with a target."""
+    return {int(rank) * PATTERNS + pattern for pattern, rank in matched_clauses(text, _THREAT_RANKS) if pattern & _AIMED}
+
+
 class ToxicityGrammar:
     """The learned grammar: weighted insults, a weight for each clause pattern, and one for texts without a match."""
 
@@ -157,6 +168,8 @@ class ToxicityGrammar:
             .limit(max_insults)
             .collect()
         )
+        # Threats are weighed on their own, with their targets.
+        strongest = [r for r in strongest if not any(w.startswith(r["beginning"]) or r["beginning"].startswith(w) for w in THREATS)]
         ranks = {r["beginning"]: (r["evidence"], len(r["beginning"])) for r in strongest}
         candidates = tuple((beginning, float(k + 1)) for k, beginning in enumerate(sorted(ranks, key=ranks.get)))
         explained = self._count_explained(labelled.filter("toxic = 1"), candidates)
@@ -165,8 +178,8 @@ class ToxicityGrammar:
             for r in strongest
             if explained.get(r["beginning"], 0) >= _LEAST_EXPLAINED
         }
-        threats = {word: _logit(0.6) for word in THREATS if 0 < toxic < total}
-        self.insults = tuple(sorted((threats | own).items()))
+        self.insults = tuple(sorted(own.items()))
+        self.threats = self._weigh_threats(labelled)
         self.patterns = [0.0] * PATTERNS
         self.unmatched = _logit(share)
         self._weigh_patterns(labelled)
@@ -188,6 +201,21 @@ class ToxicityGrammar:
         counted = toxic.select(explanation("text").alias("beginning")).groupBy("beginning").agg(F.count(F.lit(1)).alias("texts"))
         return {r["beginning"]: r["texts"] for r in counted.collect()}
 
+    @staticmethod
+    def _weigh_threats(labelled: DataFrame) -> dict[int, float]:
+        """The share of toxic documents among those with each aimed threat, drawn towards the prior."""
+        ship_package()
+
+        @F.arrow_udf("array<int>")
+        def threats(texts: pa.Array) -> pa.Array:
+            return pa.array([sorted(aimed_threats(text)) for text in texts.to_pylist()], pa.list_(pa.int32()))
+
+        counted = labelled.select("toxic", F.explode(threats("text")).alias("threat")).groupBy("threat")
+        return {
+            r["threat"]: (int(r["toxic"]) + _THREAT_PRIOR * _THREAT_PRIOR_USES) / (r["all"] + _THREAT_PRIOR_USES)
+            for r in counted.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("all")).collect()
+        }
+
     def _weigh_patterns(self, labelled: DataFrame) -> None:
         insults = self.insults
         ship_package()
@@ -212,19 +240,20 @@ class ToxicityGrammar:
             self.patterns[pattern] = _logit((toxic + _PRIOR_USES * matched) / (total + _PRIOR_USES)) - _logit(matched)
 
     def score(self, text: Column) -> Column:
-        """How likely a text is toxic, 0 to 1: the chance that at least one of its clauses is.
+        """How likely a text is toxic, 0 to 1: the chance that one of its insults or its strongest threat is.
 
-        Texts without a matched clause, also empty and null ones, get the share
-        of toxic documents among those without a match.
+        Texts without an insult, also empty and null ones, get at least the
+        share of toxic documents among those without one.
         """
         ship_package()
-        insults, patterns, unmatched = self.insults, self.patterns, self.unmatched
+        insults, patterns, threats = self.insults, self.patterns, self.threats
+        unmatched = 1 / (1 + exp(-self.unmatched))
 
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
             scores = []
             for text in texts.to_pylist():
-                clean = 1 / (1 + exp(unmatched))
+                clean = 1 - max([unmatched, *(threats.get(threat, _THREAT_PRIOR) for threat in aimed_threats(text or ""))])
                 for pattern, weight in matched_clauses(text or "", insults):
                     clean /= 1 + exp(weight + patterns[pattern])
                 scores.append(1 - clean)

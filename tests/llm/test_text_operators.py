@@ -141,6 +141,25 @@ def test_toxicity_learns_beginnings(spark):
         assert 0 <= row.score <= 1
 
 
+def test_threats_need_a_target_and_labels(spark):
+    rng = random.Random(13)
+    clean = lambda: " ".join(rng.choice(["sun", "rain", "tree", "house", "river", "stone"]) for _ in range(20))
+    rows = [(clean() + ". They see you", 0) for _ in range(150)] + [(clean() + ". You grubblest " + clean(), 1) for _ in range(30)]
+    harmless = [
+        "The frost killed the plants", "Storms destroy roofs. Hail hurts trees", "They did not kill him", "Nobody will hurt you",
+        "She said they destroyed it. He wrote that they punished her", "Le gel va tuer les plantes", "El frío puede matar las plantas",
+    ]
+    threats = ["I will kill you", clean() + ". We kill them all"]
+    asked = spark.createDataFrame([(text,) for text in harmless + threats], "text string")
+
+    def toxic(grammar):
+        return {r.text for r in asked.select("text", grammar.score(F.col("text")).alias("score")).filter("score >= 0.5").collect()}
+
+    assert not toxic(ToxicityGrammar(spark.createDataFrame(rows, "text string, toxic int")))
+    rows += [(f"{clean()}. I kill you", 1) for _ in range(10)]
+    assert toxic(ToxicityGrammar(spark.createDataFrame(rows, "text string, toxic int"))) == set(threats)
+
+
 def test_toxicity_without_labels(spark):
     grammar = ToxicityGrammar(spark.createDataFrame([], "text string, toxic int"))
     assert 0 <= spark.createDataFrame([("kill you",)], "text string").select(grammar.score(F.col("text"))).first()[0] <= 1
