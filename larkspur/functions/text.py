@@ -35,3 +35,13 @@ def field(line: Column, position: int) -> Column:
 def first_field(line: Column) -> Column:
     """Text before the first comma (the whole line when there is none)."""
     return F.substring_index(line, ",", 1)
+
+
+def copy_target(text: Column) -> Column:
+    """The table that a copying statement writes: the word after its first INTO or TABLE, in upper case; NULL without one."""
+    return F.nullif(F.regexp_extract(F.upper(text), r"(?<!\S)(?:INTO|TABLE)\s+(\S+)", 1), F.lit(""))
+
+
+def copy_sources(text: Column) -> Column:
+    """The tables that a statement reads: every word after a FROM, JOIN or USING, in upper case."""
+    return F.regexp_extract_all(F.upper(text), F.lit(r"(?<!\S)(?:FROM|JOIN|USING)\s+(?=(\S+))"), F.lit(1))

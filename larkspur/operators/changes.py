@@ -226,6 +226,16 @@ def load_by_name(source: DataFrame, target: StructType) -> DataFrame:
     return source.select(*out)
 
 
+class StaleOffset(RuntimeError):
+    """The snapshot that a consumer would compare with has expired."""
+
+
+def retained_snapshots(df: DataFrame, snapshot: str, kept: int | None = None) -> list[int]:
+    """The numbers of the newest ``kept`` snapshots in a table, newest first; all of them by default."""
+    present = df.select(snapshot).distinct().orderBy(F.desc(snapshot))
+    return [row[0] for row in (present if kept is None else present.limit(kept)).collect()]
+
+
 class SnapshotChangeStream:
     """An offset into a sequence of table snapshots, read like a change stream.
 
@@ -235,14 +245,18 @@ class SnapshotChangeStream:
     is empty.  The offset is a one-row table under ``state_dir``; a consume
     retried after a failure rewrites the same delta folder (named for its
     snapshot range), so it never duplicates changes.
+
+    With ``retained``, the snapshots that have not expired, reading from any
+    other offset raises :class:`StaleOffset` and leaves the offset as it is.
     """
 
-    def __init__(self, spark, state_dir: str, key: str, columns: list[str], start: int):
+    def __init__(self, spark, state_dir: str, key: str, columns: list[str], start: int, retained: list[int] | None = None):
         self.spark = spark
         self.state_dir = state_dir
         self.key = key
         self.columns = columns
         self.start = start
+        self.retained = retained
 
     def offset(self) -> int:
         try:
@@ -258,7 +272,10 @@ class SnapshotChangeStream:
 
         ``snapshot_at(n)`` returns the rows of snapshot ``n``.
         """
-        return multiset_changes(snapshot_at(self.offset()), snapshot_at(to), self.key, self.columns)
+        offset = self.offset()
+        if self.retained is not None and offset not in self.retained:
+            raise StaleOffset(f"snapshot {offset} has expired; start again from a full copy of snapshot {to}")
+        return multiset_changes(snapshot_at(offset), snapshot_at(to), self.key, self.columns)
 
     def has_changes(self, snapshot_at, to: int) -> bool:
         return not self.read(snapshot_at, to).isEmpty()

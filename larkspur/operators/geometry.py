@@ -26,6 +26,10 @@ work happens, never the answer.
 
 from __future__ import annotations
 
+from math import isfinite
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,6 +90,33 @@ def points_wkt(points: Column, kind: str = "LINESTRING") -> Column:
     return F.concat(F.lit(f"{kind}("), body, F.lit(")"))
 
 
+def plain_number(value: Column) -> Column:
+    """The shortest decimal text, without an exponent, that reads back as the same double; NULL unless it is finite."""
+
+    # Adding zero turns minus zero into zero.
+    @F.arrow_udf("string")
+    def text(values: pa.Array) -> pa.Array:
+        return pa.array(
+            [None if v is None or not isfinite(v) else np.format_float_positional(v + 0.0, trim="-") for v in values.to_pylist()], pa.string()
+        )
+
+    return text(value)
+
+
+def lines_wkt(points: DataFrame, name: str) -> DataFrame:
+    """(name, part, wkt): each part's points in sequence order as a LINESTRING, exactly as stored.
+
+    ``wkt`` is NULL for a part with fewer than two points or with a coordinate
+    that is not a finite number.
+    """
+    texts = points.select(name, "part", "sequence_num", F.concat(plain_number(F.col("longitude")), F.lit(" "), plain_number(F.col("latitude"))).alias("point"))
+    parts = texts.groupBy(name, "part").agg(
+        F.array_sort(F.collect_list(F.struct("sequence_num", "point"))).alias("points"), F.bool_and(F.col("point").isNotNull()).alias("finite")
+    )
+    line = F.concat(F.lit("LINESTRING("), F.array_join(F.col("points.point"), ","), F.lit(")"))
+    return parts.select(name, "part", F.when(F.col("finite") & (F.size("points") > 1), line).alias("wkt"))
+
+
 def ring_checks(points: DataFrame, name: str) -> DataFrame:
     """(name, part, n_points, is_closed, distinct_points, gap_free) from aggregates only.
 

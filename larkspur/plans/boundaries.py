@@ -14,12 +14,15 @@ from larkspur.operators.common import write_table
 from larkspur.operators.geometry import (
     close_rings,
     intersecting_polygons,
+    lines_wkt,
     point_sequences,
     polygon_edges,
     polygon_summaries,
     ring_checks,
 )
+from larkspur.operators.overlap import overlap_shares
 from larkspur.session import new_run_dir
+from larkspur.sources.csv_files import read_csv_folder
 from larkspur.sources.tables import read_table
 
 REGION = "nation_or_region_name"
@@ -89,6 +92,47 @@ def boundary_ring_checks(spark: SparkSession, root: str) -> DataFrame:
     return regions.unionByName(seats)
 
 
+def boundary_lines_wkt(spark: SparkSession, root: str) -> DataFrame:
+    """Every part of both point tables as a line in well-known text, for mapping tools."""
+    lines = [
+        lines_wkt(read_table(spark, root, table), name).select(F.lit(source).alias("source"), F.col(name).alias("name"), "part", "wkt")
+        for source, table, name in (("region", "region_points", REGION), ("seat", "seat_points", SEAT))
+    ]
+    return lines[0].unionByName(lines[1])
+
+
+# ---------------------------------------------------------------- boundary files
+
+REGION_FIELDS = f"{REGION} string, type string, sequence_num long, longitude double, latitude double, part long"
+SEAT_FIELDS = f"{SEAT} string, sequence_num long, longitude double, latitude double, part long"
+
+BOUNDARY_FILES_LOAD_SQL = """
+SELECT 'region' AS source, nation_or_region_name AS name, type, part, sequence_num, longitude, latitude FROM region_points
+UNION ALL SELECT 'seat', constituency_name, NULL, part, sequence_num, longitude, latitude FROM seat_points
+"""
+
+
+def load_boundary_files(spark: SparkSession, region_folder: str, seat_folder: str, target: str | None = None) -> DataFrame:
+    """Load two folders of CSV boundary files into typed point tables, and return the records of both.
+
+    The tables ``region_points`` and ``seat_points`` under ``target`` (by
+    default a fresh folder) are appended to, so further folders can be loaded
+    into them.
+    """
+    target = target or new_run_dir(spark, "boundary_files_load")
+    points = []
+    for source, folder, fields, name in (("region", region_folder, REGION_FIELDS, REGION), ("seat", seat_folder, SEAT_FIELDS, SEAT)):
+        path = f"{target}/{source}_points"
+        read_csv_folder(spark, folder, fields).write.mode("append").parquet(path)
+        kind = F.col("type") if source == "region" else F.lit(None).cast("string")
+        points.append(
+            spark.read.parquet(path).select(
+                F.lit(source).alias("source"), F.col(name).alias("name"), kind.alias("type"), "part", "sequence_num", "longitude", "latitude"
+            )
+        )
+    return points[0].unionByName(points[1])
+
+
 # ---------------------------------------------------------------- spatial joins
 
 def _sign_sql(v: str) -> str:
@@ -232,6 +276,16 @@ def seat_region_assignment(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def seat_region_overlap_share(spark: SparkSession, root: str) -> DataFrame:
+    """For every constituency and region that meet: how they lie to each other, and which share lies in the region."""
+    regions, seats = region_and_seat_polygons(spark, root, "seat_region_overlap_share")
+    pairs = _region_seat_pairs(regions, seats).select(F.col(SEAT).alias("first"), F.col(REGION).alias("second"))
+    pairs = write_table(pairs, new_run_dir(spark, "seat_region_overlap_share-pairs"))
+    return overlap_shares(pairs, seats, regions).select(
+        F.col("first").alias(SEAT), F.col("second").alias(REGION), "relation", "overlap_share"
+    )
+
+
 def seat_touch_components(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of constituencies joined by chains of intersecting constituencies."""
     _, seats = region_and_seat_polygons(spark, root, "seat_touch_components")

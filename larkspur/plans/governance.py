@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.functions.text import copy_sources, copy_target
 from larkspur.operators.access import distinct_queries, flatten_accessed_objects, table_reads
 from larkspur.operators.common import literal_table
 from larkspur.operators.masking import (
@@ -22,6 +23,8 @@ from larkspur.operators.masking import (
     column_policies,
     mask_by_policies,
 )
+from larkspur.operators.running import latest_value
+from larkspur.operators.spread import earliest_arrivals
 from larkspur.operators.tags import (
     current_tags,
     normalised_class,
@@ -327,3 +330,77 @@ def first_secret_reads(spark: SparkSession, root: str) -> DataFrame:
     return reads.join(queries, "query_id").groupBy("role_name", "object_id").agg(
         F.min("start_time").alias("first_read"), F.count(F.lit(1)).alias("queries")
     )
+
+
+# ---------------------------------------------------------------- classes over time
+
+SECRET_READS_POINT_IN_TIME_SQL = f"""
+WITH e AS (SELECT DISTINCT query_id, user_name, query_start_time, unnest(base_objects_accessed).objectId AS object_id
+           FROM access_log),
+t AS (SELECT DISTINCT * FROM tag_events WHERE domain = 'TABLE' AND tag_name = 'SECURITY_CLASS'),
+h AS (SELECT e.*, t.action, t.tag_value,
+             row_number() OVER (PARTITION BY e.query_id, e.object_id ORDER BY t.event_time DESC, t.tag_event_id DESC) AS rn
+      FROM e JOIN t ON t.object_id = e.object_id AND t.event_time <= e.query_start_time),
+q AS (SELECT DISTINCT query_id, role_name FROM query_log)
+SELECT h.query_id, h.object_id, h.tag_value AS security_class, h.user_name, q.role_name, h.query_start_time
+FROM h LEFT JOIN q USING (query_id)
+WHERE rn = 1 AND action <> 'UNSET' AND lower(trim(tag_value)) = '{SECRET_CLASS}'
+"""
+
+
+def secret_reads_point_in_time(spark: SparkSession, root: str) -> DataFrame:
+    """Every read of a table that was top secret at the moment of the query, with the class it had then.
+
+    Only reads of tables that were top secret at some time are put in order
+    with the tag events.
+    """
+    events = read_table(spark, root, "tag_events").filter("domain = 'TABLE' and tag_name = 'SECURITY_CLASS' and object_id is not null")
+    ever_secret = events.filter(normalised_class(F.col("tag_value")) == SECRET_CLASS).select("object_id").distinct()
+    flat = flatten_accessed_objects(read_table(spark, root, "access_log"))
+    reads = flat.select("object_id", "query_id", "user_name", "query_start_time").join(ever_secret, "object_id", "left_semi").distinct()
+    history = events.join(ever_secret, "object_id", "left_semi").select(
+        "object_id", F.col("event_time").alias("at"), "tag_event_id", F.struct("action", "tag_value").alias("event")
+    )
+    # At equal times events come before reads, which have no event id.
+    asked = reads.select("object_id", F.col("query_start_time").alias("at"), "query_id", "user_name", F.lit(1).alias("is_read"))
+    together = history.withColumn("is_read", F.lit(0)).unionByName(asked, allowMissingColumns=True)
+    order = ["at", "is_read", "tag_event_id", "query_id"]
+    held = latest_value(together, "object_id", order, "event", "held", "secret_reads_point_in_time").filter(
+        (F.col("is_read") == 1) & (F.col("held.action") != "UNSET") & (normalised_class(F.col("held.tag_value")) == SECRET_CLASS)
+    )
+    roles = distinct_queries(read_table(spark, root, "query_log"), ["role_name"])
+    return held.join(roles, "query_id", "left").select(
+        "query_id", "object_id", F.col("held.tag_value").alias("security_class"), "user_name", "role_name", F.col("at").alias("query_start_time")
+    )
+
+
+COPYING_TYPES = ["INSERT", "MERGE", "CREATE_TABLE_AS_SELECT"]
+
+SECRET_DATA_SPREAD_SQL = "WITH RECURSIVE " + _CURRENT_TAGS_CTE.format(where="") + f""",
+sec AS (SELECT DISTINCT upper(object_name) AS name FROM cur WHERE domain = 'TABLE' AND tag_name = 'SECURITY_CLASS'
+        AND lower(trim(tag_value)) = '{SECRET_CLASS}'),
+w AS (SELECT DISTINCT start_time AS moment, string_split_regex(upper(query_text), '\\s+') AS words FROM query_log
+      WHERE execution_status = 'SUCCESS' AND query_type IN ('INSERT', 'MERGE', 'CREATE_TABLE_AS_SELECT')),
+p AS (SELECT moment, [words[i + 1] FOR i IN range(1, len(words)) IF words[i] IN ('INTO', 'TABLE')][1] AS dst,
+             [words[i + 1] FOR i IN range(1, len(words)) IF words[i] IN ('FROM', 'JOIN', 'USING')] AS sources FROM w),
+step AS (SELECT DISTINCT unnest(sources) AS src, dst, moment FROM p WHERE dst IS NOT NULL),
+reach(name, moment) AS (SELECT name, TIMESTAMP '0001-01-01' FROM sec
+                    UNION SELECT step.dst, step.moment FROM reach JOIN step ON step.src = reach.name AND step.moment >= reach.moment)
+SELECT name AS table_name, MIN(moment) AS reached_at FROM reach WHERE name NOT IN (SELECT name FROM sec) GROUP BY 1
+"""
+
+
+def table_copies(query_log: DataFrame) -> DataFrame:
+    """(src, dst, at) for every table that a successful copying statement read, with the table it wrote."""
+    copies = query_log.filter((F.col("execution_status") == "SUCCESS") & F.col("query_type").isin(COPYING_TYPES))
+    return copies.select(
+        F.explode(copy_sources(F.col("query_text"))).alias("src"), copy_target(F.col("query_text")).alias("dst"), F.col("start_time").alias("at")
+    ).filter("dst is not null")
+
+
+def secret_data_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Tables that top-secret data may have reached through any chain of copying statements, and since when."""
+    current = current_tags(read_table(spark, root, "tag_events")).filter("domain = 'TABLE' and tag_name = 'SECURITY_CLASS'")
+    secret = current.filter(normalised_class(F.col("tag_value")) == SECRET_CLASS).select(F.upper("object_name").alias("node"))
+    reached = earliest_arrivals(secret, table_copies(read_table(spark, root, "query_log")), "secret_data_spread")
+    return reached.select(F.col("node").alias("table_name"), "reached_at")

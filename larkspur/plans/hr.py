@@ -7,23 +7,29 @@ state and extract ``b`` as its state after updates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larkspur.operators.changes import (
     SnapshotChangeStream,
+    StaleOffset,
     consecutive_snapshot_changes,
     describe_schema,
     duplicate_keys,
     load_by_name,
     merge_changes,
     multiset_changes,
+    retained_snapshots,
     scd2_history,
     schema_from_description,
     snapshot_pairs,
+    update_where,
 )
 from larkspur.operators.common import write_table
+from larkspur.operators.versions import VersionedTable
 from larkspur.session import new_run_dir
 from larkspur.sources.tables import read_table
 
@@ -197,3 +203,113 @@ FROM g GROUP BY 1, 2 HAVING SUM(c) >= 2
 def employee_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Employee ids occurring more than once within one snapshot."""
     return duplicate_keys(read_table(spark, root, TABLE), [KEY, SNAPSHOT], COLUMNS[1:])
+
+
+# ---------------------------------------------------------------- consumers of changes
+
+CHANGE_OFFSET_HEALTH_SQL = """
+WITH s AS (SELECT snapshot_no, row_number() OVER (ORDER BY snapshot_no DESC) AS age
+           FROM (SELECT DISTINCT snapshot_no FROM employee_snapshots)),
+c AS (SELECT snapshot_no, employee_id, dept, job_title, COUNT(*) AS n FROM employee_snapshots GROUP BY ALL),
+v AS (SELECT DISTINCT employee_id, dept, job_title FROM c),
+newest AS (SELECT * FROM c WHERE snapshot_no = (SELECT MAX(snapshot_no) FROM s)),
+d AS (SELECT s.snapshot_no, SUM(abs(COALESCE(a.n, 0) - COALESCE(b.n, 0))) AS pending
+      FROM s CROSS JOIN v
+      LEFT JOIN c a ON a.snapshot_no = s.snapshot_no AND (a.employee_id, a.dept, a.job_title) IS NOT DISTINCT FROM
+                                                         (v.employee_id, v.dept, v.job_title)
+      LEFT JOIN newest b ON (b.employee_id, b.dept, b.job_title) IS NOT DISTINCT FROM (v.employee_id, v.dept, v.job_title)
+      WHERE age <= 2 GROUP BY 1)
+SELECT s.snapshot_no, age > 2 AS stale, CAST(pending AS BIGINT) AS pending_changes FROM s LEFT JOIN d USING (snapshot_no)
+"""
+
+
+def change_offset_health(spark: SparkSession, root: str, kept: int = 2) -> DataFrame:
+    """For a consumer at each snapshot: whether its base has expired, else how many changes wait for it.
+
+    Only the newest ``kept`` snapshots are retained.  Each offset is read the
+    way its consumer would read it, which also shows the stale ones.
+    """
+    staged = read_table(spark, root, TABLE)
+    snapshots = retained_snapshots(staged, SNAPSHOT)
+    state = new_run_dir(spark, "change_offset_health")
+    report = spark.createDataFrame([], "snapshot_no int, stale boolean, pending_changes long")
+    for offset in snapshots:
+        consumer = SnapshotChangeStream(spark, f"{state}/{offset}", KEY, WATCHED, start=offset, retained=snapshots[:kept])
+        try:
+            pending = consumer.read(lambda n: staged.filter(F.col(SNAPSHOT) == n), to=snapshots[0])
+        except StaleOffset:
+            state_of_offset = spark.createDataFrame([(offset, True, None)], report.schema)
+        else:
+            state_of_offset = pending.agg(F.count(F.lit(1)).alias("pending_changes")).select(
+                F.lit(offset).cast("int").alias("snapshot_no"), F.lit(False).alias("stale"), "pending_changes"
+            )
+        report = report.unionByName(state_of_offset)
+    return report
+
+
+# ---------------------------------------------------------------- corrections
+
+# (column, new value, condition column, condition value), applied one after the other.
+CORRECTIONS = [
+    ("dept", "Operations", "dept", "Support"),
+    ("job_title", "Service Lead", "dept", "Operations"),
+    ("country", "Norland", "country", "Calder Isles"),
+    ("title", "Dr", "education", "Doctorate"),
+]
+
+EMPLOYEE_BULK_UPDATE_SQL = """
+WITH a AS (SELECT * EXCLUDE (snapshot_no) REPLACE (CASE WHEN dept = 'Support' THEN 'Operations' ELSE dept END AS dept)
+           FROM employee_snapshots WHERE snapshot_no = 0)
+SELECT employee_id, first_name, last_name, email, city,
+       CASE WHEN country = 'Calder Isles' THEN 'Norland' ELSE country END AS country,
+       CASE WHEN education = 'Doctorate' THEN 'Dr' ELSE title END AS title, dept,
+       CASE WHEN dept = 'Operations' THEN 'Service Lead' ELSE job_title END AS job_title, education
+FROM a
+"""
+
+
+def corrected(employees: DataFrame, updates: list[tuple[str, str, str, str]]) -> DataFrame:
+    """``employees`` after an ordered list of updates, in one pass; each sees the results of those before it."""
+    return reduce(
+        lambda df, update: update_where(df, update[0], F.lit(update[1]), F.col(update[2]) == F.lit(update[3])), updates, employees
+    )
+
+
+def employee_bulk_update(
+    spark: SparkSession, root: str, updates: list[tuple[str, str, str, str]] | None = None, name: str | None = None
+) -> DataFrame:
+    """The employee table after corrections, also seen by the view ``<name>_jobs`` that was defined before them.
+
+    ``name`` is the catalog name of the table to create, by default a fresh one.
+    """
+    folder = new_run_dir(spark, "employee_bulk_update")
+    name = name or "employees_" + folder.rsplit("/", 1)[-1]
+    table = VersionedTable(spark, name, folder)
+    table.write(_snapshot(spark, root, 0).select(*COLUMNS))
+    spark.sql(f"CREATE VIEW {name}_jobs AS SELECT employee_id, dept, job_title FROM {name}")
+    table.write(corrected(table.read(), CORRECTIONS if updates is None else updates))
+    return table.read()
+
+
+# ---------------------------------------------------------------- documents
+
+EMPLOYEE_JSON_EXPORT_SQL = f"""
+SELECT employee_id, '{{"employee_id":' || employee_id || {" || ".join(
+    f"""COALESCE(',"{column}":' || CAST(to_json({column}) AS VARCHAR), '')""" for column in COLUMNS[1:])} || '}}' AS document
+FROM employee_snapshots WHERE snapshot_no = (SELECT MAX(snapshot_no) FROM employee_snapshots)
+"""
+
+
+def json_documents(df: DataFrame) -> DataFrame:
+    """One column ``document``: each row as a JSON object without white space, with no key for a NULL."""
+    return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "true"}).alias("document"))
+
+
+def employee_json_export(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The newest extract as JSON documents, written to text files in ``folder``, one per line, and read back."""
+    staged = read_table(spark, root, TABLE)
+    newest = staged.filter(F.col(SNAPSHOT) == staged.agg(F.max(SNAPSHOT)).first()[0])
+    folder = folder or new_run_dir(spark, "employee_json_export")
+    json_documents(newest.select(*COLUMNS)).write.text(folder)
+    written = spark.read.text(folder).withColumnRenamed("value", "document")
+    return written.select(F.get_json_object("document", "$.employee_id").cast("long").alias("employee_id"), "document")

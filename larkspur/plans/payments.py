@@ -152,3 +152,29 @@ def weekly_totals_by_card(spark: SparkSession, root: str) -> DataFrame:
     return typed.groupBy("week", normalised_card(F.col("card_type")).alias("card")).agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount_spent").alias("amount")
     )
+
+
+PAYMENT_ARRIVAL_LAG_SQL = f"""
+WITH p AS (SELECT DISTINCT id, CAST(({PARSED_TS_SQL}) AS DATE) AS d FROM payments),
+l AS (SELECT payment_id AS id, CAST(MIN(loaded_at) AS DATE) AS loaded FROM payment_loads GROUP BY 1)
+SELECT CAST(date_trunc('week', d) AS DATE) AS week, COUNT(*) AS payments,
+       COUNT(*) FILTER (WHERE loaded - d BETWEEN 7 AND 62) AS late_payments,
+       CAST(COUNT(*) FILTER (WHERE loaded - d BETWEEN 7 AND 62) AS DOUBLE) / COUNT(*) AS late_share,
+       MAX(loaded) AS last_load_day
+FROM p JOIN l USING (id) WHERE d IS NOT NULL GROUP BY 1
+"""
+
+# A payment is late when it is loaded one to eight full weeks after its date.
+LATE_DAYS = (7, 62)
+
+
+def payment_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per week of payment, how many payments were loaded late and when the last one came in."""
+    once = typed_payments(read_table(spark, root, TABLE).select("id", "payment_date").distinct()).filter("payment_ts is not null")
+    loads = read_table(spark, root, "payment_loads").groupBy(F.col("payment_id").alias("id"))
+    loaded = once.join(loads.agg(F.to_date(F.min("loaded_at")).alias("load_day")), "id")
+    late = F.date_diff("load_day", F.to_date("payment_ts")).between(*LATE_DAYS)
+    weeks = loaded.groupBy("week").agg(
+        F.count(F.lit(1)).alias("payments"), F.count_if(late).alias("late_payments"), F.max("load_day").alias("last_load_day")
+    )
+    return weeks.select("week", "payments", "late_payments", (F.col("late_payments") / F.col("payments")).alias("late_share"), "last_load_day")

@@ -16,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.functions.dates import elapsed_ms
+from larkspur.functions.dates import elapsed_ms, week_start
 from larkspur.functions.text import query_fingerprint
 from larkspur.operators.access import distinct_queries, flatten_accessed_objects, table_reads
 from larkspur.operators.common import global_row_number, materialize, top_k_distinct
+from larkspur.operators.running import running_sum
 from larkspur.sources.tables import read_table
 
 FAILED_STATUSES = ["FAIL", "INCIDENT"]
@@ -276,3 +277,69 @@ def distinct_tables_per_role(spark: SparkSession, root: str) -> DataFrame:
     return reads.join(ok, "query_id").groupBy("role_name").agg(
         F.count_distinct("object_id").alias("distinct_tables")
     )
+
+
+# ---------------------------------------------------------------- warehouse sizing
+
+WAREHOUSE_PEAK_CONCURRENCY_SQL = """
+WITH d AS (SELECT DISTINCT query_id, warehouse_name, start_time AS s, end_time AS e FROM query_log
+           WHERE warehouse_name IS NOT NULL AND end_time > start_time),
+m AS (SELECT warehouse_name, s AS t FROM d
+      UNION SELECT warehouse_name, unnest(generate_series(date_trunc('day', s) + INTERVAL 1 DAY, e - INTERVAL 1 MICROSECOND,
+                                                          INTERVAL 1 DAY)) FROM d),
+c AS (SELECT m.warehouse_name, m.t, COUNT(*) AS n FROM m JOIN d ON d.warehouse_name = m.warehouse_name AND d.s <= m.t AND d.e > m.t
+      GROUP BY 1, 2)
+SELECT warehouse_name, CAST(t AS DATE) AS day, MAX(n) AS peak_queries, arg_max(t, (n, -epoch_us(t))) AS peak_at
+FROM c GROUP BY 1, 2
+"""
+
+
+def warehouse_peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
+    """Per warehouse and day, the most queries that ran at one moment and when that was first so.
+
+    Every query adds one at its start and takes one at its end; the running
+    sum of these is the number of running queries.  Each midnight that a query
+    runs through is a moment as well, so that it counts on all its days.
+    """
+    log = read_table(spark, root, "query_log").filter("warehouse_name is not null and end_time > start_time")
+    runs = distinct_queries(log, ["warehouse_name", "start_time", "end_time"])
+    midnights = F.transform(
+        F.sequence(F.to_date("start_time"), F.to_date("end_time")), lambda day: F.struct(day.cast("timestamp_ntz").alias("at"), F.lit(0).alias("change"))
+    )
+    moments = F.concat(
+        F.array(F.struct(F.col("start_time").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end_time").alias("at"), F.lit(-1).alias("change"))),
+        F.filter(midnights, lambda m: (m["at"] > F.col("start_time")) & (m["at"] < F.col("end_time"))),
+    )
+    changes = runs.select("warehouse_name", F.inline(moments)).groupBy("warehouse_name", "at").agg(F.sum("change").alias("change"))
+    running = running_sum(changes, "warehouse_name", ["at"], "change", "running", "warehouse_peak_concurrency").filter("running > 0")
+    peaks = running.groupBy("warehouse_name", F.to_date("at").alias("day")).agg(F.min(F.struct((-F.col("running")).alias("less"), "at")).alias("peak"))
+    return peaks.select("warehouse_name", "day", (-F.col("peak.less")).alias("peak_queries"), F.col("peak.at").alias("peak_at"))
+
+
+# Warehouse sizes in ascending order, each with the most bytes that a query on it is meant to scan.
+SIZE_LIMITS = {"X-Small": 10_240, "Small": 20_480, "Medium": 40_960, "Large": 81_920}
+
+WAREHOUSE_SIZE_MISMATCH_SQL = """
+WITH d AS (SELECT DISTINCT query_id, warehouse_name, warehouse_size, start_time, bytes_scanned FROM query_log),
+l(size, smaller) AS (VALUES ('X-Small', NULL), ('Small', 10240), ('Medium', 20480), ('Large', 40960))
+SELECT warehouse_name, CAST(date_trunc('week', start_time) AS DATE) AS week, COUNT(*) AS queries,
+       COUNT(*) FILTER (WHERE bytes_scanned <= smaller) AS oversized
+FROM d JOIN l ON size = warehouse_size WHERE warehouse_name IS NOT NULL AND bytes_scanned IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def warehouse_size_mismatch(spark: SparkSession, root: str, limits: dict[str, int] | None = None) -> DataFrame:
+    """Per warehouse and week, its queries and those whose bytes scanned fit the next smaller size."""
+    limits = limits or SIZE_LIMITS
+    sizes = list(limits)
+    log = read_table(spark, root, "query_log").filter(
+        F.col("warehouse_name").isNotNull() & F.col("bytes_scanned").isNotNull() & F.col("warehouse_size").isin(sizes)
+    )
+    fits = F.lit(False)
+    for smaller, size in zip(sizes, sizes[1:]):
+        fits = fits | ((F.col("warehouse_size") == size) & (F.col("bytes_scanned") <= limits[smaller]))
+    once = distinct_queries(log, ["warehouse_name", "warehouse_size", "start_time", "bytes_scanned"])
+    return once.groupBy("warehouse_name", week_start(F.col("start_time")).alias("week")).agg(
+        F.count(F.lit(1)).alias("queries"), F.count_if(fits).alias("oversized")
+    )
