@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.llm import bpe
+from larkspur.llm.collocations import collocations
 from larkspur.llm.embeddings import near_duplicate_vectors
 from larkspur.llm.language import LanguageModel, count_contexts
 from larkspur.llm.lines import drop_repeated_lines
 from larkspur.llm.minhash import near_duplicate_documents
 from larkspur.llm.mixing import taken_words
 from larkspur.llm.packing import pack_documents
+from larkspur.llm.quality import QualityModel
+from larkspur.llm.spelling import spelling_variants
 from larkspur.llm.toxicity import ToxicityGrammar, labelled_texts
 from larkspur.llm.url_rules import judge_urls
 from larkspur.sources.tables import read_table
@@ -106,3 +109,21 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frequent word with the more frequent spelling that it stands for, if there is one."""
+    return spelling_variants(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its quality; fold 0 of 5 is held out from learning."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = QualityModel(docs, read_table(spark, folder, "labels").filter(fold("doc_id", 5) != 0))
+    scored = docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
