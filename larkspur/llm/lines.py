@@ -10,31 +10,44 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.llm.fingerprints import differing_bits, expected_radius, link_near_fingerprints
-from larkspur.llm.linking import Pairs, Union, compare_in_cells, root_edges
+from larkspur.llm.fingerprints import differing_bits, expected_radius
+from larkspur.llm.id_filter import likely_in
+from larkspur.llm.linking import Pairs, Union, compare_in_cells
 from larkspur.llm.shipping import ship_package
-from larkspur.llm.wordhash import hash_words, least_term_keys, mix64, number_repeats, sign_fingerprints, slices
+from larkspur.llm.wordhash import hash_words, least_term_keys, mix64, number_repeats, shingles, sign_fingerprints, slices
 from larkspur.operators.common import materialize
 from larkspur.operators.components import connected_components
 
-_BLOCK_BYTES = 4_000_000
-_WORDS_PER_KEY = 4
-_MISSED = 0.01
+_BLOCK_LINES = 4000
+# Unrelated lines differ in about half of these bits, near ones in a third at most.
+_BITS = 256
+_PARTS = [f"bits{k}" for k in range(_BITS // 64)]
+_TERMS_PER_KEY = 2
+_MISSED = 0.02
 
 
-def _keys_needed(similarity: float) -> int:
-    """With how many keys two lines of this edit similarity share none in one of a hundred cases at most.
+def _neighbours_kept(similarity: float, words: int) -> float:
+    """The least share of neighbouring words of a line that are neighbours in a line of this edit similarity, too."""
+    edits = int((1 - similarity) * words + 1e-9)
+    return max(words - 1 - 2 * edits, 1) / (words - 1)
+
+
+def _keys_needed(similarity: float, words: int) -> int:
+    """With how many keys two lines of this edit similarity share none in one of fifty cases at most."""
+    kept = _neighbours_kept(similarity, words)
+    return ceil(log(_MISSED) / log(1 - min((kept / (2 - kept)) ** _TERMS_PER_KEY, 1 - _MISSED)))
 
-    If a share s of the words of the longer line stays, the lines have at
-    least s / (2 - s) of all their words in common.
-    """
-    agree = (similarity / (2 - similarity)) ** _WORDS_PER_KEY
-    return ceil(log(_MISSED) / log(1 - min(agree, 1 - _MISSED)))
 
+def _hash_lines(texts: pa.Array, similarity: float) -> pa.Array:
+    """For each text, its lines' identity (a hash of their words in order; null without words), SimHash and minhash keys.
 
-def _hash_lines(texts: pa.Array, keys: int) -> pa.Array:
-    """For each text, its lines' identity (a hash of their words in order; null without words), SimHash and minhash keys."""
-    lines, fingerprints, lengths, shared = [], [], [], [np.zeros((0, keys), dtype=np.uint32)]
+    Lines so short that no word can differ at this ``similarity`` have no keys.
+    The shortest others have most, since one edit takes a large part of their neighbours.
+    """
+    shortest = ceil(1 / (1 - similarity) - 1e-9)
+    keys, fewer = (_keys_needed(similarity, words) for words in (shortest, 2 * shortest))
+    wanted, lines, lengths = [np.zeros(0, dtype=np.int64)], [pa.array([], pa.int64())], [np.zeros(0, dtype=np.int64)]
+    fingerprints, shared = [np.zeros((0, len(_PARTS)), dtype=np.uint64)], [np.zeros((0, keys), dtype=np.uint32)]
     for part in slices(texts):
         hashes, counts, per_text = hash_words(part, newline_breaks=True)
         place = np.arange(len(hashes), dtype=np.uint64) - np.repeat(np.cumsum(counts) - counts, counts).astype(np.uint64)
@@ -42,20 +55,24 @@ def _hash_lines(texts: pa.Array, keys: int) -> pa.Array:
         ends = np.cumsum(counts)
         identity = mix64(sums[ends] - sums[ends - counts] + counts.astype(np.uint64))
         lines.append(pa.array(identity.view(np.int64), mask=counts == 0))
-        fingerprints.append(sign_fingerprints(hashes, counts)[:, 0].view(np.int64))
-        shared.append(least_term_keys(number_repeats(hashes, counts), counts, keys, _WORDS_PER_KEY))
+        # Frequent words make all long lines alike, but pairs of neighbours do not.
+        neighbours, made = shingles(hashes, counts, 2)
+        terms = number_repeats(neighbours, made)
+        fingerprints.append(sign_fingerprints(terms, made, _BITS))
+        shared.append(least_term_keys(terms, made, keys, _TERMS_PER_KEY))
+        wanted.append(np.select([counts < similarity * shortest - 1e-9, counts < 2 * shortest], [0, keys], fewer))
         lengths.append(per_text)
-    offsets = np.append(0, np.cumsum(np.concatenate(lengths))).astype(np.int32) if lengths else np.zeros(1, dtype=np.int32)
-    flat = np.concatenate(shared).view(np.int32)
+    number = np.concatenate(wanted)
+    chosen = np.concatenate(shared).view(np.int32)[np.arange(keys) < number[:, None]]
     values = pa.StructArray.from_arrays(
         [
-            pa.concat_arrays(lines) if lines else pa.array([], pa.int64()),
-            pa.array(np.concatenate(fingerprints) if lines else [], pa.int64()),
-            pa.ListArray.from_arrays(pa.array(np.arange(len(flat) + 1) * keys, pa.int32()), pa.array(flat.ravel())),
+            pa.concat_arrays(lines),
+            *(pa.array(np.ascontiguousarray(bits).view(np.int64)) for bits in np.concatenate(fingerprints).T),
+            pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(number)), pa.int32()), pa.array(chosen)),
         ],
-        ["line", "fingerprint", "keys"],
+        ["line", *_PARTS, "keys"],
     )
-    return pa.ListArray.from_arrays(pa.array(offsets), values)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.concatenate(lengths))), pa.int32()), values)
 
 
 def edit_distance(left: list[int], right: list[int]) -> int:
@@ -81,10 +98,58 @@ def edit_distance(left: list[int], right: list[int]) -> int:
     return distance
 
 
+def _within(left: list[int], right: list[int], similarity: float) -> bool:
+    """Whether the edit similarity of two lines, given by their words, reaches ``similarity``."""
+    most = (1 - similarity) * max(len(left), len(right)) + 1e-9
+    one, other = set(left), set(right)
+    # Each word that only one line has takes an edit, which rules out most pairs at once.
+    return max(len(one - other), len(other - one)) <= most and edit_distance(left, right) <= most
+
+
 def _nodes(links: DataFrame) -> DataFrame:
     return links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
 
 
+def _near_links(distinct: DataFrame, radius: int, job: str) -> DataFrame:
+    """Pairs of lines (src, dst) that connect all lines that share a key and have SimHashes within ``radius`` bits."""
+    keyed = distinct.select("line", *_PARTS, F.posexplode("keys").alias("table", "hash")).withColumn(
+        "key", F.shiftleft(F.col("table").cast("long"), 32) + F.col("hash")
+    )
+    # Most keys are of one line only; of these nothing but the count is shuffled.
+    common = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1").select("key")
+    shared = materialize(keyed.join(common, "key", "left_semi").select("key", "line", *_PARTS, F.lit(1).alias("one")), f"{job}-keys")
+
+    def compare(cell: pd.DataFrame, pairs: Pairs) -> pd.DataFrame:
+        """A spanning forest of near pairs; surest pairs first, so that few of its links fail later."""
+        fingerprint, union = [cell[part].to_numpy() for part in _PARTS], Union(len(cell))
+        links, doubtful = [], [(np.zeros(0, dtype=np.int64),) * 3]
+
+        def link(i: np.ndarray, j: np.ndarray) -> None:
+            for a, b in zip(i.tolist(), j.tolist()):
+                if union.find(a) != union.find(b):
+                    union.unite(a, b)
+                    links.append((a, b))
+
+        parent, linked = np.arange(len(cell)), 0
+        for i, j in pairs:
+            if len(links) > linked:
+                parent, linked = np.array(union.low), len(links)
+            apart = parent[i] != parent[j]
+            i, j = i[apart], j[apart]
+            bits = differing_bits(fingerprint, i, j)
+            link(i[bits <= radius // 2], j[bits <= radius // 2])
+            rest = (bits > radius // 2) & (bits <= radius)
+            doubtful.append((bits[rest], i[rest], j[rest]))
+        bits, i, j = (np.concatenate(part) for part in zip(*doubtful))
+        order = np.argsort(bits, kind="stable")
+        link(i[order], j[order])
+        line = cell["line"].to_numpy()
+        one, other = line[[a for a, _ in links]], line[[b for _, b in links]]
+        return pd.DataFrame({"src": np.minimum(one, other), "dst": np.maximum(one, other)})
+
+    return materialize(compare_in_cells(shared, "key", "line", "one", _BLOCK_LINES, compare).distinct(), f"{job}-near")
+
+
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One row for each line of ``docs`` (id, text) that occurred before: id, digest of the text, line_no from 0.
 
@@ -92,12 +157,11 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     ship_package()
     job = "line-duplicates"
-    needed = _keys_needed(similarity)
-    radius = expected_radius(similarity, 64, deviations=3)
+    radius = expected_radius(_neighbours_kept(similarity, ceil(1 / (1 - similarity) - 1e-9)), _BITS, deviations=2)
 
-    @F.arrow_udf("array<struct<line: long, fingerprint: long, keys: array<int>>>")
+    @F.arrow_udf(f"array<struct<line: long, {', '.join(f'{part}: long' for part in _PARTS)}, keys: array<int>>>")
     def hashed(texts: pa.Array) -> pa.Array:
-        return _hash_lines(texts, needed)
+        return _hash_lines(texts, similarity)
 
     places = materialize(
         docs.filter("text is not null").select("id", F.xxhash64("text").alias("digest"), F.posexplode(hashed("text")).alias("line_no", "l")).select(
@@ -107,47 +171,37 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     )
     distinct = materialize(
         places.filter("line is not null").groupBy("line").agg(
-            F.min(F.struct("id", "digest", "line_no")).alias("first"), F.min("fingerprint").alias("fingerprint"),
+            F.min(F.struct("id", "digest", "line_no")).alias("first"), *(F.min(part).alias(part) for part in _PARTS),
             F.any_value("keys").alias("keys"), F.count(F.lit(1)).alias("uses"),
         ),
         f"{job}-distinct",
     )
-    keys = F.transform("keys", lambda key, at: F.shiftleft(at.cast("long"), 32) + key)
-    near = link_near_fingerprints(distinct.select(F.col("line").alias("id"), "fingerprint", keys.alias("keys")), ["fingerprint"], radius)
-    near = materialize(near, f"{job}-near")
-    groups = connected_components(_nodes(near), near, f"{job}-groups")
-    wanted = distinct.join(groups, distinct["line"] == groups["node"]).select("line", "fingerprint", "component", "first.*")
-    per_text = wanted.groupBy("id", "digest").agg(F.collect_list(F.struct("line_no", "line", "fingerprint", "component")).alias("wanted"))
-    chosen = F.expr("inline(transform(wanted, w -> struct(w.line, w.fingerprint, w.component, w.line_no)))")
+    near = _near_links(distinct, radius, job)
+    wanted = distinct.join(_nodes(near), F.col("line") == F.col("node")).select("line", "first.*")
+    per_text = materialize(wanted.groupBy("id", "digest").agg(F.collect_list(F.struct("line_no", "line")).alias("wanted")), f"{job}-wanted")
+
+    @F.arrow_udf("array<long>")
+    def words_of(texts: pa.Array) -> pa.Array:
+        hashes, counts, _ = hash_words(texts)
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(hashes.view(np.int64)))
+
     texts = (
-        docs.withColumn("digest", F.xxhash64("text"))
+        docs.filter(likely_in(per_text.select("id"))(F.col("id")))
+        .withColumn("digest", F.xxhash64("text"))
         .join(per_text, ["id", "digest"])
         .dropDuplicates(["id", "digest"])
         .select(F.split("text", "\n").alias("parts"), "wanted")
-        .select("parts", chosen)
-        .select("line", "fingerprint", "component", F.expr("parts[line_no]").alias("text"))
-        .withColumn("size", F.octet_length("text"))
+        .select("parts", F.expr("inline(wanted)"))
+        .select("line", F.expr("parts[line_no]").alias("text"))
     )
+    words = materialize(texts.select("line", words_of("text").alias("words")), f"{job}-words")
 
-    def compare(rows: pd.DataFrame, pairs: Pairs) -> pd.DataFrame:
-        hashes, counts, _ = hash_words(pa.array(rows["text"]))
-        ends = np.cumsum(counts)
-        words = [hashes[high - count : high].tolist() for high, count in zip(ends.tolist(), counts.tolist())]
-        known = [frozenset(line) for line in words]
-        fingerprint, union = [rows["fingerprint"].to_numpy()], Union(len(rows))
-        for i, j in pairs:
-            parent = np.array(union.low)
-            near = (parent[i] != parent[j]) & (differing_bits(fingerprint, i, j) <= radius)
-            for a, b in zip(i[near].tolist(), j[near].tolist()):
-                most = (1 - similarity) * max(len(words[a]), len(words[b])) + 1e-9
-                # Each word that only one line has takes an edit, which rules out most pairs at once.
-                if union.find(a) == union.find(b) or max(len(known[a] - known[b]), len(known[b] - known[a])) > most:
-                    continue
-                if edit_distance(words[a], words[b]) <= most:
-                    union.unite(a, b)
-        return root_edges(rows["line"].to_numpy(), union.roots())
+    @F.arrow_udf("boolean")
+    def alike(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([_within(one, other, similarity) for one, other in zip(left.to_pylist(), right.to_pylist())], pa.bool_())
 
-    links = compare_in_cells(materialize(texts, f"{job}-texts"), "component", "line", "size", _BLOCK_BYTES, compare)
+    one, other = (words.select(F.col("line").alias(end), F.col("words").alias(f"{end}_words")) for end in ("src", "dst"))
+    links = near.join(one, "src").join(other, "dst").filter(alike("src_words", "dst_words")).select("src", "dst")
     links = materialize(links, f"{job}-links")
     classes = connected_components(_nodes(links), links, f"{job}-classes")
     # Only lines that occur twice or have a near copy can lose an occurrence.
@@ -172,7 +226,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     Only lines that share a minhash key of their words and have SimHash
     fingerprints as near as the similarity lets expect are compared.  That
-    misses about one in a hundred pairs right at ``similarity``, and fewer above.
+    misses about one in fifty pairs right at ``similarity``, and fewer above.
 
     Lines without words stay, and so do documents that lose all their lines:
     their text is then empty.  Null texts stay null, with no lines.  Rows that

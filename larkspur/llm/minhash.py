@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larkspur.llm.id_filter import likely_in
 from larkspur.llm.linking import Pairs, Union, compare_in_cells, root_edges
 from larkspur.llm.shipping import ship_package
 from larkspur.llm.wordhash import hash_words, mix64, shingles, slices
@@ -143,9 +144,10 @@ def near_duplicate_documents(
     ties = bands.join(leads, "band").filter("id != lead").select(F.col("id").alias("src"), F.col("lead").alias("dst")).distinct()
     ties = materialize(ties, f"{job}-ties")
     tied = ties.select(F.col("src").alias("node")).union(ties.select("dst")).distinct()
-    groups = connected_components(tied, ties, f"{job}-groups")
+    groups = materialize(connected_components(tied, ties, f"{job}-groups"), f"{job}-groups")
     candidates = materialize(
-        items.join(groups, items["id"] == groups["node"])
+        items.filter(likely_in(groups.select("node"))(F.col("id")))
+        .join(groups, F.col("id") == F.col("node"))
         .select("id", "text", "component", F.octet_length("text").alias("size"))
         .join(signed.select("id", "digest", "s.sketch"), "id")
         .filter(F.unhex(F.md5("text")) == F.col("digest"))
