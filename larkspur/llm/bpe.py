@@ -23,6 +23,7 @@ import base64
 import re
 import struct
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,7 @@ _LATIN_PATTERN = (
 _LOOKAHEAD = 2  # characters after a piece that can change it
 _LEAF_CHARS = 1 << 16
 _LEAF_BYTES = 24
+_SHORT_BYTES = 128
 _CACHED_PIECES = 600_000
 _NO_RANK = 1 << 40
 
@@ -83,6 +85,8 @@ class PairEncoder(dict):
 
     def merge(self, data: bytes) -> list[int]:
         """BPE by the definition: merge the neighbours of lowest rank, the leftmost first."""
+        if len(data) > _SHORT_BYTES:
+            return self.merge_long(data)
         rank = self.ranks.get
         cuts = list(range(len(data) + 1))
         pairs = [rank(data[i : i + 2], _NO_RANK) for i in range(len(data) - 1)]
@@ -95,6 +99,27 @@ class PairEncoder(dict):
                 pairs[at - 1] = rank(data[cuts[at - 1] : cuts[at + 1]], _NO_RANK)
         return [self.ranks[data[low:high]] for low, high in zip(cuts, cuts[1:])]
 
+    def merge_long(self, data: bytes) -> list[int]:
+        """The same as ``merge``, with the neighbours in a heap, for which long runs of one letter are no trouble."""
+        rank, size = self.ranks.get, len(data)
+        # Tokens go from each start to the next; the token at a start that was merged away has no end.
+        end, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        heap = [(found, at, at + 2) for at in range(size - 1) if (found := rank(data[at : at + 2])) is not None]
+        heapify(heap)
+        while heap:
+            _, at, stop = heappop(heap)
+            middle = end[at]
+            if not middle or middle >= size or end[middle] != stop:
+                continue
+            end[at], end[middle] = stop, 0
+            if stop < size:
+                before[stop] = at
+                if (found := rank(data[at : end[stop]])) is not None:
+                    heappush(heap, (found, at, end[stop]))
+            if at and (found := rank(data[before[at] : stop])) is not None:
+                heappush(heap, (found, before[at], stop))
+        return [self.ranks[data[at:stop]] for at, stop in enumerate(end) if stop]
+
     def encode_bytes(self, data: bytes) -> list[int]:
         """Token ids of one piece: short ones by definition, longer ones by joining halves."""
         if len(data) <= _LEAF_BYTES:
@@ -113,18 +138,19 @@ class PairEncoder(dict):
         return known
 
     def join_tokens(self, left: list[int], right: list[int]) -> list[int]:
-        """Encoding of the joined bytes of two encodings."""
-        before, after, window = len(left), 0, []
+        """Encoding of the joined bytes of two encodings: a window at the border is encoded again and doubled until both its ends fit."""
+        before, after, window, step = len(left), 0, [], 1
         while True:
             low = window[0] if window else right[after] if after < len(right) else None
             if before and low is not None and not self.fits(left[before - 1], low):
-                before -= 1
+                before = max(before - step, 0)
                 after = max(after, 1)
             elif window and after < len(right) and not self.fits(window[-1], right[after]):
-                after += 1
+                after = min(after + step, len(right))
             else:
                 return left[:before] + window + right[after:]
             window = self.merge(b"".join(self.tokens[i] for i in left[before:] + right[:after]))
+            step *= 2
 
     def find_pieces(self, text: str) -> list[str]:
         """Matches of the split pattern in a text, from its start."""

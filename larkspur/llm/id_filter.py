@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,23 +12,25 @@ from pyspark.sql import functions as F
 BITS = 1 << 26
 
 
-def likely_in(ids: DataFrame) -> Callable[[Column], Column]:
-    """A test for ids: true for all in the one column of ``ids``, false for most others and for null.
+def keep_likely(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """``df`` with all rows whose ``column`` is in the one column of ``ids``, and few others; nulls go.
 
-    It is for rows with long texts of which a join keeps few: the join decides,
-    and the test spares the shuffle of the rest.
+    It is for large rows of which a join keeps few: the join decides, and this
+    filter spares the shuffle of the rest.
     """
-    slot = F.pmod(F.xxhash64(ids.columns[0]), F.lit(BITS))
-    set_bits = ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")
-    )
-    rows = set_bits.toPandas()
-    words = np.zeros(BITS // 64, dtype=np.int64)
-    words[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64)
 
-    @F.arrow_udf("boolean")
-    def known(slots: pa.Array) -> pa.Array:
-        at = slots.to_numpy(zero_copy_only=False)
-        return pa.array((words[at >> 6] >> (at & 63) & 1).astype(bool))
+    def slot(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(BITS))
 
-    return lambda column: F.coalesce(column.isNotNull() & known(F.pmod(F.xxhash64(column), F.lit(BITS))), F.lit(False))
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), (slot(value) % 64).cast("int"))
+
+    own = F.col(ids.columns[0])
+    rows = ids.groupBy(F.shiftright(slot(own), 6).alias("word")).agg(F.bit_or(bit(own)).alias("bits")).toPandas()
+    words = np.zeros(BITS // 64, dtype=np.int64)
+    words[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64)
+    # One row of fixed size that every task gets.
+    table = df.sparkSession.createDataFrame(pa.table({"_filter": pa.array([words]), "_key": pa.array([1], pa.int32())}))
+    value = F.col(column)
+    held = F.get("_filter", F.shiftright(slot(value), 6).cast("int")).bitwiseAND(bit(value)) != 0
+    return df.withColumn("_key", F.lit(1)).join(F.broadcast(table), "_key").filter(value.isNotNull() & held).select(*df.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.llm.fingerprints import differing_bits, expected_radius
-from larkspur.llm.id_filter import likely_in
+from larkspur.llm.id_filter import keep_likely
 from larkspur.llm.linking import Pairs, Union, compare_in_cells
 from larkspur.llm.shipping import ship_package
 from larkspur.llm.wordhash import hash_words, least_term_keys, mix64, number_repeats, shingles, sign_fingerprints, slices
@@ -116,8 +116,8 @@ def _near_links(distinct: DataFrame, radius: int, job: str) -> DataFrame:
         "key", F.shiftleft(F.col("table").cast("long"), 32) + F.col("hash")
     )
     # Most keys are of one line only; of these nothing but the count is shuffled.
-    common = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1").select("key")
-    shared = materialize(keyed.join(common, "key", "left_semi").select("key", "line", *_PARTS, F.lit(1).alias("one")), f"{job}-keys")
+    common = materialize(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1").select("key"), f"{job}-common")
+    shared = materialize(keep_likely(keyed, "key", common).join(common, "key", "left_semi").select("key", "line", *_PARTS, F.lit(1).alias("one")), f"{job}-keys")
 
     def compare(cell: pd.DataFrame, pairs: Pairs) -> pd.DataFrame:
         """A spanning forest of near pairs; surest pairs first, so that few of its links fail later."""
@@ -186,7 +186,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(hashes.view(np.int64)))
 
     texts = (
-        docs.filter(likely_in(per_text.select("id"))(F.col("id")))
+        keep_likely(docs, "id", per_text.select("id"))
         .withColumn("digest", F.xxhash64("text"))
         .join(per_text, ["id", "digest"])
         .dropDuplicates(["id", "digest"])

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.llm.id_filter import likely_in
+from larkspur.llm.id_filter import keep_likely
 from larkspur.llm.linking import Pairs, Union, compare_in_cells, root_edges
 from larkspur.llm.shipping import ship_package
 from larkspur.llm.wordhash import hash_words, mix64, shingles, slices
@@ -146,7 +146,7 @@ def near_duplicate_documents(
     tied = ties.select(F.col("src").alias("node")).union(ties.select("dst")).distinct()
     groups = materialize(connected_components(tied, ties, f"{job}-groups"), f"{job}-groups")
     candidates = materialize(
-        items.filter(likely_in(groups.select("node"))(F.col("id")))
+        keep_likely(items, "id", groups.select("node"))
         .join(groups, F.col("id") == F.col("node"))
         .select("id", "text", "component", F.octet_length("text").alias("size"))
         .join(signed.select("id", "digest", "s.sketch"), "id")

@@ -115,12 +115,11 @@ def _machine(insults: tuple[tuple[str, float], ...]) -> ahocorasick.Automaton:
     return machine
 
 
-def matched_clauses(text: str, insults: tuple[tuple[str, float], ...]) -> list[tuple[int, float]]:
-    """(pattern, weight of the strongest insult) of every clause of a text that has one."""
+def _matches(text: str, beginnings: tuple[tuple[str, float], ...]) -> Iterator[tuple[int, int, float]]:
+    """(end of its clause, pattern of the clause, weight) of every word of a text with one of the ``beginnings``."""
     text = text.lower()
-    found: dict[int, tuple[int, float]] = {}
-    end = -1
-    for last, (length, weight) in _machine(insults).iter(text):
+    end, pattern = -1, 0
+    for last, (length, weight) in _machine(beginnings).iter(text):
         first = last - length + 1
         if not weight or first and text[first - 1].isalpha():
             continue
@@ -131,15 +130,20 @@ def matched_clauses(text: str, insults: tuple[tuple[str, float], ...]) -> list[t
             pattern = 0
             for word in _WORDS.findall(text, start, end):
                 pattern |= _BIT.get(word, 0)
-            found[end] = (pattern, weight)
-        else:
-            found[end] = (found[end][0], max(found[end][1], weight))
+        yield end, pattern, weight
+
+
+def matched_clauses(text: str, insults: tuple[tuple[str, float], ...]) -> list[tuple[int, float]]:
+    """(pattern, weight of the strongest insult) of every clause of a text that has one."""
+    found: dict[int, tuple[int, float]] = {}
+    for end, pattern, weight in _matches(text, insults):
+        found[end] = (pattern, max(weight, found.get(end, (0, weight))[1]))
     return list(found.values())
 
 
 def aimed_threats(text: str) -> set[int]:
     """A code for each threat and pattern that occur in a clause of a text together with a target."""
-    return {int(rank) * PATTERNS + pattern for pattern, rank in matched_clauses(text, _THREAT_RANKS) if pattern & _AIMED}
+    return {int(rank) * PATTERNS + pattern for _, pattern, rank in _matches(text, _THREAT_RANKS) if pattern & _AIMED}
 
 
 class ToxicityGrammar:
@@ -149,12 +153,13 @@ class ToxicityGrammar:
         """Learn from all rows of ``labelled`` (text, toxic: 0 or 1); others and null texts are left out.
 
         ``max_insults`` bounds the learned word beginnings, strongest first.
-        Without labels of both kinds nothing is learned and every score is the prior.
+        Without labels no insult is learned, and texts without a threat score 0.1.
         """
         labelled = labelled.select("text", "toxic").filter("text is not null and toxic in (0, 1)")
         rows = labelled.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("all")).first()
         toxic, total = int(rows["toxic"] or 0), rows["all"]
-        share = (toxic + 0.5) / (total + 1)
+        # Toxic texts are the exception, so without labels none is called toxic.
+        share = (toxic + 0.1) / (total + 1)
         uses, hits = F.col("toxic") + F.col("clean"), F.col("toxic")
         evidence = hits * F.log(hits / (uses * share)) + F.when(
             F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (uses * (1 - share)))
