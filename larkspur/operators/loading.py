@@ -173,15 +173,14 @@ class IncrementalLoad:
     def loaded(self) -> DataFrame:
         """Rows of committed runs only."""
         committed = self.history().select("run_id").distinct()
+        columns = "file_path string, line_no bigint, date_time timestamp_ntz, trans_amount double"
         try:
-            rows = self.spark.read.parquet(self.target_path)
+            # With its type given, a run id like 001 is not taken for a number.
+            rows = self.spark.read.schema(f"{columns}, run_id string").parquet(self.target_path)
         except AnalysisException as err:
             if not _missing_path(err):
                 raise
-            return self.spark.createDataFrame(
-                [], "file_path string, line_no bigint, date_time timestamp_ntz, trans_amount double"
-            )
-        rows = rows.withColumn("run_id", F.col("run_id").cast("string"))
+            return self.spark.createDataFrame([], columns)
         return rows.join(committed, "run_id", "left_semi").select(
             "file_path", "line_no", "date_time", "trans_amount"
         )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,8 @@ from larkspur.operators.changes import (
     snapshot_pairs,
     update_where,
 )
-from larkspur.operators.common import write_table
+from larkspur.operators.common import materialize, write_table
+from larkspur.operators.components import connected_components
 from larkspur.operators.versions import VersionedTable
 from larkspur.session import new_run_dir
 from larkspur.sources.tables import read_table
@@ -313,3 +314,44 @@ def employee_json_export(spark: SparkSession, root: str, folder: str | None = No
     json_documents(newest.select(*COLUMNS)).write.text(folder)
     written = spark.read.text(folder).withColumnRenamed("value", "document")
     return written.select(F.get_json_object("document", "$.employee_id").cast("long").alias("employee_id"), "document")
+
+
+# ---------------------------------------------------------------- people with several ids
+
+EMPLOYEE_SAME_PERSON_SQL = """
+WITH RECURSIVE k AS (
+  SELECT DISTINCT employee_id, NULLIF(lower(trim(email, ' ')), '') AS email, NULLIF(lower(trim(first_name, ' ')), '') AS first,
+         NULLIF(lower(trim(last_name, ' ')), '') AS last, NULLIF(lower(trim(city, ' ')), '') AS city FROM employee_snapshots),
+link AS (SELECT DISTINCT a.employee_id AS a, b.employee_id AS b FROM k a JOIN k b ON a.email = b.email
+         UNION SELECT DISTINCT a.employee_id, b.employee_id FROM k a JOIN k b ON a.first = b.first AND a.last = b.last AND a.city = b.city),
+reach(id, other) AS (SELECT employee_id, employee_id FROM k UNION SELECT reach.id, link.b FROM reach JOIN link ON link.a = reach.other),
+p AS (SELECT id AS employee_id, MIN(other) AS person_id FROM reach GROUP BY 1),
+cur AS (SELECT DISTINCT employee_id, 1 AS held FROM employee_snapshots WHERE snapshot_no = (SELECT MAX(snapshot_no) FROM employee_snapshots)),
+s AS (SELECT person_id, COUNT(*) AS id_count, COUNT(held) AS current_ids FROM p LEFT JOIN cur USING (employee_id) GROUP BY 1)
+SELECT employee_id, person_id, id_count, current_ids FROM p JOIN s USING (person_id) WHERE id_count > 1
+"""
+
+
+def employee_same_person(spark: SparkSession, root: str) -> DataFrame:
+    """Employee ids that belong to a person with several, by equal email or equal name and city.
+
+    Ids that share a value are all linked to the smallest of them, so a value
+    that many ids have makes as many links and not all their pairs.
+    """
+    staged = read_table(spark, root, TABLE)
+
+    def cleaned(column: str) -> Column:
+        return F.nullif(F.lower(F.trim(column)), F.lit(""))
+
+    named = F.struct(*(cleaned(column).alias(column) for column in ("first_name", "last_name", "city")))
+    complete = F.when(F.col("named.first_name").isNotNull() & F.col("named.last_name").isNotNull() & F.col("named.city").isNotNull(), F.to_json("named"))
+    shared = [F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in (("email", F.col("email")), ("name", complete))]
+    values = staged.select(KEY, cleaned("email").alias("email"), named.alias("named")).select(KEY, F.explode(F.array(*shared)).alias("shared"))
+    values = materialize(values.filter("shared.value is not null").select(KEY, "shared.*").distinct(), "employee_same_person-values")
+    first = values.groupBy("kind", "value").agg(F.min(KEY).alias("dst"), F.max(KEY).alias("last")).filter("dst < last").drop("last")
+    links = materialize(values.join(first, ["kind", "value"]).select(F.col(KEY).alias("src"), "dst").filter("src <> dst").distinct(), "employee_same_person-links")
+    nodes = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
+    people = connected_components(nodes, links, "employee_same_person").select(F.col("node").alias(KEY), F.col("component").alias("person_id"))
+    current = staged.filter(F.col(SNAPSHOT) == staged.agg(F.max(SNAPSHOT)).first()[0]).select(KEY, F.lit(1).alias("held")).distinct()
+    sizes = people.join(current, KEY, "left").groupBy("person_id").agg(F.count(F.lit(1)).alias("id_count"), F.count("held").alias("current_ids"))
+    return people.join(sizes, "person_id").select(KEY, "person_id", "id_count", "current_ids")

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.functions.dates import elapsed_ms, week_start
-from larkspur.functions.text import query_fingerprint
+from larkspur.functions.text import copy_target, query_fingerprint
 from larkspur.operators.access import distinct_queries, flatten_accessed_objects, table_reads
 from larkspur.operators.common import global_row_number, materialize, top_k_distinct
-from larkspur.operators.running import running_sum
+from larkspur.operators.running import latest_value, running_sum
 from larkspur.sources.tables import read_table
 
 FAILED_STATUSES = ["FAIL", "INCIDENT"]
@@ -343,3 +343,105 @@ def warehouse_size_mismatch(spark: SparkSession, root: str, limits: dict[str, in
     return once.groupBy("warehouse_name", week_start(F.col("start_time")).alias("week")).agg(
         F.count(F.lit(1)).alias("queries"), F.count_if(fits).alias("oversized")
     )
+
+
+# ---------------------------------------------------------------- loads and refreshes
+
+_WORD_AFTER = """[words[i + 1] FOR i IN range(1, len(words)) IF words[i] IN ({markers})][1]"""
+
+TABLE_REFRESH_WASTE_SQL = f"""
+WITH q AS (SELECT DISTINCT query_id, start_time, string_split_regex(upper(query_text), '\\s+') AS words FROM query_log
+           WHERE execution_status = 'SUCCESS' AND query_type IN ('COPY', 'INSERT', 'MERGE', 'CREATE_TABLE_AS_SELECT')),
+w AS (SELECT query_id, start_time, {_WORD_AFTER.format(markers="'INTO', 'TABLE'")} AS table_name FROM q),
+e AS (SELECT DISTINCT query_id, query_start_time, unnest(base_objects_accessed) AS o FROM access_log),
+r AS (SELECT DISTINCT upper(o.objectName) AS table_name, query_start_time AS read_at FROM e WHERE o.objectDomain = 'Table'
+      AND NOT EXISTS (SELECT 1 FROM w WHERE w.query_id = e.query_id AND w.table_name = upper(o.objectName))),
+n AS (SELECT w.*, (SELECT MIN(start_time) FROM w later WHERE later.table_name = w.table_name AND later.start_time > w.start_time) AS next_at
+      FROM w WHERE table_name IS NOT NULL),
+u AS (SELECT n.*, EXISTS (SELECT 1 FROM r WHERE r.table_name = n.table_name AND r.read_at > n.start_time
+                          AND (n.next_at IS NULL OR r.read_at <= n.next_at)) AS was_read FROM n),
+last_read AS (SELECT table_name, MAX(read_at) AS last_read_at FROM r GROUP BY 1)
+SELECT table_name, COUNT(*) AS writes, COUNT(*) FILTER (WHERE NOT was_read) AS unread_writes,
+       MAX(start_time) AS last_written_at, ANY_VALUE(last_read_at) AS last_read_at
+FROM u LEFT JOIN last_read USING (table_name) GROUP BY 1
+"""
+
+WRITING_TYPES = ["COPY", "INSERT", "MERGE", "CREATE_TABLE_AS_SELECT"]
+
+
+def _named_table_reads(access_log: DataFrame) -> DataFrame:
+    """(query_id, table_name, read_at), once for each query and table; names in upper case."""
+    flat = flatten_accessed_objects(access_log, keep=["query_id", "query_start_time"]).filter("object_domain = 'Table'")
+    return flat.select("query_id", F.upper("object_name").alias("table_name"), F.col("query_start_time").alias("read_at")).distinct()
+
+
+def table_refresh_waste(spark: SparkSession, root: str) -> DataFrame:
+    """Per table, its writes and how many of them nobody read before the next one.
+
+    Each read uses the latest write before it, so the writes that no read uses are the unread ones.
+    """
+    log = read_table(spark, root, "query_log").filter((F.col("execution_status") == "SUCCESS") & F.col("query_type").isin(WRITING_TYPES))
+    writes = log.select("query_id", copy_target(F.col("query_text")).alias("table_name"), "start_time").filter("table_name is not null").distinct()
+    writes = materialize(writes, "table_refresh_waste-writes")
+    # Log rows of writes are few beside all reads of all tables.
+    reads = _named_table_reads(read_table(spark, root, "access_log")).join(writes.select("table_name").distinct(), "table_name", "left_semi")
+    reads = reads.join(writes, ["query_id", "table_name"], "left_anti").select("table_name", "read_at").distinct()
+    moments = writes.groupBy("table_name", F.col("start_time").alias("at")).agg(F.count(F.lit(1)).alias("writes"))
+    # A read at the instant of a write comes before it.
+    together = moments.select("table_name", "at", F.lit(1).alias("is_write"), F.col("at").alias("written_at")).unionByName(
+        reads.select("table_name", F.col("read_at").alias("at"), F.lit(0).alias("is_write")), allowMissingColumns=True
+    )
+    used = latest_value(together, "table_name", ["at", "is_write"], "written_at", "used", "table_refresh_waste").filter("is_write = 0")
+    used = materialize(used.groupBy("table_name", "used").agg(F.max("at").alias("last_read_at")), "table_refresh_waste-reads")
+    marked = moments.join(used.select("table_name", F.col("used").alias("at"), F.lit(True).alias("was_read")), ["table_name", "at"], "left")
+    totals = marked.groupBy("table_name").agg(
+        F.sum("writes").alias("writes"), F.sum(F.when(F.col("was_read"), 0).otherwise(F.col("writes"))).alias("unread_writes"), F.max("at").alias("last_written_at")
+    )
+    return totals.join(used.groupBy("table_name").agg(F.max("last_read_at").alias("last_read_at")), "table_name", "left")
+
+
+OPEN_LOAD_FAILURES_SQL = f"""
+WITH c AS (SELECT DISTINCT query_id, query_text, execution_status AS status, start_time FROM query_log WHERE query_type = 'COPY'),
+s AS (SELECT query_text, MAX(start_time) AS last_success_at FROM c WHERE status = 'SUCCESS' GROUP BY 1),
+f AS (SELECT query_text, last_success_at, COUNT(*) AS open_failures, MIN(start_time) AS first_failed_at, MAX(start_time) AS last_failed_at
+      FROM c LEFT JOIN s USING (query_text)
+      WHERE status IN ('FAIL', 'INCIDENT') AND (last_success_at IS NULL OR last_success_at <= start_time) GROUP BY 1, 2),
+t AS (SELECT *, string_split_regex(upper(query_text), '\\s+') AS words FROM f),
+l AS (SELECT * EXCLUDE (words), {_WORD_AFTER.format(markers="'INTO'")} AS table_name FROM t),
+e AS (SELECT DISTINCT query_id, query_start_time, unnest(base_objects_accessed) AS o FROM access_log
+      WHERE query_id NOT IN (SELECT query_id FROM c)),
+r AS (SELECT DISTINCT query_id, upper(o.objectName) AS table_name, query_start_time AS read_at FROM e WHERE o.objectDomain = 'Table')
+SELECT query_text, l.table_name, open_failures, first_failed_at, last_failed_at, last_success_at, COUNT(DISTINCT r.query_id) AS reads_since
+FROM l LEFT JOIN r ON r.table_name = l.table_name AND r.read_at > l.first_failed_at
+GROUP BY ALL
+"""
+
+
+def open_load_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Loads that failed and were not repeated with success, with the number of queries that read their table since.
+
+    The reads of a table are counted from its newest one backwards, in one
+    pass for all loads, so no load is joined to all reads of a busy table.
+    """
+    runs = distinct_queries(read_table(spark, root, "query_log").filter("query_type = 'COPY'"), ["query_text", "execution_status", "start_time"])
+    succeeded = runs.filter("execution_status = 'SUCCESS'").groupBy("query_text").agg(F.max("start_time").alias("last_success_at"))
+    failed = runs.filter(_is_failed()).join(succeeded, "query_text", "left").filter("last_success_at is null or last_success_at <= start_time")
+    loads = failed.groupBy("query_text", "last_success_at").agg(
+        F.count(F.lit(1)).alias("open_failures"), F.min("start_time").alias("first_failed_at"), F.max("start_time").alias("last_failed_at")
+    )
+    target = F.nullif(F.regexp_extract(F.upper("query_text"), r"(?<!\S)INTO\s+(\S+)", 1), F.lit(""))
+    loads = materialize(loads.withColumn("table_name", target), "open_load_failures-loads")
+    reads = _named_table_reads(read_table(spark, root, "access_log")).join(loads.select("table_name").distinct(), "table_name", "left_semi")
+    reads = reads.join(runs.select("query_id"), "query_id", "left_anti")
+
+    def moment(table: DataFrame, at: str, is_read: int) -> DataFrame:
+        return table.select("table_name", F.col(at).alias("at"), F.lit(is_read).alias("is_read")).groupBy("table_name", "at").agg(F.sum("is_read").alias("reads"), F.min("is_read").alias("is_read"))
+
+    # Newest first; a failure comes before the reads of its own instant, which do not count.
+    asked = moment(loads.filter("table_name is not null"), "first_failed_at", 0)
+    together = asked.unionByName(moment(reads, "read_at", 1)).withColumn("age", -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "at"))
+    since = running_sum(together, "table_name", ["age", "is_read"], "reads", "reads_since", "open_load_failures").filter("is_read = 0")
+    counted = loads.join(since.select("table_name", F.col("at").alias("first_failed_at"), "reads_since"), ["table_name", "first_failed_at"], "left")
+    return counted.select(
+        "query_text", "table_name", "open_failures", "first_failed_at", "last_failed_at", "last_success_at", F.coalesce("reads_since", F.lit(0)).alias("reads_since")
+    )

@@ -11,17 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# What Spark's JSON parser takes.  A text beyond that may be valid, so it fails the job instead of counting as invalid.
+DEEPEST = 1000
+LARGEST_BYTES = 16 * 1024 * 1024
+
+
 def parse_documents(docs: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:
     """Valid documents with their parsed value in column ``doc``."""
     keep = keep if keep is not None else [c for c in docs.columns if c != body]
-    checked = docs.select(*keep, _sealed(docs, body).alias("_sealed"), F.sha2(body, 256).alias("_seal"))
+    checked = docs.select(*keep, F.col(body).alias("_text"), _sealed(docs, body).alias("_sealed"), F.sha2(body, 256).alias("_seal"))
     return checked.filter(_holds_one_value("_seal")).select(*keep, F.try_variant_get("_sealed", "$[0]", "variant").alias("doc"))
 
 
 def invalid_documents(docs: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:
     """Rows whose ``body`` is not valid JSON (the quarantine)."""
     keep = keep if keep is not None else [c for c in docs.columns if c != body]
-    checked = docs.select(*keep, _sealed(docs, body).alias("_sealed"), F.sha2(body, 256).alias("_seal"))
+    checked = docs.select(*keep, F.col(body).alias("_text"), _sealed(docs, body).alias("_sealed"), F.sha2(body, 256).alias("_seal"))
     return checked.filter(~_holds_one_value("_seal")).select(*keep)
 
 
@@ -37,7 +42,21 @@ def _sealed(docs: DataFrame, body: str) -> Column:
 
 
 def _holds_one_value(seal: str) -> Column:
-    return F.coalesce(F.try_variant_get("_sealed", "$[1]", "string") == F.col(seal), F.lit(False))
+    one_value = F.coalesce(F.try_variant_get("_sealed", "$[1]", "string") == F.col(seal), F.lit(False))
+    beyond = F.col("_sealed").isNull() & ((F.octet_length("_text") > LARGEST_BYTES) | (_nesting(F.col("_text")) >= DEEPEST))
+    message = F.lit(f"a document nests deeper than {DEEPEST - 1} levels or is larger than {LARGEST_BYTES} bytes, which is beyond the JSON parser")
+    return F.when(F.coalesce(beyond, F.lit(False)), F.raise_error(message).cast("boolean")).otherwise(one_value)
+
+
+def _nesting(text: Column) -> Column:
+    """How deep arrays and objects nest; 0 without a closer look where there are too few brackets to matter."""
+    bare = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"', "")
+    steps = F.transform(F.split(F.regexp_replace(bare, r"[^\[\]{}]+", ""), ""), lambda c: F.when(c.isin("[", "{"), 1).when(c.isin("]", "}"), -1).otherwise(0))
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+    deepest = F.aggregate(
+        steps, start, lambda at, step: F.struct((at["now"] + step).alias("now"), F.greatest(at["most"], at["now"] + step).alias("most")), lambda at: at["most"]
+    )
+    return F.when(F.regexp_count(text, F.lit(r"[\[{]")) >= DEEPEST, deepest).otherwise(0)
 
 
 def key_path(key: str, *rest: str) -> str:

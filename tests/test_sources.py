@@ -47,10 +47,10 @@ def test_json_documents_split_outer_arrays(spark, tmp_path):
 
 
 def test_update_where_leaves_other_rows(spark):
-    df = spark.createDataFrame([(8, "UK"), (9, "FR"), (None, "DE")], "id bigint, country string")
-    out = update_where(df, "country", F.lit("Japan"), F.col("id") == 8)
+    df = spark.createDataFrame([(31, "Oslo"), (32, "Lima"), (None, "Bonn")], "id bigint, city string")
+    out = update_where(df, "city", F.lit("Quito"), F.col("id") == 32)
     assert sorted(out.collect(), key=repr) == sorted(
-        [(8, "Japan"), (9, "FR"), (None, "DE")], key=repr
+        [(31, "Oslo"), (32, "Quito"), (None, "Bonn")], key=repr
     )
 
 

@@ -45,6 +45,21 @@ def test_json_documents_hold_one_value(spark):
     assert {r.doc_id for r in invalid_documents(docs).collect()} == set(range(len(good), len(good + bad)))
 
 
+def test_documents_beyond_the_parser_fail_by_name(spark):
+    def bodies(*texts: str):
+        return spark.createDataFrame([(k, text) for k, text in enumerate(texts)], "doc_id int, body string")
+
+    shallow = bodies("[" * 900 + "]" * 900, "[]," * 2000, '["' + "[" * 2000 + '"]')
+    assert {r.doc_id for r in invalid_documents(shallow).collect()} == {1}
+    for job in (parse_documents, invalid_documents):
+        with pytest.raises(Exception, match="nests deeper"):
+            job(bodies("[" * 1001 + "]" * 1001)).select("doc_id").collect()
+
+
+def test_run_ids_that_look_like_numbers_keep_their_rows(spark, sf0001, tmp_path):
+    assert stages.incremental_txn_load(spark, sf0001, state_dir=str(tmp_path), run_id="001").count() > 0
+
+
 def test_loading_again_keeps_what_was_loaded(spark, sf0001, tmp_path):
     first = stages.incremental_txn_load(spark, sf0001, state_dir=str(tmp_path)).count()
     assert first > 0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from larkspur.operators.changes import SnapshotChangeStream, StaleOffset
 from larkspur.operators.running import latest_value, running_sum
 from larkspur.operators.spread import earliest_arrivals
-from larkspur.plans import governance, hr, payments, query_history
+from larkspur.plans import governance, hr, payments, profiles, query_history
 from tests.oracle import assert_same
 
 JOBS = [
@@ -21,6 +21,10 @@ JOBS = [
     (query_history.warehouse_size_mismatch, query_history.WAREHOUSE_SIZE_MISMATCH_SQL),
     (payments.payment_arrival_lag, payments.PAYMENT_ARRIVAL_LAG_SQL),
     (hr.change_offset_health, hr.CHANGE_OFFSET_HEALTH_SQL),
+    (hr.employee_same_person, hr.EMPLOYEE_SAME_PERSON_SQL),
+    (query_history.table_refresh_waste, query_history.TABLE_REFRESH_WASTE_SQL),
+    (query_history.open_load_failures, query_history.OPEN_LOAD_FAILURES_SQL),
+    (profiles.raw_column_profile, profiles.RAW_COLUMN_PROFILE_SQL),
 ]
 
 
@@ -116,3 +120,28 @@ def test_a_stale_offset_fails_by_name_and_stays(spark, sf0001, tmp_path):
     behind = SnapshotChangeStream(spark, str(tmp_path / "other"), "employee_id", hr.WATCHED, start=2, retained=[3, 2])
     assert behind.consume(snapshot_at, 3).count() > 0
     assert behind.offset() == 3
+
+
+def test_profile_of_an_empty_table_and_of_white_space(spark):
+    schema = "name string, amount decimal(12,2)"
+    empty = [tuple(r)[1:] for r in profiles.column_profile(spark.createDataFrame([], schema), "t").orderBy("column_name").collect()]
+    assert empty == [("amount", 0, 0, 0, 0, None, None, None), ("name", 0, 0, 0, 0, 0, 0, 0)]
+    rows = spark.createDataFrame([(text, None) for text in [" A", "a", "a", "\t", "", None, "b\n"]], schema)
+    found = [tuple(r)[1:] for r in profiles.column_profile(rows, "t").orderBy("column_name").collect()]
+    assert found == [("amount", 7, 7, 0, 0, None, None, None), ("name", 7, 1, 5, 2, 2, 2, 2)]
+
+
+def test_a_read_at_the_instant_of_a_write_uses_the_one_before(spark, tmp_path):
+    def at(minute: int) -> dt.datetime:
+        return dt.datetime(2026, 3, 1, 12, minute)
+
+    log = [(f"w{k}", f"insert into t{k // 3} select 1", "INSERT", "SUCCESS", at(k % 3)) for k in range(6)]
+    spark.createDataFrame(log, "query_id string, query_text string, query_type string, execution_status string, start_time timestamp_ntz").write.parquet(
+        str(tmp_path / "query_log.parquet")
+    )
+    reads = [("r1", at(1), [(1, "T0", "Table")]), ("w4", at(1), [(1, "t1", "Table")]), ("r2", at(9), [(1, "t1", "View")])]
+    spark.createDataFrame(
+        reads, "query_id string, query_start_time timestamp_ntz, base_objects_accessed array<struct<objectId: long, objectName: string, objectDomain: string>>"
+    ).write.parquet(str(tmp_path / "access_log.parquet"))
+    found = query_history.table_refresh_waste(spark, str(tmp_path)).orderBy("table_name").collect()
+    assert [tuple(r) for r in found] == [("T0", 3, 2, at(2), at(1)), ("T1", 3, 3, at(2), None)]

@@ -115,15 +115,15 @@ def test_keyword_files_counted_once_and_header_only_files_skipped(spark, tmp_pat
          ("keyword_stage", "b/keywords.csv", 3, "ember,b,n"),
          ("keyword_stage", "b/keywords.csv", 4, "orchid,c,n"),
          ("keyword_stage", "c/keywords.csv", 2, "raven,d,repeated")]
-        + data_file("b/week3_data1_raven.csv", 11)
-        + data_file("b/week3_data2_ember_orchid.csv", 12)
-        + data_file("b/week3_data3_orchid.csv", 13)
+        + data_file("b/week3_data1_raven.csv", 4)
+        + data_file("b/week3_data2_ember_orchid.csv", 7)
+        + data_file("b/week3_data3_orchid.csv", 2)
         + data_file("b/week3_data4_falcon.csv", 5)
         + data_file("b/week3_data5_raven.csv", 0)
     )
     _table(spark, root, "stage_lines", lines, "stage string, file_path string, line_no bigint, line string")
     got = sorted(tuple(r) for r in stages.keyword_file_counts(spark, root).collect())
-    assert got == [("b/week3_data1_raven.csv", 11), ("b/week3_data2_ember_orchid.csv", 12), ("b/week3_data3_orchid.csv", 13)]
+    assert got == [("b/week3_data1_raven.csv", 4), ("b/week3_data2_ember_orchid.csv", 7), ("b/week3_data3_orchid.csv", 2)]
     quoted = stages.quoted_csv_parse(spark, root).filter(F.col("file_path") == "b/week3_data3_orchid.csv").first()
     assert quoted.catch_phrase == "x, y" and quoted.event_time == dt.datetime(2026, 1, 1)
 
