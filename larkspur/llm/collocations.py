@@ -56,7 +56,7 @@ def phrase_counts(docs: DataFrame) -> DataFrame:
             yield from close(lang)
 
     runs = docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, uses long")
-    runs = runs.withColumn("start", F.substring_index("phrase", " ", 2)).repartition("lang", "start")
+    runs = runs.withColumn("start", F.hash(F.substring_index("phrase", " ", 2))).repartition("lang", "start")
     return runs.groupBy("lang", "start", "phrase").agg(F.sum("uses").alias("uses")).drop("start")
 
 
