@@ -15,9 +15,9 @@ from larkspur.llm.wordhash import slices
 from larkspur.operators.common import materialize
 
 # Distinct phrases and words that a task holds at most before it lets some go.
-_HELD_PHRASES = 4_000_000
-_HELD_WORDS = 1_000_000
-_ROWS_PER_BATCH = 100_000
+_HELD_PHRASES = 2_000_000
+_HELD_WORDS = 600_000
+_ROWS_PER_BATCH = 50_000
 
 
 def phrase_counts(docs: DataFrame) -> DataFrame:
