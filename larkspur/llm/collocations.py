@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.phrase_trie import PhraseTrie
+from larkspur.llm.id_filter import set_bits
+from larkspur.llm.phrase_trie import PhraseTrie, pair_slots
 from larkspur.llm.shipping import ship_package
 from larkspur.llm.wordhash import slices
 from larkspur.operators.common import materialize
@@ -20,8 +23,8 @@ _HELD_WORDS = 600_000
 _ROWS_PER_BATCH = 50_000
 
 
-def phrase_counts(docs: DataFrame) -> DataFrame:
-    """(lang, phrase, uses) of all phrases of up to three words in ``docs`` (lang, text), none of them null.
+def phrase_counts(docs: DataFrame, common_pairs: np.ndarray | None = None) -> DataFrame:
+    """(lang, phrase, uses) of the phrases that a ``PhraseTrie`` counts in ``docs`` (lang, text), which hold no nulls.
 
     The number of all words of a language stands under the empty phrase.  Tasks
     count in tries of bounded size; the runs that these let go meet in the
@@ -47,7 +50,7 @@ def phrase_counts(docs: DataFrame) -> DataFrame:
             langs = batch.column("lang")
             for lang in pc.unique(langs).to_pylist():
                 for texts in slices(batch.column("text").filter(pc.equal(langs, lang))):
-                    tries.setdefault(lang, PhraseTrie()).add(texts)
+                    tries.setdefault(lang, PhraseTrie(common_pairs=common_pairs)).add(texts)
                     while sum(map(len, tries.values())) > _HELD_PHRASES:
                         yield from release(max(tries, key=lambda name: len(tries[name])))
                     if sum(len(trie.ids) for trie in tries.values()) > _HELD_WORDS:
@@ -60,6 +63,17 @@ def phrase_counts(docs: DataFrame) -> DataFrame:
     return runs.groupBy("lang", "start", "phrase").agg(F.sum("uses").alias("uses")).drop("start")
 
 
+def _pair_table(phrases: DataFrame) -> np.ndarray:
+    """The table of bits for the pairs of words among ``phrases``."""
+
+    @F.arrow_udf("long")
+    def slot(pairs: pa.Array) -> pa.Array:
+        words = np.array([[crc32(word.encode()) for word in pair.split(" ")] for pair in pairs.to_pylist()], dtype=np.uint64).reshape(-1, 2)
+        return pa.array(pair_slots(words[:, 0], words[:, 1]).astype(np.int64))
+
+    return set_bits(phrases.filter(F.size(F.split("phrase", " ")) == 2).select(slot("phrase").alias("slot")))
+
+
 def collocations(
     docs: DataFrame, lang_column: str = "lang", text_column: str = "text", least_uses: int = 10, top: int = 2000, explained_percent: int = 50
 ) -> DataFrame:
@@ -80,8 +94,12 @@ def collocations(
     count again.  Other columns are ignored.
     """
     texts = docs.select(F.coalesce(lang_column, F.lit("und")).alias("lang"), F.coalesce(text_column, F.lit("")).alias("text"))
-    # The parts of a phrase are used at least as often as the phrase, so they are in this table, too.
-    common = materialize(phrase_counts(texts).filter((F.col("uses") >= least_uses) | (F.col("phrase") == "")), "common-phrases")
+    # The parts of a phrase are used at least as often as the phrase.  So only common pairs make up common
+    # runs of three, and all parts of a common phrase are in this table, too.
+    is_common = (F.col("uses") >= least_uses) | (F.col("phrase") == "")
+    pairs = materialize(phrase_counts(texts).filter(is_common), "common-pairs")
+    triples = phrase_counts(texts, _pair_table(pairs)).filter((F.col("uses") >= least_uses) & (F.col("phrase") != ""))
+    common = materialize(pairs.unionByName(triples), "common-phrases")
     words = F.split("phrase", " ")
     phrases = common.withColumn("words", words).filter(F.size("words") > 1)
 

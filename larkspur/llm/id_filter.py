@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 BITS = 1 << 26
 
 
+def set_bits(slots: DataFrame) -> np.ndarray:
+    """A table of ``BITS`` bits, 64 to a number, with those in the one column of ``slots`` (0 to ``BITS`` - 1) set."""
+    slot = F.col(slots.columns[0]).cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    rows = slots.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    words = np.zeros(BITS // 64, dtype=np.int64)
+    words[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64)
+    return words
+
+
 def keep_likely(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """``df`` with all rows whose ``column`` is in the one column of ``ids``, and few others; nulls go.
 
@@ -25,10 +35,7 @@ def keep_likely(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     def bit(value: Column) -> Column:
         return F.call_function("shiftleft", F.lit(1).cast("long"), (slot(value) % 64).cast("int"))
 
-    own = F.col(ids.columns[0])
-    rows = ids.groupBy(F.shiftright(slot(own), 6).alias("word")).agg(F.bit_or(bit(own)).alias("bits")).toPandas()
-    words = np.zeros(BITS // 64, dtype=np.int64)
-    words[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64)
+    words = set_bits(ids.select(slot(F.col(ids.columns[0])).alias("slot")))
     # One row of fixed size that every task gets.
     table = df.sparkSession.createDataFrame(pa.table({"_filter": pa.array([words]), "_key": pa.array([1], pa.int32())}))
     value = F.col(column)

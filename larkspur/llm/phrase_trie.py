@@ -9,10 +9,15 @@ largest first, and counting goes on with the others.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from larkspur.llm.id_filter import BITS
+from larkspur.llm.wordhash import mix64
+
 ID_BITS = 21
 _MASK = (1 << ID_BITS) - 1
 
@@ -43,11 +48,20 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, pieces
 
 
+def pair_slots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The slot in a table of bits for each pair of words, given by their checksums."""
+    return mix64(first << np.uint64(32) | second) % np.uint64(BITS)
+
+
 class PhraseTrie:
-    """Counts of the phrases of up to three words of the texts added so far."""
+    """Counts of phrases of the texts added so far.
+
+    Words and pairs are counted, or, with a table of bits for the pairs that
+    are common, only runs of three words that consist of two such pairs.
+    """
 
-    def __init__(self, burst: int = 500_000):
-        self.burst = burst
+    def __init__(self, burst: int = 500_000, common_pairs: np.ndarray | None = None):
+        self.burst, self.common_pairs = burst, common_pairs
         self.ids: dict[bytes, int] = {}
         # (lowest path, sorted paths, their counts) of each container, in order.
         self.containers = [(0, np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))]
@@ -65,9 +79,15 @@ class PhraseTrie:
             raise OverflowError("too many distinct words; release all containers and start a new trie earlier")
         path = number[coded.indices.to_numpy()] if len(number) else np.zeros(0, dtype=np.int64)
         first = path << (2 * ID_BITS)
-        pairs = (first[:-1] | path[1:] << ID_BITS)[pieces[:-1] == pieces[1:]]
-        triples = (first[:-2] | path[1:-1] << ID_BITS | path[2:])[pieces[:-2] == pieces[2:]]
-        self._count(*np.unique(np.concatenate([first, pairs, triples]), return_counts=True))
+        near = pieces[:-1] == pieces[1:]
+        if self.common_pairs is None:
+            phrases = [first, (first[:-1] | path[1:] << ID_BITS)[near]]
+        else:
+            checksum = np.array([crc32(word) for word in coded.dictionary.to_pylist()], dtype=np.uint64)[coded.indices.to_numpy()]
+            slot = pair_slots(checksum[:-1], checksum[1:]).astype(np.int64)
+            near &= (self.common_pairs[slot >> 6] >> (slot & 63) & 1).astype(bool)
+            phrases = [(first[:-2] | path[1:-1] << ID_BITS | path[2:])[near[:-1] & near[1:]]]
+        self._count(*np.unique(np.concatenate(phrases), return_counts=True))
 
     def release(self) -> tuple[pa.Array, pa.Array]:
         """Empty the largest container and return its (phrases, uses).
