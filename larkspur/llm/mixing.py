@@ -2,21 +2,29 @@
 
 Everything here is DataFrame work: documents are dealt into blocks, block
 quotas are drawn for every source, and the draws are split among the output
-shards.  Only the table of blocks, whose size is bounded by the number of
-sources, is ever ranked or broadcast; documents are never sorted globally.
+shards.  Only the tables of sources and blocks, which have a row for each
+32 million words and 512 for each source at most, are ever ranked; documents
+are never sorted globally.
 """
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.operators.common import materialize
 
-# Blocks of each source.  A mix takes whole blocks, so a source comes within a
-# fraction of a block of its target.
+# Least number of blocks of a source; a large one has a block for each ``_BLOCK_WORDS`` words.
 BLOCKS = 512
+_BLOCK_WORDS = 1 << 25
+_SHARD_WORDS = 1 << 27
+_LEAST_LEVELS = 6
 MOST_REPEATS = 3
+# How many blocks of a source are exchanged to meet its target, and how often.
+_EXCHANGED = 64
+_EXCHANGES = 6
 _SEED = 11
 
 
@@ -54,31 +62,55 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 
 def _draw_blocks(blocks: DataFrame) -> DataFrame:
-    """(source, block, copies) drawn from (source, block, block_size, source_size, target).
+    """``blocks`` (source, block, block_size, source_size, target) with a column ``copies`` from 0 to ``MOST_REPEATS``.
 
     Every block of a source is taken as often as its target holds the whole
-    source.  For the rest, blocks are permuted and taken in turn as long as
-    they fit, so what is missing in the end is smaller than any block left out.
+    source.  The rest of the target goes to blocks in random order until one no
+    longer fits.  Then the blocks around that cut are exchanged, or taken once
+    more or less, as long as this brings the source nearer to its target.
     """
-    order = F.xxhash64(F.lit(_SEED), "source", "block")
-    entry = F.struct(order.alias("order"), F.col("block").alias("block"), F.col("block_size").alias("size"))
-    listed = blocks.groupBy("source", "source_size", "target").agg(F.sort_array(F.collect_list(entry)).alias("permuted"))
+    own = Window.partitionBy("source")
+    order = own.orderBy(F.xxhash64(F.lit(_SEED), "source", "block"), "block")
     rounds = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(1)).cast("int")
-    room = (F.col("target") - rounds * F.col("source_size")).cast("long")
-    start = F.named_struct(F.lit("room"), room, F.lit("taken"), F.array().cast("array<int>"))
-    drawn = F.aggregate(
-        "permuted",
-        start,
-        lambda state, b: F.when(
-            b["size"] <= state["room"],
-            F.named_struct(F.lit("room"), state["room"] - b["size"], F.lit("taken"), F.concat(state["taken"], F.array(b["block"]))),
-        ).otherwise(state),
-    )
-    extra = listed.select("source", F.explode(drawn["taken"]).alias("block"), F.lit(1).alias("_extra"))
-    once_more = F.when(F.col("source_size") > 0, F.coalesce("_extra", F.lit(0))).otherwise(0)
-    return _same_source(blocks, extra, "block", how="left").select(
-        "source", "source_size", "target", "block", F.least(rounds + once_more, F.lit(MOST_REPEATS)).alias("copies")
+    dealt = (
+        blocks.withColumn("_over", F.sum("block_size").over(order) - (F.col("target") - rounds * F.col("source_size")))
+        .withColumn("copies", F.least(rounds + ((F.col("_over") <= 0) & (F.col("source_size") > 0)).cast("int"), F.lit(MOST_REPEATS)))
+        .withColumn("_gap", F.col("target") - F.sum(F.col("copies") * F.col("block_size")).over(own))
+        .withColumn("_place", F.row_number().over(own.orderBy(F.abs("_over"), "block")))
     )
+    entry = F.struct("block", "block_size", "copies")
+    settled = dealt.filter(F.col("_place") > _EXCHANGED)
+    near_cut = dealt.filter(F.col("_place") <= _EXCHANGED).groupBy("source", "source_size", "target", "_gap").agg(F.sort_array(F.collect_list(entry)).alias("blocks"))
+    state = F.struct(F.col("_gap").alias("gap"), "blocks")
+    exchanged = F.aggregate(F.sequence(F.lit(1), F.lit(_EXCHANGES)), state, lambda s, _: _exchange(s), lambda s: s["blocks"])
+    columns = [*blocks.columns, "copies"]
+    return near_cut.select("source", "source_size", "target", F.inline(exchanged)).select(columns).unionByName(settled.select(columns))
+
+
+def _exchange(state: Column) -> Column:
+    """``state`` (gap, blocks) after the one exchange that leaves the smallest gap.
+
+    One block or none is taken once more, and one or none once less.
+    """
+    nothing = F.array(F.struct(F.lit(-1).alias("block"), F.lit(0).cast("long").alias("block_size"), F.lit(1).alias("copies")))
+    blocks = F.concat(nothing, state["blocks"])
+
+    def outcome(more: Column, less: Column) -> Column:
+        gap = state["gap"] - more["block_size"] + less["block_size"]
+        return F.struct(F.abs(gap).alias("miss"), more["block"].alias("more"), less["block"].alias("less"), gap.alias("gap"))
+
+    added, removed = F.filter(blocks, lambda b: b["copies"] < MOST_REPEATS), F.filter(blocks, lambda b: b["copies"] > 0)
+    best = F.array_min(F.transform(added, lambda more: F.array_min(F.transform(removed, lambda less: outcome(more, less)))))
+
+    def apply(change: Column) -> Column:
+        def changed(b: Column) -> Column:
+            copies = b["copies"] + (b["block"] == change["more"]).cast("int") - (b["block"] == change["less"]).cast("int")
+            return F.struct(b["block"].alias("block"), b["block_size"].alias("block_size"), copies.alias("copies"))
+
+        return F.struct(change["gap"].alias("gap"), F.transform(state["blocks"], changed).alias("blocks"))
+
+    # As the only item of an array, the best exchange is found once and not again for each block.
+    return F.transform(F.array(best), apply)[0]
 
 
 def split_among_shards(draws: DataFrame, levels: int) -> DataFrame:
@@ -99,62 +131,81 @@ def split_among_shards(draws: DataFrame, levels: int) -> DataFrame:
     return split
 
 
-def planned_mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> tuple[DataFrame, DataFrame]:
-    """(documents, blocks) of the mix of all ``docs``.
+def _same_source(left: DataFrame, right: DataFrame, *also: str, how: str = "inner") -> DataFrame:
+    """Join on ``source``, null included, and further columns."""
+    right = right.withColumnsRenamed({name: f"_r_{name}" for name in ("source", *also)})
+    same = left["source"].eqNullSafe(right["_r_source"])
+    for name in also:
+        same = same & (left[name] == right[f"_r_{name}"])
+    return left.join(right, same, how).drop(*(f"_r_{name}" for name in ("source", *also)))
+
+
+def planned_mix(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", levels: int | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(documents, sources, draws) of the mix of all ``docs``.
 
     The first has (doc_id, source, block, size) for each row of ``docs``, the
-    second (source, block, source_size, target, copies) for each block: a
+    second (source, blocks, source_size, target) for each source, and the third
+    (source, block, copy, shard) for each time that the mix takes a block: a
     document is taken as often as its block.  Sizes are numbers of words.  A
     source without words keeps its documents once.  Equal rows share a block.
     """
-    sized = docs.select(
-        F.col(id_column).alias("doc_id"),
-        F.col(source_column).alias("source"),
-        F.pmod(F.xxhash64(F.lit(_SEED), F.col(id_column)), F.lit(BLOCKS)).cast("int").alias("block"),
-        word_count(F.col(text_column)).alias("size"),
+    sized = materialize(
+        docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size")),
+        "mix-sizes",
     )
-    sized = materialize(sized, "mix-sizes")
-    blocks = sized.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
-    sources = blocks.groupBy("source").agg(F.sum("block_size").alias("source_size"))
-    targets = source_targets(sources)
-    return sized, materialize(_draw_blocks(_same_source(blocks, targets)), "mix-blocks")
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    count = F.greatest(F.lit(BLOCKS), F.ceil(F.col("source_size") / _BLOCK_WORDS)).cast("int")
+    sources = materialize(source_targets(sources).withColumn("blocks", count), "mix-sources")
+    placed = _same_source(sized, sources).withColumn("block", _block_of(F.col("doc_id"), F.col("blocks")))
+    blocks = placed.groupBy("source", "block", "source_size", "target").agg(F.sum("size").alias("block_size"))
+    taken = materialize(_draw_blocks(blocks).filter("copies > 0"), "mix-blocks")
+    draws = taken.select("source", "block", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    if levels is None:
+        words = sources.agg(F.sum("target")).first()[0] or 0
+        levels = max(_LEAST_LEVELS, ceil(log2(max(words / _SHARD_WORDS, 1))))
+    return placed.select("doc_id", "source", "block", "size"), sources, materialize(split_among_shards(draws, levels), "mix-draws")
 
 
-def _same_source(left: DataFrame, right: DataFrame, *also: str, how: str = "inner") -> DataFrame:
-    """Join on ``source``, null included, and further columns."""
-    right = right.withColumnsRenamed({name: f"_r_{name}" for name in ("source", *also)})
-    same = left["source"].eqNullSafe(right["_r_source"])
-    for name in also:
-        same = same & (left[name] == right[f"_r_{name}"])
-    return left.join(right, same, how).drop(*(f"_r_{name}" for name in ("source", *also)))
+def _block_of(doc_id: Column, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(F.lit(_SEED), doc_id), blocks).cast("int")
 
 
 def taken_words(docs: DataFrame, **columns: str) -> DataFrame:
-    """(doc_id, size, source_size, target, taken) for each row of ``docs``: how many of its words the mix takes."""
-    sized, blocks = planned_mix(docs, **columns)
-    return _same_source(sized, blocks, "block").select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+    """(doc_id, size, source_size, target, taken) for each row of ``docs``: how many of its words all shards of the mix take."""
+    sized, sources, draws = planned_mix(docs, **columns)
+    copies = draws.groupBy("source", "block").agg(F.count("shard").alias("copies"))
+    return _same_source(_same_source(sized, copies, "block", how="left"), sources).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("copies", F.lit(0))).alias("taken")
     )
 
 
 def mix_sources(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", levels: int = 6
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", levels: int | None = None
 ) -> DataFrame:
     """The mixed documents: rows of ``docs``, each as often as the mix takes it, in 2**levels shards.
 
-    The column ``shard`` is added (an existing one is replaced).  Rows of a
-    shard are together and in random order; writing with ``partitionBy("shard")``
-    gives one folder for each.  The same input gives the same mix.
+    By default there are 64 shards, and more where one would exceed some
+    hundred million words.  The column ``shard`` is added (an existing one is
+    replaced).  Rows of a shard are together and in random order; writing with
+    ``partitionBy("shard")`` gives one folder for each.  The same input gives
+    the same mix.  Null and empty texts have no words and go with their block;
+    a text of any length is taken whole or not at all.
     """
-    _, blocks = planned_mix(docs, id_column, text_column, source_column)
-    draws = blocks.filter("copies > 0").select("source", "block", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    draws = materialize(split_among_shards(draws, levels), "mix-draws").withColumnsRenamed({"source": "_source", "block": "_block", "shard": "_shard"})
-    block = F.pmod(F.xxhash64(F.lit(_SEED), F.col(id_column)), F.lit(BLOCKS)).cast("int")
-    mixed = docs.drop("shard").join(draws, F.col(source_column).eqNullSafe(F.col("_source")) & (block == F.col("_block")))
-    shuffled = F.xxhash64(F.lit(_SEED + 1), F.col(id_column), "copy")
+    _, sources, draws = planned_mix(docs, id_column, text_column, source_column, levels)
+    per_source = sources.select(F.col("source").alias("_mix_source"), F.col("blocks").alias("_mix_blocks"))
+    draws = draws.withColumnsRenamed({name: f"_mix_{name}" for name in ("block", "copy", "shard")}).withColumnRenamed("source", "_mix_of")
+    source = F.col(source_column)
+    mixed = (
+        docs.drop("shard")
+        .join(per_source, source.eqNullSafe(F.col("_mix_source")))
+        .join(draws, source.eqNullSafe(F.col("_mix_of")) & (_block_of(F.col(id_column), F.col("_mix_blocks")) == F.col("_mix_block")))
+    )
+    shuffled = F.xxhash64(F.lit(_SEED + 1), F.col(id_column), "_mix_copy")
     return (
-        mixed.repartition("_shard")
-        .sortWithinPartitions("_shard", shuffled)
-        .withColumnRenamed("_shard", "shard")
-        .drop("_source", "_block", "copy")
+        mixed.repartition("_mix_shard")
+        .sortWithinPartitions("_mix_shard", shuffled)
+        .withColumnRenamed("_mix_shard", "shard")
+        .drop("_mix_source", "_mix_blocks", "_mix_of", "_mix_block", "_mix_copy")
     )
