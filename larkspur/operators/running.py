@@ -52,3 +52,16 @@ def latest_value(df: DataFrame, key: str, order: list[str], value: str, name: st
         F.last(value, ignorenulls=True), F.max_by(value, rank), F.last("_all", ignorenulls=True),
     )
     return rows.withColumn(name, F.coalesce("_within", "_before")).drop("_slice", "_within", "_before")
+
+
+def next_value(df: DataFrame, key: str, order: list[str], value: str, name: str, job: str) -> DataFrame:
+    """``df`` with ``name``: the ``value`` of the next row of the same ``key``, NULL for its last row.
+
+    ``value`` is not null.
+    """
+    rows = _slices(df, key, order, job)
+    following = F.lead(value).over(Window.partitionBy("_slice", key).orderBy(*order))
+    later = Window.partitionBy(key).orderBy("_slice")
+    firsts = rows.groupBy(key, "_slice").agg(F.min_by(value, F.struct(*order)).alias("_first"))
+    after = firsts.select(key, "_slice", F.lead("_first").over(later).alias("_after"))
+    return rows.withColumn("_within", following).join(after, [key, "_slice"]).withColumn(name, F.coalesce("_within", "_after")).drop("_slice", "_within", "_after")

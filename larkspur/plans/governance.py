@@ -244,13 +244,14 @@ MASK_HEROES_BY_MATRIX_SQL = _mask_sql(
 APPLY_TAG_POLICIES_SQL = MASK_HEROES_BY_LEVEL_SQL
 
 
-def _masked_heroes(spark: SparkSession, root: str, policy: str, roles: list[str] | None, with_grants: bool) -> DataFrame:
+def _masked_heroes(
+    spark: SparkSession, root: str, policy: str, roles: list[str] | None, with_grants: bool, heroes: DataFrame | None = None
+) -> DataFrame:
     tag_events = read_table(spark, root, "tag_events")
     policies = column_policies(tag_events, HEROES_TABLE, {"SECURITY_LEVEL": policy})
     grants = read_table(spark, root, "tag_grants") if with_grants else None
-    return mask_by_policies(
-        read_table(spark, root, "heroes"), roles or DEFAULT_ROLES, policies, tag_events, grants, key_columns=["hero_id"]
-    )
+    heroes = read_table(spark, root, "heroes") if heroes is None else heroes
+    return mask_by_policies(heroes, roles or DEFAULT_ROLES, policies, tag_events, grants, key_columns=["hero_id"])
 
 
 def mask_heroes_by_matrix(spark: SparkSession, root: str, roles: list[str] | None = None) -> DataFrame:
@@ -288,6 +289,34 @@ def apply_tag_policies(
     )
 
 
+MASKED_HEROES_REIDENTIFICATION_SQL = f"""
+WITH seen AS (SELECT DISTINCT * FROM ({MASK_HEROES_BY_LEVEL_SQL})),
+alike AS (SELECT role_name, COUNT(*) OVER (PARTITION BY role_name, first_name, last_name, hero_name, email, home_city) AS n FROM seen),
+roles AS (SELECT unnest({DEFAULT_ROLES}) AS role_name)
+SELECT role_name, COUNT(n) AS heroes, COUNT(*) FILTER (WHERE n = 1) AS unique_heroes, COUNT(*) FILTER (WHERE n < 5) AS exposed_heroes,
+       COUNT(*) FILTER (WHERE n < 5) / nullif(COUNT(n), 0) AS exposed_share
+FROM roles LEFT JOIN alike USING (role_name) GROUP BY 1
+"""
+
+
+def masked_heroes_reidentification(spark: SparkSession, root: str, roles: list[str] | None = None, k: int = 5) -> DataFrame:
+    """Per role: how many heroes look like fewer than ``k`` heroes, themselves included, in what masking leaves visible.
+
+    Heroes that look alike are only counted, so a role that sees nothing, to
+    whom all heroes are one group, costs no more than any other.
+    """
+    heroes = read_table(spark, root, "heroes").distinct()
+    seen = _masked_heroes(spark, root, LEVEL_LADDER, roles, with_grants=False, heroes=heroes)
+    visible = [name for name in seen.columns if name != "hero_id"]
+    alike = seen.groupBy(*visible).agg(F.count(F.lit(1)).alias("n"))
+    exposed = F.coalesce(F.sum(F.when(F.col("n") < k, F.col("n"))), F.lit(0))
+    total = F.coalesce(F.sum("n"), F.lit(0))
+    return literal_table(spark, "role_name", roles or DEFAULT_ROLES).join(alike, "role_name", "left").groupBy("role_name").agg(
+        total.alias("heroes"), F.count_if(F.col("n") == 1).alias("unique_heroes"), exposed.alias("exposed_heroes"),
+        F.try_divide(exposed, total).alias("exposed_share"),
+    )
+
+
 SECRET_READS_BY_ROLE_WEEKLY_SQL = "WITH " + _CURRENT_TAGS_CTE.format(where="") + f""",
 sec AS (SELECT DISTINCT object_id FROM cur WHERE domain = 'TABLE' AND tag_name = 'SECURITY_CLASS'
         AND lower(trim(tag_value)) = '{SECRET_CLASS}'),

@@ -20,7 +20,7 @@ from larkspur.functions.dates import elapsed_ms, week_start
 from larkspur.functions.text import copy_target, query_fingerprint
 from larkspur.operators.access import distinct_queries, flatten_accessed_objects, table_reads
 from larkspur.operators.common import global_row_number, materialize, top_k_distinct
-from larkspur.operators.running import latest_value, running_sum
+from larkspur.operators.running import latest_value, next_value, running_sum
 from larkspur.sources.tables import read_table
 
 FAILED_STATUSES = ["FAIL", "INCIDENT"]
@@ -316,6 +316,95 @@ def warehouse_peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
     return peaks.select("warehouse_name", "day", (-F.col("peak.less")).alias("peak_queries"), F.col("peak.at").alias("peak_at"))
 
 
+WAREHOUSE_TIME_BY_ROLE_SQL = """
+WITH d AS (SELECT DISTINCT query_id, warehouse_name AS w, role_name, start_time AS s, end_time AS e FROM query_log
+           WHERE warehouse_name IS NOT NULL AND end_time > start_time),
+months AS (SELECT unnest(generate_series(date_trunc('month', MIN(s)), MAX(e) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS t FROM d),
+p AS (SELECT w, s AS t FROM d UNION SELECT w, e FROM d UNION SELECT w, e + INTERVAL 60 SECOND FROM d
+      UNION SELECT w, t FROM (SELECT DISTINCT w FROM d), months),
+g AS (SELECT w, t, lead(t) OVER (PARTITION BY w ORDER BY t) AS u FROM p),
+n AS (SELECT g.w, g.t, ANY_VALUE(epoch_us(g.u) - epoch_us(g.t)) / 1e6 AS secs, COUNT(*) FILTER (WHERE d.e > g.t) AS running, MAX(d.e) AS last_end
+      FROM g JOIN d ON d.w = g.w AND d.s <= g.t WHERE g.u IS NOT NULL GROUP BY 1, 2),
+busy AS (SELECT n.w, n.t, d.role_name, n.secs / n.running AS busy, 0 AS idle
+         FROM n JOIN d ON d.w = n.w AND d.s <= n.t AND d.e > n.t WHERE n.running > 0),
+idle AS (SELECT n.w, n.t, d.role_name, 0 AS busy, n.secs / COUNT(*) OVER (PARTITION BY n.w, n.t) AS idle
+         FROM n JOIN d ON d.w = n.w AND d.e = n.last_end WHERE n.running = 0 AND n.t < n.last_end + INTERVAL 60 SECOND)
+SELECT CAST(date_trunc('month', t) AS DATE) AS month, w AS warehouse_name, role_name,
+       CAST(SUM(busy) AS DOUBLE) AS busy_seconds, CAST(SUM(idle) AS DOUBLE) AS idle_seconds
+FROM (SELECT * FROM busy UNION ALL SELECT * FROM idle) GROUP BY 1, 2, 3
+"""
+
+
+def _monthly_pieces(start: F.Column, end: F.Column) -> F.Column:
+    """The parts of a span of time that lie in different months: an array of (month, piece_start, piece_end)."""
+    months = F.sequence(F.trunc(start, "month"), F.trunc(end, "month"), F.expr("interval 1 month"))
+    pieces = F.transform(
+        months,
+        lambda month: F.struct(
+            month.alias("month"),
+            F.greatest(start, month.cast("timestamp_ntz")).alias("piece_start"),
+            F.least(end, F.add_months(month, 1).cast("timestamp_ntz")).alias("piece_end"),
+        ),
+    )
+    return F.filter(pieces, lambda piece: piece["piece_start"] < piece["piece_end"])
+
+
+def _share(start: F.Column, end: F.Column, among: str) -> F.Column:
+    """Microseconds between two moments, divided by a column; as a decimal, so that sums don't depend on their order."""
+    return (F.timestamp_diff("MICROSECOND", start, end).cast("decimal(20, 0)") / F.col(among).cast("decimal(10, 0)")).cast("decimal(38, 11)")
+
+
+def warehouse_time_by_role(spark: SparkSession, root: str, suspend_after: int = 60) -> DataFrame:
+    """Per month, warehouse and role: its share of the seconds that the warehouse was on, busy and idle.
+
+    Running queries share each moment equally.  A clock that runs at the pace
+    of one share (half as fast while two queries run) therefore gives each
+    query what it owes: the clock at its end less the clock at its start.  So
+    each query is joined to two moments only, however many others it overlaps.
+    A warehouse stays on for ``suspend_after`` seconds after its last query;
+    the queries that ended last share that time.
+    """
+    job = "warehouse_time_by_role"
+    log = read_table(spark, root, "query_log").filter("warehouse_name is not null and end_time > start_time")
+    runs = materialize(distinct_queries(log, ["warehouse_name", "role_name", "start_time", "end_time"]), f"{job}-runs")
+    pieces = runs.select("warehouse_name", "role_name", "end_time", F.inline(_monthly_pieces(F.col("start_time"), F.col("end_time"))))
+    nothing = F.lit(0).cast("decimal(38, 11)")
+    ends_here = (F.col("piece_end") == F.col("end_time")).cast("int")
+    moments = F.array(
+        F.struct(F.col("piece_start").alias("at"), F.lit(1).alias("change"), F.lit(0).alias("ended")),
+        F.struct(F.col("piece_end").alias("at"), F.lit(-1).alias("change"), ends_here.alias("ended")),
+    )
+    changes = pieces.select("warehouse_name", F.inline(moments)).groupBy("warehouse_name", "at").agg(
+        F.sum("change").alias("change"), F.sum("ended").alias("ended")
+    )
+    running = running_sum(changes, "warehouse_name", ["at"], "change", "running", job)
+    spans = next_value(running, "warehouse_name", ["at"], "at", "next_at", job).withColumn(
+        "share", F.when(F.col("running") > 0, _share(F.col("at"), F.col("next_at"), "running")).otherwise(nothing)
+    )
+    clock = running_sum(spans, "warehouse_name", ["at"], "share", "clock_after", job).withColumn("clock", F.col("clock_after") - F.col("share"))
+    clock = materialize(clock.select("warehouse_name", "at", "next_at", "running", "ended", "clock"), f"{job}-clock")
+
+    starts, ends = (
+        clock.select("warehouse_name", F.col("at").alias(f"piece_{side}"), F.col("clock").alias(f"clock_{side}")) for side in ("start", "end")
+    )
+    busy = pieces.join(starts, ["warehouse_name", "piece_start"]).join(ends, ["warehouse_name", "piece_end"]).select(
+        "month", "warehouse_name", "role_name", (F.col("clock_end") - F.col("clock_start")).alias("busy"), nothing.alias("idle")
+    )
+    off_at = F.col("at") + F.make_dt_interval(secs=F.lit(suspend_after))
+    waits = clock.filter("running = 0").withColumn("off_at", F.least("next_at", off_at))
+    idle = (
+        waits.select("warehouse_name", F.col("at").alias("end_time"), "ended", F.inline(_monthly_pieces(F.col("at"), F.col("off_at"))))
+        .join(runs.select("warehouse_name", "end_time", "role_name"), ["warehouse_name", "end_time"])
+        .select(
+            "month", "warehouse_name", "role_name", nothing.alias("busy"),
+            _share(F.col("piece_start"), F.col("piece_end"), "ended").alias("idle"),
+        )
+    )
+    return busy.unionByName(idle).groupBy("month", "warehouse_name", "role_name").agg(
+        (F.sum("busy").cast("double") / 1e6).alias("busy_seconds"), (F.sum("idle").cast("double") / 1e6).alias("idle_seconds")
+    )
+
+
 # Warehouse sizes in ascending order, each with the most bytes that a query on it is meant to scan.
 SIZE_LIMITS = {"X-Small": 10_240, "Small": 20_480, "Medium": 40_960, "Large": 81_920}
 

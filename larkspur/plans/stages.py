@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from larkspur.functions.dates import parse_iso_datetime
 from larkspur.functions.text import field, field_count, first_field, strip_carriage_return
 from larkspur.operators.common import write_table
+from larkspur.operators.compaction import compact_files
 from larkspur.operators.loading import (
     IncrementalLoad,
     parse_transactions,
@@ -336,6 +337,11 @@ GROUP BY 1, 2
 """
 
 
+def compact_transaction_files(spark: SparkSession, source: str, target: str, max_bytes: int = 65_536) -> DataFrame:
+    """Rewrite a folder of small transaction files as few large ones: every record with the name of its new file."""
+    return compact_files(spark, source, target, "date_time,trans_amount", max_bytes)
+
+
 def txn_quarantine_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Per transaction file, the data lines the load rejects, by first failing check.
 
