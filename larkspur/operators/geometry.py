@@ -26,20 +26,25 @@ work happens, never the answer.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import isfinite
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.operators.common import global_row_number
+from larkspur.operators.common import global_row_number, materialize
+from larkspur.operators.components import connected_components
 
 EXACT = "decimal(12,9)"
 # Grid cell sizes, in degrees, for polygon boxes, for edges and for ray-casting bands.
 POLYGON_CELL = 0.5
 EDGE_CELL = 0.1
 BAND = 0.1
+# So many edges at a time are compared with the other edges of a cell.
+_EDGES_AT_ONCE = 64
 
 
 # ---------------------------------------------------------------- rings and polygons
@@ -267,6 +272,72 @@ def _prefixed(df: DataFrame, prefix: str, keep: list[str]) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns if c not in keep], *keep)
 
 
+# ---------------------------------------------------------------- connecting contacts
+
+def _contact_finder(at_once: int = _EDGES_AT_ONCE) -> Callable[[pa.Table], pa.Table]:
+    """The function that connects the rings of one cell, built here so that it ships to workers by value."""
+
+    def sides(ax, ay, bx, by, cx, cy) -> np.ndarray:
+        """Exact signs of the cross products (b - a) x (c - a) of integer coordinates."""
+        one, other = (bx - ax).astype(float) * (cy - ay), (by - ay).astype(float) * (cx - ax)
+        signs = np.sign(one - other)
+        close = np.flatnonzero(np.abs(one - other) <= 1e-15 * (np.abs(one) + np.abs(other)))
+        if len(close):  # rounding may decide these, so they are done with integers of any size
+            ax, ay, bx, by, cx, cy = (v[close].astype(object) for v in (ax, ay, bx, by, cx, cy))
+            exact = (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
+            signs[close] = (exact > 0).astype(int) - (exact < 0).astype(int)
+        return signs
+
+    def edges_meet(p: tuple[np.ndarray, ...], q: tuple[np.ndarray, ...]) -> np.ndarray:
+        """Whether edges (x1, y1, x2, y2) whose boxes overlap share a point."""
+        # Each edge must reach both sides of the other one's line, or end on it.
+        return (sides(*q, *p[:2]) * sides(*q, *p[2:]) <= 0) & (sides(*p, *q[:2]) * sides(*p, *q[2:]) <= 0)
+
+    def connecting_contacts(edges: pa.Table) -> pa.Table:
+        """Pairs of rings with edges that meet, as few as connect all names of one cell that such pairs connect."""
+        edges = edges.sort_by("x1")
+        pids = edges["pid"].combine_chunks()
+        names = pc.struct_field(pids, "name").dictionary_encode().indices.to_numpy()
+        x1, y1, x2, y2 = ends = tuple(edges[end].to_numpy() for end in ("x1", "y1", "x2", "y2"))
+        low, high = np.minimum(y1, y2), np.maximum(y1, y2)
+        group, links = np.arange(len(names)), []  # the group of each name
+        for at in range(0, len(names), at_once):
+            these = slice(at, at + at_once)
+            stop = np.searchsorted(x1, x2[these].max(), side="right")
+            i, j = np.nonzero(
+                (group[names[these]][:, None] != group[names[at:stop]])
+                & (x1[these][:, None] <= x2[at:stop]) & (x1[at:stop] <= x2[these][:, None])
+                & (low[these][:, None] <= high[at:stop]) & (low[at:stop] <= high[these][:, None])
+            )
+            i, j = i + at, j + at
+            meet = edges_meet(tuple(end[i] for end in ends), tuple(end[j] for end in ends))
+            i, j = i[meet], j[meet]
+            _, first = np.unique(group[names[i]] * len(names) + group[names[j]], return_index=True)
+            for a, b in zip(i[first].tolist(), j[first].tolist()):
+                one, other = group[names[a]], group[names[b]]
+                if one != other:
+                    group[group == other] = one
+                    links.append((a, b))
+        return pa.table({"l_pid": pids.take(pa.array([a for a, _ in links], pa.int64())), "r_pid": pids.take(pa.array([b for _, b in links], pa.int64()))})
+
+    return connecting_contacts
+
+
+def _connecting_touches(polygons: DataFrame, edges: DataFrame, cell: float) -> DataFrame:
+    """(l_pid, r_pid), left name first, that connect all names of ``polygons`` which chains of boundary contacts connect."""
+    units = [(F.col(end) * F.lit(10**9)).cast("long") for end in ("x1", "y1", "x2", "y2")]
+    forward = F.col("x1") <= F.col("x2")
+    placed = _with_cells(
+        edges.filter("pid.name is not null").join(polygons.select("pid"), "pid", "left_semi"), "ex0", "ey0", "ex1", "ey1", cell
+    ).select(
+        "cx", "cy", "pid",
+        *(F.when(forward, units[k]).otherwise(units[(k + 2) % 4]).alias(end) for k, end in enumerate(("x1", "y1", "x2", "y2"))),
+    )
+    pid = edges.schema["pid"].dataType.simpleString()
+    pairs = placed.groupBy("cx", "cy").applyInArrow(_contact_finder(), f"l_pid {pid}, r_pid {pid}")
+    return pairs.select(F.least("l_pid", "r_pid").alias("l_pid"), F.greatest("l_pid", "r_pid").alias("r_pid")).distinct()
+
+
 # ---------------------------------------------------------------- the join
 
 def intersecting_polygons(
@@ -276,6 +347,7 @@ def intersecting_polygons(
     edge_cell: float = EDGE_CELL,
     band: float = BAND,
     ordered_names: bool = False,
+    connecting: bool = False,
 ) -> DataFrame:
     """Distinct (l_pid, r_pid) of polygons sharing at least one point.
 
@@ -284,15 +356,33 @@ def intersecting_polygons(
     ``ordered_names`` keeps only pairs whose left name sorts before the right
     one, before any exact test: no polygon is tested against itself and each
     unordered pair of names once.
+
+    With ``connecting`` as well, pairs whose names other pairs connect already
+    can be missing.  Where many polygons lie on top of each other, pairs grow
+    with the square of their number; those needed for clusters do not.
     """
+    if connecting and not ordered_names:
+        raise ValueError("connecting pairs are for a join of a table with itself, with ordered_names")
     left, le = left
     right, re = right
     left = left.filter("valid")
     right = right.filter("valid")
     name_order = (F.col("l_pid.name") < F.col("r_pid.name")) if ordered_names else F.lit(True)
+    if connecting:
+        touching = materialize(_connecting_touches(left, le, polygon_cell), "polygon-touches")
+        groups = connected_components(
+            left.select(F.col("pid.name").alias("node")).distinct(),
+            touching.select(F.col("l_pid.name").alias("src"), F.col("r_pid.name").alias("dst")), "polygon-touches",
+        )
+        # Only a polygon inside another one can still connect two of these groups.
+        left = right = left.join(groups, F.col("pid.name") == F.col("node")).drop("node")
+        name_order &= F.col("l_component") != F.col("r_component")
     # 1. candidate pairs: boxes overlap, kept once in the cell of the overlap's lower-left corner
     lc = _prefixed(_with_cells(left, "min_lon", "min_lat", "max_lon", "max_lat", polygon_cell), "l_", ["cx", "cy"])
     rc = _prefixed(_with_cells(right, "min_lon", "min_lat", "max_lon", "max_lat", polygon_cell), "r_", ["cx", "cy"])
+    if connecting:
+        mixed = lc.groupBy("cx", "cy").agg(F.min("l_component").alias("least"), F.max("l_component").alias("most")).filter("least < most")
+        lc = lc.join(mixed.select("cx", "cy"), ["cx", "cy"], "left_semi")
     llx = F.greatest("l_min_lon", "r_min_lon")
     lly = F.greatest("l_min_lat", "r_min_lat")
     candidates = (
@@ -309,6 +399,11 @@ def intersecting_polygons(
         )
     )
 
+    if connecting:
+        inside_right = _vertex_inside(candidates.filter("l_in_r_box"), "l_v", "r_pid", re, band)
+        inside_left = _vertex_inside(candidates.filter("r_in_l_box"), "r_v", "l_pid", le, band)
+        return touching.unionByName(inside_right).unionByName(inside_left).distinct()
+
     # 2. boundary contact: edges sharing a cell, tested exactly, each edge pair in one cell only
     lec = _prefixed(_with_cells(le, "ex0", "ey0", "ex1", "ey1", edge_cell), "l_", ["cx", "cy"])
     rec = _prefixed(_with_cells(re, "ex0", "ey0", "ex1", "ey1", edge_cell), "r_", ["cx", "cy"])

@@ -289,7 +289,7 @@ def seat_region_overlap_share(spark: SparkSession, root: str) -> DataFrame:
 def seat_touch_components(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of constituencies joined by chains of intersecting constituencies."""
     _, seats = region_and_seat_polygons(spark, root, "seat_touch_components")
-    pairs = intersecting_polygons(seats, seats, ordered_names=True).select(
+    pairs = intersecting_polygons(seats, seats, ordered_names=True, connecting=True).select(
         F.col("l_pid.name").alias("src"), F.col("r_pid.name").alias("dst")
     ).filter(F.col("src") < F.col("dst")).distinct()
     nodes = seats[0].filter("valid").select(F.col("pid.name").alias("node")).distinct()

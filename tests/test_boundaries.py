@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
+from pyspark.sql import functions as F
 
+from larkspur.operators.common import materialize
 from larkspur.operators.components import connected_components
 from larkspur.operators.geometry import intersecting_polygons, polygons_from_points
 from larkspur.plans import boundaries as bd
@@ -95,3 +99,31 @@ def test_components_match_union_find(spark, seed):
         f"test-{seed}",
     )
     assert {r.node: r.component for r in got.collect()} == expected
+
+
+def test_connecting_pairs_keep_all_clusters(spark):
+    """Rings on top of each other, inside each other without contact, and apart; few pairs connect them as all pairs do."""
+    rng = Random(5)
+    squares = [(f"pile {k}", 1, rng.uniform(0, 0.3), rng.uniform(0, 0.3), 0.4) for k in range(60)]
+    squares += [("outer", 1, 3.0, 3.0, 1.0), ("inner", 1, 3.4, 3.4, 0.1), ("innermost", 1, 3.44, 3.44, 0.01)]
+    squares += [("corner", 1, 4.0, 4.0, 0.2), ("apart", 1, 6.0, 6.0, 0.2), ("two parts", 1, 7.0, 7.0, 0.2), ("two parts", 2, 6.1, 6.1, 0.01)]
+    points = spark.createDataFrame(
+        [
+            (name, n, round(x + size * dx, 6), round(y + size * dy, 6), part)
+            for name, part, x, y, size in squares
+            for n, (dx, dy) in enumerate([(0, 0), (1, 0), (1, 1), (0, 1)])
+        ],
+        "name string, sequence_num long, longitude double, latitude double, part long",
+    )
+    summaries, edges = (materialize(df, "connecting-test") for df in polygons_from_points(points, "name", "connecting-test"))
+    found = []
+    for connecting in (False, True):
+        pairs = intersecting_polygons((summaries, edges), (summaries, edges), ordered_names=True, connecting=connecting)
+        names = {(row.l_pid.name, row.r_pid.name) for row in pairs.collect()}
+        links = spark.createDataFrame(sorted(names), "src string, dst string")
+        clusters = connected_components(summaries.select(F.col("pid.name").alias("node")).distinct(), links, "connecting-test")
+        found.append((names, {(row.node, row.component) for row in clusters.collect()}))
+    (every, expected), (few, clusters) = found
+    assert clusters == expected and few <= every
+    assert {component for _, component in clusters} == {"pile 0", "corner", "apart"}
+    assert len(few) < 5 * 60 < len(every)
