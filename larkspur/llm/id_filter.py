@@ -16,9 +16,10 @@ def set_bits(slots: DataFrame) -> np.ndarray:
     """A table of ``BITS`` bits, 64 to a number, with those in the one column of ``slots`` (0 to ``BITS`` - 1) set."""
     slot = F.col(slots.columns[0]).cast("long")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-    rows = slots.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    # Arrow columns keep a full table at 16 MB here; a million rows would take hundreds.
+    rows = slots.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     words = np.zeros(BITS // 64, dtype=np.int64)
-    words[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64)
+    words[rows["word"].to_numpy()] = rows["bits"].to_numpy()
     return words
 
 
