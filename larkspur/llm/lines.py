@@ -110,6 +110,12 @@ def _nodes(links: DataFrame) -> DataFrame:
     return links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
 
 
+def _with_common_keys(keyed: DataFrame, common: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose key is in ``common``, which has each key once; few others are shuffled."""
+    # The optimizer would move a semi join ahead of the filter.
+    return keep_likely(keyed, "key", common).join(common, "key")
+
+
 def _near_links(distinct: DataFrame, radius: int, job: str) -> DataFrame:
     """Pairs of lines (src, dst) that connect all lines that share a key and have SimHashes within ``radius`` bits."""
     keyed = distinct.select("line", *_PARTS, F.posexplode("keys").alias("table", "hash")).withColumn(
@@ -117,7 +123,7 @@ def _near_links(distinct: DataFrame, radius: int, job: str) -> DataFrame:
     )
     # Most keys are of one line only; of these nothing but the count is shuffled.
     common = materialize(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1").select("key"), f"{job}-common")
-    shared = materialize(keep_likely(keyed, "key", common).join(common, "key", "left_semi").select("key", "line", *_PARTS, F.lit(1).alias("one")), f"{job}-keys")
+    shared = materialize(_with_common_keys(keyed, common).select("key", "line", *_PARTS, F.lit(1).alias("one")), f"{job}-keys")
 
     def compare(cell: pd.DataFrame, pairs: Pairs) -> pd.DataFrame:
         """A spanning forest of near pairs; surest pairs first, so that few of its links fail later."""
