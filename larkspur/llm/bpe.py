@@ -32,6 +32,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from larkspur.llm.shipping import ship_package
+from larkspur.llm.wordhash import slices
 
 # The split pattern that belongs to the rank files, with \s spelled out as Unicode white space.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -50,7 +51,7 @@ _LOOKAHEAD = 2  # characters after a piece that can change it
 _LEAF_CHARS = 1 << 16
 _LEAF_BYTES = 24
 _SHORT_BYTES = 128
-_CACHED_PIECES = 600_000
+_CACHED_PIECES = 150_000
 _NO_RANK = 1 << 40
 
 
@@ -71,7 +72,7 @@ class PairEncoder(dict):
             self.tokens[rank] = token
         self.find_any = regex.compile(SPLIT_PATTERN).findall
         self.find_latin = re.compile(_LATIN_PATTERN).findall
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _CACHED_PIECES:
@@ -129,12 +130,14 @@ class PairEncoder(dict):
 
     def fits(self, left: int, right: int) -> bool:
         """Whether two tokens stay as they are when they meet."""
-        known = self.pairs.get((left, right))
+        # One number takes a third of the memory of a tuple of two.
+        pair = left << 32 | right
+        known = self.pairs.get(pair)
         if known is None:
             if len(self.pairs) >= _CACHED_PIECES:
                 self.pairs.clear()
             known = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
-            self.pairs[left, right] = known
+            self.pairs[pair] = known
         return known
 
     def join_tokens(self, left: list[int], right: list[int]) -> list[int]:
@@ -212,7 +215,7 @@ def token_ids(text: Column, vocabulary: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = pair_encoder(vocabulary)
-        packed = [b"" if value is None else encoder.encode(value) for value in texts.to_pylist()]
+        packed = [b"" if value is None else encoder.encode(value) for part in slices(texts) for value in part.to_pylist()]
         offsets = np.zeros(len(packed) + 1, dtype=np.int32)
         np.cumsum([len(value) // 4 for value in packed], out=offsets[1:])
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), dtype="<i4")))
