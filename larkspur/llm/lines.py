@@ -14,7 +14,7 @@ from larkspur.llm.fingerprints import differing_bits, expected_radius
 from larkspur.llm.id_filter import keep_likely
 from larkspur.llm.linking import Pairs, Union, compare_in_cells
 from larkspur.llm.shipping import ship_package
-from larkspur.llm.wordhash import hash_words, least_term_keys, mix64, number_repeats, shingles, sign_fingerprints, slices
+from larkspur.llm.wordhash import hash_words, least_run_keys, mix64, number_repeats, shingles, sign_fingerprints, slices
 from larkspur.operators.common import materialize
 from larkspur.operators.components import connected_components
 
@@ -22,7 +22,7 @@ _BLOCK_LINES = 4000
 # Unrelated lines differ in about half of these bits, near ones in a third at most.
 _BITS = 256
 _PARTS = [f"bits{k}" for k in range(_BITS // 64)]
-_TERMS_PER_KEY = 2
+_WORDS_PER_KEY = 3
 _MISSED = 0.02
 
 
@@ -34,19 +34,19 @@ def _neighbours_kept(similarity: float, words: int) -> float:
 
 def _keys_needed(similarity: float, words: int) -> int:
     """With how many keys two lines of this edit similarity share none in one of fifty cases at most."""
-    kept = _neighbours_kept(similarity, words)
-    return ceil(log(_MISSED) / log(1 - min((kept / (2 - kept)) ** _TERMS_PER_KEY, 1 - _MISSED)))
+    edits = int((1 - similarity) * words + 1e-9)
+    shared = max(words - _WORDS_PER_KEY * edits, 1) / (words + edits)
+    return ceil(log(_MISSED) / log(1 - min(shared, 1 - _MISSED)))
 
 
 def _hash_lines(texts: pa.Array, similarity: float) -> pa.Array:
     """For each text, its lines' identity (a hash of their words in order; null without words), SimHash and minhash keys.
 
     Lines so short that no word can differ at this ``similarity`` have no keys.
-    The shortest others have most, since one edit takes a large part of their neighbours.
     """
     shortest = ceil(1 / (1 - similarity) - 1e-9)
-    keys, fewer = (_keys_needed(similarity, words) for words in (shortest, 2 * shortest))
-    wanted, lines, lengths = [np.zeros(0, dtype=np.int64)], [pa.array([], pa.int64())], [np.zeros(0, dtype=np.int64)]
+    keys = _keys_needed(similarity, shortest)
+    wanted, lines, lengths = [np.zeros(0, dtype=bool)], [pa.array([], pa.int64())], [np.zeros(0, dtype=np.int64)]
     fingerprints, shared = [np.zeros((0, len(_PARTS)), dtype=np.uint64)], [np.zeros((0, keys), dtype=np.uint32)]
     for part in slices(texts):
         hashes, counts, per_text = hash_words(part, newline_breaks=True)
@@ -57,18 +57,18 @@ def _hash_lines(texts: pa.Array, similarity: float) -> pa.Array:
         lines.append(pa.array(identity.view(np.int64), mask=counts == 0))
         # Frequent words make all long lines alike, but pairs of neighbours do not.
         neighbours, made = shingles(hashes, counts, 2)
-        terms = number_repeats(neighbours, made)
-        fingerprints.append(sign_fingerprints(terms, made, _BITS))
-        shared.append(least_term_keys(terms, made, keys, _TERMS_PER_KEY))
-        wanted.append(np.select([counts < similarity * shortest - 1e-9, counts < 2 * shortest], [0, keys], fewer))
+        fingerprints.append(sign_fingerprints(number_repeats(neighbours, made), made, _BITS))
+        shared.append(least_run_keys(hashes, counts, keys, _WORDS_PER_KEY))
+        wanted.append(counts >= similarity * shortest - 1e-9)
         lengths.append(per_text)
-    number = np.concatenate(wanted)
-    chosen = np.concatenate(shared).view(np.int32)[np.arange(keys) < number[:, None]]
+    chosen = np.concatenate(wanted)
     values = pa.StructArray.from_arrays(
         [
             pa.concat_arrays(lines),
             *(pa.array(np.ascontiguousarray(bits).view(np.int64)) for bits in np.concatenate(fingerprints).T),
-            pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(number)), pa.int32()), pa.array(chosen)),
+            pa.ListArray.from_arrays(
+                pa.array(np.append(0, np.cumsum(chosen * keys)), pa.int32()), pa.array(np.concatenate(shared)[chosen].view(np.int32).ravel())
+            ),
         ],
         ["line", *_PARTS, "keys"],
     )

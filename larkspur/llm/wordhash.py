@@ -141,23 +141,29 @@ def number_repeats(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return mix64((keys & np.uint64((1 << 44) - 1)) + (place.astype(np.uint64) << np.uint64(44)))
 
 
-def least_term_keys(terms: np.ndarray, counts: np.ndarray, keys: int, terms_per_key: int) -> np.ndarray:
-    """(texts, keys) 32-bit minhash keys, each made of the least terms in ``terms_per_key`` random orders.
+def least_run_keys(hashes: np.ndarray, counts: np.ndarray, keys: int, size: int) -> np.ndarray:
+    """(texts, keys) 32-bit minhash keys: the run of ``size`` words that starts with the least word in a random order.
 
-    Two texts agree in a key with the probability J ** terms_per_key, where J
-    is the share of their terms that both have.  Texts without terms get zeros.
+    Runs go round the end of a text, so each word starts one.  Two texts agree
+    in a key if the least of all their words starts the same run in both.
+    Texts without words get zeros.
     """
     out = np.zeros((len(counts), keys), dtype=np.uint32)
     filled = np.flatnonzero(counts)
     if not len(filled):
         return out
+    ends, length = np.repeat(np.cumsum(counts), counts), np.repeat(counts, counts)
+    runs, at = hashes, np.arange(len(hashes))
+    for _ in range(size - 1):
+        at = at + 1
+        at = np.where(at == ends, at - length, at)
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[at]
+    runs = mix64(runs) >> np.uint64(32)
     starts = (np.cumsum(counts) - counts)[filled]
-    orders = mix64(np.arange(1, keys * terms_per_key + 1, dtype=np.uint64)) | np.uint64(1)
-    for at in range(keys):
-        key = np.zeros(len(filled), dtype=np.uint64)
-        for order in orders[at * terms_per_key : (at + 1) * terms_per_key]:
-            key = mix64(key * np.uint64(3) + np.minimum.reduceat(terms * order, starts))
-        out[filled, at] = key >> np.uint64(32)
+    # The upper half of a number orders the words, the lower half brings the run along.
+    upper = np.uint64(0xFFFFFFFF00000000)
+    for key, order in enumerate(mix64(np.arange(1, keys + 1, dtype=np.uint64)) | np.uint64(1)):
+        out[filled, key] = np.minimum.reduceat((hashes * order) & upper | runs, starts) & ~upper
     return out
 
 
@@ -180,12 +186,18 @@ def sign_fingerprints(hashes: np.ndarray, counts: np.ndarray, bits: int = 64) ->
     run_owner = np.repeat(np.arange(len(counts)), runs)
     run_first = np.cumsum(runs) - runs
     starts = (np.cumsum(counts) - counts)[run_owner] + (np.arange(len(run_owner)) - run_first[run_owner]) * _LANE_LIMIT
+    # Most texts are one run, whose lanes are compared as they are.
+    half = (np.minimum(counts, _LANE_LIMIT) // 2).astype(np.uint8)[:, None]
+    long = np.flatnonzero(runs > 1)
+    long_runs, long_first = np.flatnonzero(runs[run_owner] > 1), np.cumsum(runs[long]) - runs[long]
     for part in range(bits // 64):
         terms = hashes if part == 0 else mix64(hashes + np.uint64(part * 0xD1B54A32D192ED03 % 2**64))
-        votes = np.empty((len(counts), 8, 8), dtype=np.int64)
+        won = np.zeros(len(counts), dtype=np.uint64)
         for k in range(8):
-            lanes = np.add.reduceat((terms >> np.uint64(k)) & _LANES, starts)
-            votes[:, :, k] = np.add.reduceat(lanes.view(np.uint8).reshape(-1, 8).astype(np.int64), run_first, axis=0)
-        won = (2 * votes.reshape(len(counts), 64) > counts[:, None]).astype(np.uint8)
-        out[filled, part] = np.packbits(won, axis=1, bitorder="little").view(np.uint64).ravel()
+            lanes = np.add.reduceat((terms >> np.uint64(k)) & _LANES, starts).view(np.uint8).reshape(-1, 8)
+            most = lanes[run_first] > half
+            if len(long):
+                most[long] = np.add.reduceat(lanes[long_runs].astype(np.int64), long_first, axis=0) > counts[long, None] // 2
+            won |= most.view(np.uint64).ravel() << np.uint64(k)
+        out[filled, part] = won
     return out

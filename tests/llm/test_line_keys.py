@@ -1,8 +1,12 @@
-"""What the search for near lines shuffles."""
+"""What the search for near lines shuffles, and how many keys it needs."""
 
 from __future__ import annotations
 
-from larkspur.llm.lines import _with_common_keys
+import random
+
+import pyarrow as pa
+
+from larkspur.llm.lines import _hash_lines, _with_common_keys
 
 
 def test_rows_without_a_common_key_are_filtered_before_the_join(spark):
@@ -11,3 +15,19 @@ def test_rows_without_a_common_key_are_filtered_before_the_join(spark):
     joins = [line for line in kept._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
     assert len(joins) == 2 and "_filter" not in joins[0] and "_filter" in joins[1]
     assert sorted(row.key for row in kept.collect()) == list(range(0, 20_000, 100))
+
+
+def test_few_keys_find_near_lines():
+    rng = random.Random(4)
+    words = ["of", "the", "in", "and", "to"] * 40 + [f"w{k}" for k in range(2000)]
+    for size in (5, 10, 35, 110):
+        pairs = []
+        for _ in range(500):
+            line = rng.choices(words, k=size)
+            near = list(line)
+            for at in rng.sample(range(size), size // 5):
+                near[at] = rng.choice(words)
+            pairs += [" ".join(line), " ".join(near)]
+        keys = [line[0]["keys"] for line in _hash_lines(pa.array(pairs), 0.8).to_pylist()]
+        assert max(map(len, keys)) <= 12
+        assert sum(any(a == b for a, b in zip(one, other)) for one, other in zip(keys[::2], keys[1::2])) >= 0.96 * 500
