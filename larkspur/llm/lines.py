@@ -156,6 +156,15 @@ def _near_links(distinct: DataFrame, radius: int, job: str) -> DataFrame:
     return materialize(compare_in_cells(shared, "key", "line", "one", _BLOCK_LINES, compare).distinct(), f"{job}-near")
 
 
+def _texts_at(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The text of each ``line`` of ``wanted``, which stands at its id, digest and line_no; few other lines are shuffled."""
+    place = ["id", "digest", "line_no"]
+    lines = docs.select("id", F.xxhash64("text").alias("digest"), F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    likely = keep_likely(lines.withColumn("place", F.xxhash64(*place)), "place", wanted.select(F.xxhash64(*place).alias("place")))
+    # Rows that repeat an id and text have the same lines.
+    return likely.join(wanted, place).dropDuplicates(place).select("line", "text")
+
+
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One row for each line of ``docs`` (id, text) that occurred before: id, digest of the text, line_no from 0.
 
@@ -183,23 +192,14 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         f"{job}-distinct",
     )
     near = _near_links(distinct, radius, job)
-    wanted = distinct.join(_nodes(near), F.col("line") == F.col("node")).select("line", "first.*")
-    per_text = materialize(wanted.groupBy("id", "digest").agg(F.collect_list(F.struct("line_no", "line")).alias("wanted")), f"{job}-wanted")
+    wanted = materialize(distinct.join(_nodes(near), F.col("line") == F.col("node")).select("line", "first.*"), f"{job}-wanted")
 
     @F.arrow_udf("array<long>")
     def words_of(texts: pa.Array) -> pa.Array:
         hashes, counts, _ = hash_words(texts)
         return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(hashes.view(np.int64)))
 
-    texts = (
-        keep_likely(docs, "id", per_text.select("id"))
-        .withColumn("digest", F.xxhash64("text"))
-        .join(per_text, ["id", "digest"])
-        .dropDuplicates(["id", "digest"])
-        .select(F.split("text", "\n").alias("parts"), "wanted")
-        .select("parts", F.expr("inline(wanted)"))
-        .select("line", F.expr("parts[line_no]").alias("text"))
-    )
+    texts = _texts_at(docs, wanted)
     words = materialize(texts.select("line", words_of("text").alias("words")), f"{job}-words")
 
     @F.arrow_udf("boolean")
