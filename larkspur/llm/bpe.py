@@ -12,7 +12,8 @@ until what lies outside can no longer change:
   neighbours encode to themselves.  So a redone window is settled when it
   fits the token before it and the token after it.
 
-Decoding concatenates the halves' bytes.  The vocabulary is the content of a
+Short pieces, and so most words, are merged by the definition, all new ones of
+a slice of texts together.  Decoding concatenates the halves' bytes.  The vocabulary is the content of a
 rank file (one base64 token and its rank a line); tasks get it with the
 function, so executors need no copy of the file.
 """
@@ -22,6 +23,7 @@ from __future__ import annotations
 import base64
 import re
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -52,6 +54,8 @@ _LEAF_CHARS = 1 << 16
 _LEAF_BYTES = 24
 _SHORT_BYTES = 128
 _CACHED_PIECES = 150_000
+_RUN_PIECES = 100_000  # looked up at once
+_SLICE_BYTES = 1_000_000  # split into pieces at once, each of which is a Python string
 _NO_RANK = 1 << 40
 
 
@@ -61,6 +65,63 @@ def read_vocabulary(path: str) -> bytes:
         return file.read()
 
 
+class ShortEncoder:
+    """BPE by the definition for many pieces at once: each step merges one pair in every piece that still has one."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.bytes = np.array([ranks.get(bytes([value]), -1) for value in range(256)], dtype=np.int64)
+        halves = [
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        ]
+        # The last row is no pair, for searches that end behind all others.
+        table = np.array(sorted(halves) + [(1 << 62, 0)], dtype=np.int64)
+        self.pairs, self.merged = np.ascontiguousarray(table[:, 0]), np.ascontiguousarray(table[:, 1])
+        # What any two bytes merge to, at 256 times the first and once the second.
+        self.first = self.order(np.repeat(self.bytes, 256), np.tile(self.bytes, 256), np.zeros(1, dtype=np.int64))
+
+    def order(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """A number for each two neighbours, least for the pair to merge first: their token's rank, then their place."""
+        pair = left << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.merged[at] << 32 | place, 1 << 62)
+
+    def encode(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed token ids of each piece; none may be empty."""
+        if not pieces:
+            return []
+        ends = np.cumsum(np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)))
+        starts, size = np.append(0, ends[:-1]), int(ends[-1])
+        # Tokens stand where they start.  Those merged away are -1, and so is the one at the end, next to every first and last.
+        data = np.frombuffer(b"".join(pieces), dtype=np.uint8).astype(np.int64)
+        tokens = np.append(self.bytes[data], -1)
+        if (tokens[:-1] < 0).any():
+            raise KeyError("the vocabulary lacks a byte of the text")
+        after, before = np.arange(1, size + 2), np.arange(-1, size)
+        after[ends - 1], before[starts] = size, size
+        order = np.full(size + 1, 1 << 62)
+        order[:-2] = self.first[data[:-1] << 8 | data[1:]] + np.arange(size - 1)
+        order[ends - 1] = 1 << 62
+        while True:
+            lowest = np.minimum.reduceat(order[:-1], starts)
+            lowest = lowest[lowest < 1 << 62]
+            if not len(lowest):
+                break
+            merged, at = lowest >> 32, lowest & 0xFFFFFFFF
+            gone, previous = after[at], before[at]
+            following = after[gone]
+            tokens[at], tokens[gone], order[gone] = merged, -1, 1 << 62
+            after[at], before[following] = following, at
+            order[at] = self.order(merged, tokens[following], at)
+            order[previous] = self.order(tokens[previous], merged, previous)
+        kept = tokens[:-1] >= 0
+        packed = tokens[:-1][kept].astype("<i4").tobytes()
+        cuts = (4 * np.cumsum(kept)[ends - 1]).tolist()
+        return [packed[low:high] for low, high in zip([0, *cuts], cuts)]
+
+
 class PairEncoder(dict):
     """Maps a piece of text to its token ids (packed 32-bit integers), computing it at first use."""
 
@@ -73,6 +134,7 @@ class PairEncoder(dict):
         self.find_any = regex.compile(SPLIT_PATTERN).findall
         self.find_latin = re.compile(_LATIN_PATTERN).findall
         self.pairs: dict[int, bool] = {}
+        self.short = ShortEncoder(self.ranks)
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _CACHED_PIECES:
@@ -84,6 +146,14 @@ class PairEncoder(dict):
             self[piece] = packed
         return packed
 
+    def learn(self, pieces: list[str]) -> None:
+        """Remember the token ids of short ``pieces``, at most ``_RUN_PIECES``, which are merged together."""
+        data = [piece.encode("utf-8") for piece in pieces]
+        short = [k for k, value in enumerate(data) if len(value) <= _LEAF_BYTES and value not in self.ranks]
+        if len(self) + len(short) > _CACHED_PIECES:
+            self.clear()
+        self.update(zip([pieces[k] for k in short], self.short.encode([data[k] for k in short])))
+
     def merge(self, data: bytes) -> list[int]:
         """BPE by the definition: merge the neighbours of lowest rank, the leftmost first."""
         if len(data) > _SHORT_BYTES:
@@ -191,7 +261,30 @@ class PairEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as packed little-endian 32-bit integers."""
-        return b"".join(map(self.__getitem__, self.pieces(text)))
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """``encode`` for each text; texts that are encoded together share the work on new words."""
+        pieces: list[str] = []
+        ends = [0]
+        for text in texts:
+            pieces += self.pieces(text)
+            ends.append(len(pieces))
+        packed: list[bytes] = []
+        for at in range(0, len(pieces), _RUN_PIECES):
+            run = pieces[at : at + _RUN_PIECES]
+            found = list(map(self.get, run))
+            new = [k for k, ids in enumerate(found) if ids is None]
+            self.learn(list({run[k] for k in new}))
+            for k in new:
+                found[k] = self[run[k]]
+            packed += found
+        return [b"".join(packed[low:high]) for low, high in zip(ends, ends[1:])]
+
+    def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
+        """``encode`` for each text of an Arrow array, a slice of bounded size at a time; null texts have no tokens."""
+        for part in slices(texts, _SLICE_BYTES):
+            yield from self.encode_all([value or "" for value in part.to_pylist()])
 
     def decode(self, ids: list[int]) -> bytes:
         """Bytes of a token sequence."""

@@ -105,8 +105,8 @@ def pack_documents(
         encoder = pair_encoder(vocabulary)
         pool, held = [], 0
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.frombuffer(encoder.encode(text.as_py()), dtype="<i4").astype(kind)
+            for doc, packed in zip(batch.column(0).to_pylist(), encoder.encode_column(batch.column(1))):
+                ids = np.frombuffer(packed, dtype="<i4").astype(kind)
                 pool.append((doc, ids))
                 held += len(ids)
                 if held >= _POOL_TOKENS:

@@ -33,10 +33,10 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive parts of a string array with about ``SLICE_BYTES`` each (one text at least)."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive parts of a string array with about ``size`` bytes each (one text at least)."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    group = np.cumsum(sizes) // SLICE_BYTES
+    group = np.cumsum(sizes) // size
     edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
     for low, high in zip(edges, edges[1:]):
         if high > low:

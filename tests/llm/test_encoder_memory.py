@@ -1,4 +1,4 @@
-"""What an encoder remembers of the texts it has seen."""
+"""What an encoder remembers of the texts it has seen, and how it merges new words."""
 
 from __future__ import annotations
 
@@ -17,3 +17,16 @@ def test_many_different_words_are_not_all_remembered():
     ids = np.frombuffer(encoder.encode(text), dtype="<i4").tolist()
     assert len(encoder) <= 200_000
     assert encoder.decode(ids).decode() == text
+
+
+def test_new_words_are_merged_together(monkeypatch):
+    encoder, alone = PairEncoder(read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))), []
+    monkeypatch.setattr(encoder, "merge", lambda data, merge=encoder.merge: alone.append(data) or merge(data))
+    letters = str.maketrans("0123456789", "aeioubcdéñ")
+    # Made-up words.
+    words = [" " + str(k * 7919).translate(letters) for k in range(1000, 6000)]
+    packed = encoder.encode_all(["".join(words[:2500]), "", "".join(words[2500:])])
+    assert len(alone) < 50
+    one_by_one = [[encoder.ranks[data]] if (data := word.encode()) in encoder.ranks else encoder.merge(data) for word in words]
+    expected = [[rank for ids in part for rank in ids] for part in (one_by_one[:2500], [], one_by_one[2500:])]
+    assert [np.frombuffer(ids, dtype="<i4").tolist() for ids in packed] == expected
