@@ -293,6 +293,12 @@ class PairEncoder(dict):
         half = len(ids) // 2
         return self.decode(ids[:half]) + self.decode(ids[half:])
 
+    def decode_column(self, sequences: pa.Array) -> Iterator[bytes]:
+        """``decode`` for each list of an Arrow array; null lists give no bytes."""
+        for ids in sequences:
+            # Arrow's own way to Python numbers takes several times as long as decoding them.
+            yield self.decode(ids.values.to_numpy(zero_copy_only=False).tolist()) if ids.is_valid else b""
+
 
 @lru_cache(maxsize=2)
 def pair_encoder(vocabulary: bytes) -> PairEncoder:
@@ -308,7 +314,7 @@ def token_ids(text: Column, vocabulary: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = pair_encoder(vocabulary)
-        packed = [b"" if value is None else encoder.encode(value) for part in slices(texts) for value in part.to_pylist()]
+        packed = list(encoder.encode_column(texts))
         offsets = np.zeros(len(packed) + 1, dtype=np.int32)
         np.cumsum([len(value) // 4 for value in packed], out=offsets[1:])
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), dtype="<i4")))
@@ -328,6 +334,6 @@ def decoded_bytes(ids: Column, vocabulary: bytes) -> Column:
     @F.arrow_udf("binary")
     def decode(sequences: pa.Array) -> pa.Array:
         encoder = pair_encoder(vocabulary)
-        return pa.array([encoder.decode(value.values.to_pylist() if value.is_valid else []) for value in sequences], pa.binary())
+        return pa.array(list(encoder.decode_column(sequences)), pa.binary())
 
     return decode(ids)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
+import pyarrow as pa
 
 from larkspur.llm.bpe import PairEncoder, read_vocabulary
 from larkspur.llm.queries import VOCABULARY_FILE
@@ -30,3 +32,18 @@ def test_new_words_are_merged_together(monkeypatch):
     one_by_one = [[encoder.ranks[data]] if (data := word.encode()) in encoder.ranks else encoder.merge(data) for word in words]
     expected = [[rank for ids in part for rank in ids] for part in (one_by_one[:2500], [], one_by_one[2500:])]
     assert [np.frombuffer(ids, dtype="<i4").tolist() for ids in packed] == expected
+
+
+def test_reading_ids_takes_no_longer_than_decoding_them():
+    encoder = PairEncoder(read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
+    ids = np.random.default_rng(2).integers(0, 50_000, 1_000_000).tolist()
+    column = pa.array([ids, None, []], pa.list_(pa.int32()))
+
+    def seconds(run) -> float:
+        start = time.process_time()
+        run()
+        return time.process_time() - start
+
+    assert list(encoder.decode_column(column)) == [encoder.decode(ids), b"", b""]
+    decoding = min(seconds(lambda: encoder.decode(ids)) for _ in range(5))
+    assert min(seconds(lambda: list(encoder.decode_column(column))) for _ in range(5)) < 4 * decoding
