@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil, log
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.llm.fingerprints import differing_bits, expected_radius
 from larkspur.llm.id_filter import keep_likely
-from larkspur.llm.linking import Pairs, Union, compare_in_cells
+from larkspur.llm.linking import Pairs, Union, compare_sized_groups
 from larkspur.llm.shipping import ship_package
 from larkspur.llm.wordhash import hash_words, least_run_keys, mix64, number_repeats, shingles, sign_fingerprints, slices
 from larkspur.operators.common import materialize
 from larkspur.operators.components import connected_components
 
 _BLOCK_LINES = 4000
+# Small enough for the arrays of so much text to stay in a processor's cache.
+_SLICE_BYTES = 750_000
 # Unrelated lines differ in about half of these bits, near ones in a third at most.
 _BITS = 256
 _PARTS = [f"bits{k}" for k in range(_BITS // 64)]
@@ -40,15 +44,15 @@ def _keys_needed(similarity: float, words: int) -> int:
 
 
 def _hash_lines(texts: pa.Array, similarity: float) -> pa.Array:
-    """For each text, its lines' identity (a hash of their words in order; null without words), SimHash and minhash keys.
+    """For each text, its lines' identity (a hash of their words in order; null without words), length, SimHash and minhash keys.
 
     Lines so short that no word can differ at this ``similarity`` have no keys.
     """
     shortest = ceil(1 / (1 - similarity) - 1e-9)
     keys = _keys_needed(similarity, shortest)
-    wanted, lines, lengths = [np.zeros(0, dtype=bool)], [pa.array([], pa.int64())], [np.zeros(0, dtype=np.int64)]
+    sizes, lines, lengths = [np.zeros(0, dtype=np.int64)], [pa.array([], pa.int64())], [np.zeros(0, dtype=np.int64)]
     fingerprints, shared = [np.zeros((0, len(_PARTS)), dtype=np.uint64)], [np.zeros((0, keys), dtype=np.uint32)]
-    for part in slices(texts):
+    for part in slices(texts, _SLICE_BYTES):
         hashes, counts, per_text = hash_words(part, newline_breaks=True)
         place = np.arange(len(hashes), dtype=np.uint64) - np.repeat(np.cumsum(counts) - counts, counts).astype(np.uint64)
         sums = np.append(np.uint64(0), np.cumsum(mix64(hashes + mix64(place))))
@@ -59,18 +63,20 @@ def _hash_lines(texts: pa.Array, similarity: float) -> pa.Array:
         neighbours, made = shingles(hashes, counts, 2)
         fingerprints.append(sign_fingerprints(number_repeats(neighbours, made), made, _BITS))
         shared.append(least_run_keys(hashes, counts, keys, _WORDS_PER_KEY))
-        wanted.append(counts >= similarity * shortest - 1e-9)
+        sizes.append(counts)
         lengths.append(per_text)
-    chosen = np.concatenate(wanted)
+    size = np.concatenate(sizes)
+    chosen = size >= similarity * shortest - 1e-9
     values = pa.StructArray.from_arrays(
         [
             pa.concat_arrays(lines),
+            pa.array(size, pa.int32()),
             *(pa.array(np.ascontiguousarray(bits).view(np.int64)) for bits in np.concatenate(fingerprints).T),
             pa.ListArray.from_arrays(
                 pa.array(np.append(0, np.cumsum(chosen * keys)), pa.int32()), pa.array(np.concatenate(shared)[chosen].view(np.int32).ravel())
             ),
         ],
-        ["line", *_PARTS, "keys"],
+        ["line", "size", *_PARTS, "keys"],
     )
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.concatenate(lengths))), pa.int32()), values)
 
@@ -106,6 +112,36 @@ def _within(left: list[int], right: list[int], similarity: float) -> bool:
     return max(len(one - other), len(other - one)) <= most and edit_distance(left, right) <= most
 
 
+def _alike(left: pa.ListArray, right: pa.ListArray, similarity: float) -> np.ndarray:
+    """Whether the edit similarity of each pair of lines, given by their words, reaches ``similarity``.
+
+    Most near lines differ in single words and one inserted or deleted passage.
+    Comparing word by word, from the start up to some word and from there on
+    counted from the end, shows that without an edit distance.
+    """
+    one, other = left.flatten().to_numpy(), right.flatten().to_numpy()
+    sizes, other_sizes = (pc.list_value_length(lines).to_numpy().astype(np.int64) for lines in (left, right))
+    shared, gap = np.minimum(sizes, other_sizes), np.abs(sizes - other_sizes)
+    # Each pair has one step more than words that both lines have; its first step stands for no word.
+    starts = np.cumsum(shared + 1) - shared - 1
+    step = np.arange(len(shared) + shared.sum()) - np.repeat(starts, shared + 1)
+    pair = np.repeat(np.arange(len(shared)), shared + 1)[step > 0]
+    word = step[step > 0] - 1
+    at, other_at = (np.cumsum(sizes) - sizes)[pair] + word, (np.cumsum(other_sizes) - other_sizes)[pair] + word
+    from_start = one[at] != other[other_at]
+    from_end = one[at + (sizes - shared)[pair]] != other[other_at + (other_sizes - shared)[pair]]
+    change = np.zeros(len(step), dtype=np.int64)
+    change[step > 0] = from_start.astype(np.int64) - from_end
+    total = np.cumsum(change)
+    fewest = np.bincount(pair[from_end], minlength=len(shared)) + gap
+    if len(starts):
+        fewest += np.minimum.reduceat(total, starts) - total[starts]
+    alike = fewest <= (1 - similarity) * np.maximum(sizes, other_sizes) + 1e-9
+    unsure = np.flatnonzero(~alike)
+    alike[unsure] = [_within(a, b, similarity) for a, b in zip(left.take(pa.array(unsure)).to_pylist(), right.take(pa.array(unsure)).to_pylist())]
+    return alike
+
+
 def _nodes(links: DataFrame) -> DataFrame:
     return links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
 
@@ -113,35 +149,38 @@ def _nodes(links: DataFrame) -> DataFrame:
 def _with_common_keys(keyed: DataFrame, common: DataFrame) -> DataFrame:
     """The rows of ``keyed`` whose key is in ``common``, which has each key once; few others are shuffled."""
     # The optimizer would move a semi join ahead of the filter.
-    return keep_likely(keyed, "key", common).join(common, "key")
+    return keep_likely(keyed, "key", common).join(common.hint("shuffle_hash"), "key")
 
 
-def _near_links(distinct: DataFrame, radius: int, job: str) -> DataFrame:
-    """Pairs of lines (src, dst) that connect all lines that share a key and have SimHashes within ``radius`` bits."""
-    keyed = distinct.select("line", *_PARTS, F.posexplode("keys").alias("table", "hash")).withColumn(
+def _near_links(distinct: DataFrame, similarity: float, job: str) -> DataFrame:
+    """Pairs of lines (src, dst) that connect all lines that share a key and whose lengths and SimHashes allow this edit ``similarity``."""
+    radius = expected_radius(_neighbours_kept(similarity, ceil(1 / (1 - similarity) - 1e-9)), _BITS, deviations=2)
+    keyed = distinct.select("line", "size", *_PARTS, F.posexplode("keys").alias("table", "hash")).withColumn(
         "key", F.shiftleft(F.col("table").cast("long"), 32) + F.col("hash")
     )
     # Most keys are of one line only; of these nothing but the count is shuffled.
-    common = materialize(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1").select("key"), f"{job}-common")
-    shared = materialize(_with_common_keys(keyed, common).select("key", "line", *_PARTS, F.lit(1).alias("one")), f"{job}-keys")
+    common = materialize(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1"), f"{job}-common")
+    shared = _with_common_keys(keyed, common).select("key", "line", "size", *_PARTS, "uses")
 
     def compare(cell: pd.DataFrame, pairs: Pairs) -> pd.DataFrame:
         """A spanning forest of near pairs; surest pairs first, so that few of its links fail later."""
-        fingerprint, union = [cell[part].to_numpy() for part in _PARTS], Union(len(cell))
+        fingerprint, size, union = [cell[part].to_numpy() for part in _PARTS], cell["size"].to_numpy(), Union(len(cell))
         links, doubtful = [], [(np.zeros(0, dtype=np.int64),) * 3]
+        # Some line that each is connected to; pairs with the same one need no comparison.
+        known = np.arange(len(cell))
 
         def link(i: np.ndarray, j: np.ndarray) -> None:
             for a, b in zip(i.tolist(), j.tolist()):
                 if union.find(a) != union.find(b):
                     union.unite(a, b)
                     links.append((a, b))
+                    known[a] = known[b] = union.find(a)
 
-        parent, linked = np.arange(len(cell)), 0
         for i, j in pairs:
-            if len(links) > linked:
-                parent, linked = np.array(union.low), len(links)
-            apart = parent[i] != parent[j]
-            i, j = i[apart], j[apart]
+            # Every word that a line has more than the other takes an edit.
+            possible = np.abs(size[i] - size[j]) <= (1 - similarity) * np.maximum(size[i], size[j]) + 1e-9
+            possible &= known[i] != known[j]
+            i, j = i[possible], j[possible]
             bits = differing_bits(fingerprint, i, j)
             link(i[bits <= radius // 2], j[bits <= radius // 2])
             rest = (bits > radius // 2) & (bits <= radius)
@@ -153,13 +192,15 @@ def _near_links(distinct: DataFrame, radius: int, job: str) -> DataFrame:
         one, other = line[[a for a, _ in links]], line[[b for _, b in links]]
         return pd.DataFrame({"src": np.minimum(one, other), "dst": np.maximum(one, other)})
 
-    return materialize(compare_in_cells(shared, "key", "line", "one", _BLOCK_LINES, compare).distinct(), f"{job}-near")
+    return materialize(compare_sized_groups(shared, "key", "line", common, "uses", _BLOCK_LINES, compare).distinct(), f"{job}-near")
 
 
 def _texts_at(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The text of each ``line`` of ``wanted``, which stands at its id, digest and line_no; few other lines are shuffled."""
     place = ["id", "digest", "line_no"]
-    lines = docs.select("id", F.xxhash64("text").alias("digest"), F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    texts = docs.filter("text is not null").select("id", F.xxhash64("text").alias("digest"), "text")
+    # Spark would split each text once more to look for empty arrays if the outer form did not keep those.
+    lines = texts.select("id", "digest", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "text"))
     likely = keep_likely(lines.withColumn("place", F.xxhash64(*place)), "place", wanted.select(F.xxhash64(*place).alias("place")))
     # Rows that repeat an id and text have the same lines.
     return likely.join(wanted, place).dropDuplicates(place).select("line", "text")
@@ -172,26 +213,27 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     ship_package()
     job = "line-duplicates"
-    radius = expected_radius(_neighbours_kept(similarity, ceil(1 / (1 - similarity) - 1e-9)), _BITS, deviations=2)
-
-    @F.arrow_udf(f"array<struct<line: long, {', '.join(f'{part}: long' for part in _PARTS)}, keys: array<int>>>")
-    def hashed(texts: pa.Array) -> pa.Array:
-        return _hash_lines(texts, similarity)
 
-    places = materialize(
-        docs.filter("text is not null").select("id", F.xxhash64("text").alias("digest"), F.posexplode(hashed("text")).alias("line_no", "l")).select(
-            "id", "digest", "line_no", "l.*"
-        ),
-        f"{job}-lines",
-    )
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = _hash_lines(batch.column("text"), similarity)
+            text = pc.list_parent_indices(lines)
+            line_no = np.arange(len(text)) - lines.offsets.to_numpy()[text.to_numpy()]
+            places = [batch.column("id").take(text), batch.column("digest").take(text), pa.array(line_no, pa.int32())]
+            values = lines.flatten()
+            yield pa.RecordBatch.from_arrays([*places, *values.flatten()], ["id", "digest", "line_no", *(field.name for field in values.type)])
+
+    texts = docs.filter("text is not null").select("id", F.xxhash64("text").alias("digest"), "text")
+    schema = f"id long, digest long, line_no int, line long, size int, {', '.join(f'{part} long' for part in _PARTS)}, keys array<int>"
+    places = materialize(texts.mapInArrow(hashed, schema), f"{job}-lines")
     distinct = materialize(
         places.filter("line is not null").groupBy("line").agg(
-            F.min(F.struct("id", "digest", "line_no")).alias("first"), *(F.min(part).alias(part) for part in _PARTS),
+            F.min(F.struct("id", "digest", "line_no")).alias("first"), *(F.min(name).alias(name) for name in ("size", *_PARTS)),
             F.any_value("keys").alias("keys"), F.count(F.lit(1)).alias("uses"),
         ),
         f"{job}-distinct",
     )
-    near = _near_links(distinct, radius, job)
+    near = _near_links(distinct, similarity, job)
     wanted = materialize(distinct.join(_nodes(near), F.col("line") == F.col("node")).select("line", "first.*"), f"{job}-wanted")
 
     @F.arrow_udf("array<long>")
@@ -204,20 +246,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([_within(one, other, similarity) for one, other in zip(left.to_pylist(), right.to_pylist())], pa.bool_())
+        return pa.array(_alike(left, right, similarity), pa.bool_())
 
     one, other = (words.select(F.col("line").alias(end), F.col("words").alias(f"{end}_words")) for end in ("src", "dst"))
     links = near.join(one, "src").join(other, "dst").filter(alike("src_words", "dst_words")).select("src", "dst")
     links = materialize(links, f"{job}-links")
     classes = connected_components(_nodes(links), links, f"{job}-classes")
     # Only lines that occur twice or have a near copy can lose an occurrence.
-    classed = distinct.join(classes, distinct["line"] == classes["node"], "left").withColumn("class", F.coalesce("component", "line"))
-    fuzzy = classed.filter("component is not null").groupBy("class").agg(F.min("first").alias("kept"))
-    repeated = (
-        classed.filter("uses > 1 or component is not null")
-        .join(fuzzy, "class", "left")
-        .select("line", F.coalesce("kept", "first").alias("kept"))
-    )
+    placed = wanted.select(F.col("line").alias("node"), F.struct("id", "digest", "line_no").alias("first")).join(classes, "node")
+    kept = placed.join(placed.groupBy("component").agg(F.min("first").alias("kept")), "component").select(F.col("node").alias("line"), "kept")
+    repeated = distinct.filter("uses > 1").select("line", "first").join(kept, "line", "full").select("line", F.coalesce("kept", "first").alias("kept"))
     return places.join(repeated, "line").filter(F.col("kept") != F.struct("id", "digest", "line_no")).select("id", "digest", "line_no")
 
 
@@ -247,7 +285,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     )
     text = F.col(text_column)
     joined = docs.drop("lines", "dropped_lines").join(
-        dropped, (F.col(id_column).cast("long") == F.col("_id")) & (F.xxhash64(text) == F.col("_digest")), "left"
+        dropped.hint("shuffle_hash"), (F.col(id_column).cast("long") == F.col("_id")) & (F.xxhash64(text) == F.col("_digest")), "left"
     )
     lines = F.split(text, "\n")
 
@@ -259,7 +297,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     return joined.withColumns(
         {
             text_column: F.when(F.col("_dropped").isNull(), text).otherwise(F.transform(F.array(lines), without_dropped)[0]),
-            "lines": F.when(text.isNull(), 0).otherwise(F.size(lines)),
+            "lines": F.when(text.isNull(), 0).otherwise(F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1),
             "dropped_lines": F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped")),
         }
     ).drop("_id", "_digest", "_dropped")

@@ -42,22 +42,36 @@ def compare_in_cells(
     in exactly one call.  ``rows`` is read twice, so it should be cheap to
     read, such as a written table.
     """
-    totals = (
-        rows.groupBy(group)
-        .agg(F.count(F.lit(1)).alias("_members"), F.sum(size).alias("_size"))
-        .filter("_members > 1")
-        .select(group, "_size", F.greatest(F.ceil(F.col("_size") / block_size), F.lit(1)).alias("_blocks"))
-    )
-    work = totals.agg(F.sum(F.col("_size") * F.col("_blocks"))).first()[0] or 0
+    totals = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_members"), F.sum(size).alias("_size")).filter("_members > 1").drop("_members")
+    return compare_sized_groups(rows.join(totals, group), group, member, totals, "_size", block_size, compare, schema)
+
+
+def compare_sized_groups(
+    rows: DataFrame,
+    group: str,
+    member: str,
+    totals: DataFrame,
+    total: str,
+    block_size: int,
+    compare: Callable[[pd.DataFrame, Pairs], pd.DataFrame],
+    schema: str = EDGES,
+) -> DataFrame:
+    """``compare_in_cells`` for groups whose sizes are known.
+
+    ``total`` names a column of ``rows`` with the size of the row's whole
+    group.  ``totals`` has the same column, in one row for each group.
+    """
+    blocks = F.greatest(F.ceil(F.col(total) / block_size), F.lit(1))
+    work = totals.agg(F.sum(F.col(total) * blocks)).first()[0] or 0
     calls = 1 + int(work) // (_BLOCKS_PER_CALL * block_size)
     dealt = (
-        rows.join(totals.drop("_size"), group)
+        rows.withColumn("_blocks", blocks)
         .withColumn("_block", F.pmod(F.xxhash64(member), F.col("_blocks")))
         .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
         .withColumn("_cell", F.xxhash64(group, F.least("_block", "_other"), F.greatest("_block", "_other")))
         .withColumn("_within", F.col("_block") == F.col("_other"))
         .withColumn("_call", F.pmod("_cell", F.lit(calls)))
-        .drop("_blocks", "_other")
+        .drop(total, "_blocks", "_other")
     )
 
     def compare_call(frame: pd.DataFrame) -> pd.DataFrame:
